@@ -1,0 +1,62 @@
+-- Per-table usage over the 180 days up to 2024-07-01 12:00:00 UTC, with status,
+-- existence in the latest inventory snapshot, removal date and model ownership.
+WITH log AS (
+    SELECT DISTINCT query_id, create_time, usr
+    FROM query_log
+    WHERE query_state = 'FINISHED'
+      AND create_time >= TIMESTAMPTZ '2024-01-03 12:00:00+00'
+      AND create_time <= TIMESTAMPTZ '2024-07-01 12:00:00+00'
+),
+acc AS (
+    SELECT * FROM table_accesses
+    WHERE catalog_name IS NOT NULL AND schema_name IS NOT NULL AND table_name IS NOT NULL
+      AND catalog_name NOT IN ('system', 'jmx', 'tpch', 'tpcds', 'querylog_db')
+      AND schema_name <> 'information_schema'
+      AND table_name NOT LIKE 'tmp_%' AND table_name NOT LIKE '%__dbt_tmp%' AND table_name NOT LIKE '%$%'
+),
+ev AS (
+    SELECT a.*, l.create_time, l.usr FROM acc a JOIN log l USING (query_id)
+),
+roll AS (
+    SELECT catalog_name, schema_name, table_name,
+           CAST(timezone('UTC', min(create_time)) AS DATE) AS first_accessed,
+           CAST(timezone('UTC', max(create_time)) AS DATE) AS last_accessed,
+           count(DISTINCT query_id) AS total_query_count,
+           count(DISTINCT usr) AS unique_users,
+           count(*) FILTER (WHERE is_output) AS write_count,
+           count(*) FILTER (WHERE NOT is_output) AS read_count,
+           CAST(sum(coalesce(physical_bytes, 0)) AS BIGINT) AS total_bytes_scanned,
+           CAST(sum(coalesce(physical_rows, 0)) AS BIGINT) AS total_rows_scanned
+    FROM ev GROUP BY ALL
+),
+snap AS (
+    SELECT DISTINCT lower(table_catalog) AS c, lower(table_schema) AS s, lower(table_name) AS t
+    FROM table_inventory
+    WHERE snapshot_date = (SELECT max(snapshot_date) FROM table_inventory WHERE snapshot_date <= DATE '2024-07-01')
+      AND lower(table_schema) NOT IN ('information_schema', 'pg_catalog')
+),
+meta AS (
+    SELECT * FROM (
+        SELECT lower(database_name) AS c, lower(schema_name) AS s, lower(alias) AS t, *,
+               row_number() OVER (PARTITION BY lower(database_name), lower(schema_name), lower(alias)
+                                  ORDER BY generated_at DESC, unique_id, path) AS rn
+        FROM model_metadata
+    ) WHERE rn = 1
+)
+SELECT r.catalog_name, r.schema_name, r.table_name, r.first_accessed, r.last_accessed,
+       r.total_query_count, r.unique_users, r.write_count, r.read_count,
+       r.total_bytes_scanned, r.total_rows_scanned,
+       CAST(DATE '2024-07-01' - r.last_accessed AS BIGINT) AS days_since_last_access,
+       CASE WHEN DATE '2024-07-01' - r.last_accessed > 180 THEN 'stale'
+            WHEN DATE '2024-07-01' - r.last_accessed > 90 THEN 'unused'
+            WHEN DATE '2024-07-01' - r.last_accessed > 30 THEN 'low_usage'
+            ELSE 'active' END AS usage_status,
+       sn.c IS NOT NULL AS table_exists,
+       CASE WHEN r.catalog_name NOT IN ('lakehouse', 'warehouse') OR sn.c IS NOT NULL THEN NULL
+            ELSE DATE '2024-07-01' END AS removed_at,
+       m.unique_id IS NOT NULL AS is_dbt_model,
+       m.unique_id AS dbt_unique_id, m.materialization AS dbt_materialization, m.owner AS dbt_owner,
+       m.tags AS dbt_tags, m.path AS dbt_path, m.package_name AS dbt_package
+FROM roll r
+LEFT JOIN snap sn ON sn.c = lower(r.catalog_name) AND sn.s = lower(r.schema_name) AND sn.t = lower(r.table_name)
+LEFT JOIN meta m ON m.c = lower(r.catalog_name) AND m.s = lower(r.schema_name) AND m.t = lower(r.table_name)
