@@ -25,6 +25,8 @@ def as_utc(ts: datetime) -> datetime:
     return ts.astimezone(UTC)
 
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 # Default run clock of the models and reports, and the prior run used by the
 # refresh jobs (six days earlier).
 DEFAULT_AS_OF = utc(2024, 7, 1, 12)

@@ -192,3 +192,22 @@ def refresh_table_usage(
             "_prior_removed_at",
         )
     return _describe(folded, inventory, metadata, as_of, cfg).select(*TABLE_USAGE.fieldNames())
+
+
+def foreign_table_usage(history: DataFrame, as_of: datetime, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Per-table usage from another platform's access history, after mapping it.
+
+    Only objects of domain ``Table`` in the 180-day window count; users are the
+    lower-cased exported handles.
+    """
+    from querylens.sources.foreign import adapt_access_history
+
+    rows = adapt_access_history(history)
+    rows = rows.where(
+        (F.col("object_domain") == F.lit("Table"))
+        & (F.col("create_time") >= F.lit(window_start(as_of, cfg.backfill_days)))
+        & (F.col("create_time") <= F.lit(as_of))
+    ).withColumns({"physical_bytes": F.lit(None).cast("long"), "physical_rows": F.lit(None).cast("long")})
+    return table_rollup(rows).select(
+        *TK, "first_accessed", "last_accessed", "total_query_count", "unique_users", "write_count", "read_count"
+    )

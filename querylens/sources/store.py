@@ -62,6 +62,10 @@ class _Fs:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_dir(self, path: str) -> bool:
+        p = self._path(path)
+        return self._fs.exists(p) and self._fs.getFileStatus(p).isDirectory()
+
     def children(self, path: str) -> list[str]:
         p = self._path(path)
         if not self._fs.exists(p):
@@ -69,6 +73,11 @@ class _Fs:
         return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (on any Hadoop file system)."""
+    return _Fs(spark, path).is_dir(path)
+
+
 class ModelStore:
     """Versioned states of the stored models under one root folder."""
 
@@ -111,6 +120,16 @@ class ModelStore:
             return None
         return self._read_at(model, loc)
 
+    def versions(self, model: str) -> list[tuple[str, str]]:
+        """(stamp, folder) of every complete version, one per stamp, in stamp order."""
+        first: dict[str, str] = {}
+        for st, name in self._versions(model):
+            first.setdefault(st, name)
+        return sorted(first.items())
+
+    def folder(self, model: str, name: str) -> str:
+        return f"{self.root}/{model}/{name}"
+
     def read_previous(self, model: str, as_of: datetime) -> DataFrame | None:
         """The state committed by the latest run strictly before ``as_of``."""
         return self.read(model, as_of, before=True)
@@ -120,20 +139,28 @@ class ModelStore:
 
         If a complete state at this stamp already exists, it is returned unchanged.
         """
-        st = stamp(as_of)
+        return self.commit_version(df, model, stamp(as_of))
+
+    def commit_version(self, df: DataFrame, model: str, st: str) -> DataFrame:
+        """Store ``df`` under an explicit version stamp (sortable text, no '-')."""
         for s, name in self._versions(model):
             if s == st:
-                return self._read_at(model, f"{self.root}/{model}/{name}")
+                return self._read_at(model, f"{self.root}/{model}/{name}", df.schema)
         loc = f"{self.root}/{model}/{st}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
         parts = self.partition_by.get(model)
         if parts:
-            writer = writer.partitionBy(*parts)
+            # One file per partition value instead of one per task and value.
+            writer = df.repartition(*parts).write.mode("errorifexists").partitionBy(*parts)
+        else:
+            writer = df.write.mode("errorifexists")
         writer.parquet(loc)
-        return self._read_at(model, loc)
+        return self._read_at(model, loc, df.schema)
 
-    def _read_at(self, model: str, loc: str) -> DataFrame:
-        schema = MODEL_SCHEMAS.get(model)
+    def _read_at(self, model: str, loc: str, schema=None) -> DataFrame:
+        schema = MODEL_SCHEMAS.get(model, schema)
         if schema is not None:
             return self.spark.read.schema(schema).parquet(loc).select(*schema.fieldNames())
         return self.spark.read.parquet(loc)
+
+    def read_version(self, model: str, name: str, schema=None) -> DataFrame:
+        return self._read_at(model, self.folder(model, name), schema)
