@@ -15,8 +15,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querylens.config import DEFAULT_AS_OF, DEFAULT_CONFIG, DEFAULT_PREVIOUS_AS_OF, Config, day_of, utc
-from querylens.operators import activity, catalog, identity
+from querylens.config import DEFAULT_AS_OF, DEFAULT_CONFIG, DEFAULT_PREVIOUS_AS_OF, Config, day_of, utc, window_start
+from querylens.operators import activity, catalog, identity, rollups
 from querylens.plans import access, performance, reports, usage
 from querylens.sources import foreign, ingest
 from querylens.sources.state import upsert
@@ -471,12 +471,31 @@ def resource_group_latency_percentiles(
 
 
 def backfill_all_models(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Build and store the three models at ``as_of``; one summary row per stored model."""
+    """Build and store the three models at ``as_of``; one summary row per stored model.
+
+    The usage and access models read the same 180 days of user-table events,
+    so the log-to-accesses join and the event aggregation run once: their
+    result, the fine rollup per (table, login, client), is stored and both
+    models are derived from it.
+    """
     inp = _inputs(spark, data_dir)
     store = ModelStore.in_session(spark)
+    events = activity.user_events(
+        inp.query_log, inp.table_accesses, window_start(as_of, DEFAULT_CONFIG.backfill_days), as_of
+    )
+    fine = store.commit(rollups.fine_rollup(events), "activity_fine_rollup", as_of)
+    table_activity = rollups.table_rollup_from_fine(fine).select(*rollups.TABLE_ROLLUP_COLUMNS)
     built = {
-        "table_usage": store.commit(_usage_backfill(inp, as_of), "table_usage", as_of),
-        "user_access": store.commit(_access_backfill(inp, as_of), "user_access", as_of),
+        "table_usage": store.commit(
+            usage.describe_usage(table_activity, inp.table_inventory, inp.model_metadata, as_of), "table_usage", as_of
+        ),
+        "user_access": store.commit(
+            access.enrich_access(
+                rollups.login_rollup_from_fine(fine), inp.employees, inp.role_grants, inp.roles, inp.login_aliases
+            ),
+            "user_access",
+            as_of,
+        ),
         "daily_performance": store.commit(_perf_backfill(inp, as_of), "daily_performance", as_of),
     }
     return _summary(spark, store, built, as_of)

@@ -48,45 +48,18 @@ def _access_measures() -> list[Column]:
     ]
 
 
-def table_rollup(events: DataFrame, user: Column | None = None) -> DataFrame:
-    """Per-table activity from access events.
-
-    Two exact distinct counts (queries and users) would make Spark ``Expand``
-    every row once per distinct column. Instead rows are first rolled up per
-    (table, user) with one distinct count, then per table: every query has
-    exactly one login, so the per-user query counts of a table add up to its
-    distinct queries, and counting the non-NULL users gives the distinct users.
-    Both steps aggregate map-side, so a hot table costs one row per task.
-    ``user`` defaults to the login as typed.
-    """
-    user = F.col("usr") if user is None else user
-    per_user = events.groupBy(*TK, user.alias("_user")).agg(
-        F.min("create_time").alias("_first"),
-        F.max("create_time").alias("_last"),
-        F.count_distinct("query_id").alias("_queries"),
-        *_access_measures(),
-    )
-    return per_user.groupBy(*TK).agg(
-        utc_date(F.min("_first")).alias("first_accessed"),
-        utc_date(F.max("_last")).alias("last_accessed"),
-        F.sum("_queries").cast("long").alias("total_query_count"),
-        F.count("_user").cast("long").alias("unique_users"),
-        F.sum("write_count").cast("long").alias("write_count"),
-        F.sum("read_count").cast("long").alias("read_count"),
-        F.sum("bytes_scanned").cast("long").alias("total_bytes_scanned"),
-        F.sum("rows_scanned").cast("long").alias("total_rows_scanned"),
-    )
-
+def fine_rollup(events: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Activity per (table, login as typed, client): the compact intermediate of both models.
 
-def login_table_rollup(events: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Per (table, lower-cased login, client) activity from access events.
-
-    The single distinct count is planned as a two-level aggregation keyed first
-    by (group, query_id), which spreads a hot login over many tasks.
+    Every event-level measure is additive over this grain, and each query has
+    exactly one login and client, so per-table and per-(login, client) rollups
+    both derive from it exactly: distinct queries of a coarser group are the
+    sum of its fine groups' distinct queries. Building both models from one
+    fine rollup scans and joins the events once.
     """
     keyed = events.select(
         *TK,
-        login(F.col("usr")).alias("user_email"),
+        F.col("usr"),
         source_or_unknown(F.col("source"), cfg).alias("source"),
         "query_id",
         "create_time",
@@ -94,12 +67,40 @@ def login_table_rollup(events: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataF
         "physical_bytes",
         "physical_rows",
     )
-    agg = keyed.groupBy(*TK, "user_email", "source").agg(
-        F.min("create_time").alias("_first"),
-        F.max("create_time").alias("last_accessed_ts"),
+    return keyed.groupBy(*TK, "usr", "source").agg(
+        F.min("create_time").alias("first_ts"),
+        F.max("create_time").alias("last_ts"),
         F.count_distinct("query_id").cast("long").alias("query_count"),
         *_access_measures(),
     )
+
+
+def table_rollup_from_fine(fine: DataFrame, *, fold_login_case: bool = False) -> DataFrame:
+    """Per-table activity from the fine rollup; users are logins as typed unless folded."""
+    user = F.lower("usr") if fold_login_case else F.col("usr")
+    return fine.groupBy(*TK).agg(
+        utc_date(F.min("first_ts")).alias("first_accessed"),
+        utc_date(F.max("last_ts")).alias("last_accessed"),
+        F.sum("query_count").cast("long").alias("total_query_count"),
+        F.count_distinct(user).cast("long").alias("unique_users"),
+        F.sum("write_count").cast("long").alias("write_count"),
+        F.sum("read_count").cast("long").alias("read_count"),
+        F.sum("bytes_scanned").cast("long").alias("total_bytes_scanned"),
+        F.sum("rows_scanned").cast("long").alias("total_rows_scanned"),
+    )
+
+
+def login_rollup_from_fine(fine: DataFrame) -> DataFrame:
+    """Per (table, lower-cased login, client) activity from the fine rollup."""
+    agg = fine.groupBy(*TK, login(F.col("usr")).alias("user_email"), "source").agg(
+        F.min("first_ts").alias("_first"),
+        F.max("last_ts").alias("last_accessed_ts"),
+        F.sum("query_count").cast("long").alias("query_count"),
+        F.sum("write_count").cast("long").alias("write_count"),
+        F.sum("read_count").cast("long").alias("read_count"),
+        F.sum("bytes_scanned").cast("long").alias("bytes_scanned"),
+        F.sum("rows_scanned").cast("long").alias("rows_scanned"),
+    )
     return agg.select(
         *TK,
         "user_email",
@@ -108,8 +109,28 @@ def login_table_rollup(events: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataF
         utc_date(F.col("last_accessed_ts")).alias("last_accessed"),
         "last_accessed_ts",
         "query_count",
-        F.col("write_count").cast("long").alias("write_count"),
-        F.col("read_count").cast("long").alias("read_count"),
-        F.col("bytes_scanned").cast("long").alias("bytes_scanned"),
-        F.col("rows_scanned").cast("long").alias("rows_scanned"),
+        "write_count",
+        "read_count",
+        "bytes_scanned",
+        "rows_scanned",
     )
+
+
+def table_rollup(events: DataFrame, *, fold_login_case: bool = False) -> DataFrame:
+    """Per-table activity from access events, through the fine rollup.
+
+    Two exact distinct counts (queries and users) on the events would make
+    Spark ``Expand`` every row once per distinct column; the fine rollup needs
+    one, and both steps aggregate map-side, so a hot table costs one row per
+    task on each shuffle.
+    """
+    return table_rollup_from_fine(fine_rollup(events), fold_login_case=fold_login_case)
+
+
+def login_table_rollup(events: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Per (table, lower-cased login, client) activity from access events.
+
+    The distinct count is planned as a two-level aggregation keyed first by
+    (group, query_id), which spreads a hot login over many tasks.
+    """
+    return login_rollup_from_fine(fine_rollup(events, cfg))

@@ -59,6 +59,18 @@ def user_access(
 ) -> DataFrame:
     """Backfill: 180-day access rollup enriched with user type, HR identity and roles."""
     rollup = login_activity(log, accesses, window_start(as_of, cfg.backfill_days), as_of, cfg)
+    return enrich_access(rollup, employees, grants, roles, aliases, cfg)
+
+
+def enrich_access(
+    rollup: DataFrame,
+    employees: DataFrame,
+    grants: DataFrame,
+    roles: DataFrame,
+    aliases: DataFrame | None,
+    cfg: Config = DEFAULT_CONFIG,
+) -> DataFrame:
+    """The access model from a per-(table, login, client) rollup: identity attached per login."""
     ident = identity_for(rollup, employees, grants, roles, aliases, cfg)
     return enrich(rollup, ident).select(*USER_ACCESS.fieldNames())
 

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querylens.config import DEFAULT_CONFIG, Config, day_of, window_start
-from querylens.functions.columns import days_between, usage_status
+from querylens.functions.columns import days_between, ts_lit, usage_status
 from querylens.operators.activity import user_events
 from querylens.operators.catalog import latest_model_metadata, snapshot_table_inventory
 from querylens.operators.rollups import TABLE_ROLLUP_COLUMNS, table_rollup
 from querylens.schemas import TABLE_USAGE, TK
+from querylens.sources.foreign import adapt_access_history
 
 COUNTERS = (
     "total_query_count",
@@ -44,8 +45,7 @@ def table_activity(
 ) -> DataFrame:
     """Per-table rollup of user-table activity of finished queries created in the range."""
     events = user_events(log, accesses, start, end, cfg, end_inclusive=end_inclusive)
-    user = F.lower(F.col("usr")) if fold_login_case else F.col("usr")
-    return table_rollup(events, user).select(*TABLE_ROLLUP_COLUMNS)
+    return table_rollup(events, fold_login_case=fold_login_case).select(*TABLE_ROLLUP_COLUMNS)
 
 
 def _describe(
@@ -125,6 +125,13 @@ def table_usage(
     activity = table_activity(
         log, accesses, window_start(as_of, cfg.backfill_days), as_of, cfg, fold_login_case=fold_login_case
     )
+    return describe_usage(activity, inventory, metadata, as_of, cfg)
+
+
+def describe_usage(
+    activity: DataFrame, inventory: DataFrame, metadata: DataFrame, as_of: datetime, cfg: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """The usage model from a per-table activity rollup (one row per table)."""
     return _describe(activity, inventory, metadata, as_of, cfg).select(*TABLE_USAGE.fieldNames())
 
 
@@ -200,14 +207,18 @@ def foreign_table_usage(history: DataFrame, as_of: datetime, cfg: Config = DEFAU
     Only objects of domain ``Table`` in the 180-day window count; users are the
     lower-cased exported handles.
     """
-    from querylens.sources.foreign import adapt_access_history
-
     rows = adapt_access_history(history)
     rows = rows.where(
         (F.col("object_domain") == F.lit("Table"))
-        & (F.col("create_time") >= F.lit(window_start(as_of, cfg.backfill_days)))
-        & (F.col("create_time") <= F.lit(as_of))
-    ).withColumns({"physical_bytes": F.lit(None).cast("long"), "physical_rows": F.lit(None).cast("long")})
+        & (F.col("create_time") >= ts_lit(window_start(as_of, cfg.backfill_days)))
+        & (F.col("create_time") <= ts_lit(as_of))
+    ).withColumns(
+        {
+            "source": F.lit(None).cast("string"),
+            "physical_bytes": F.lit(None).cast("long"),
+            "physical_rows": F.lit(None).cast("long"),
+        }
+    )
     return table_rollup(rows).select(
         *TK, "first_accessed", "last_accessed", "total_query_count", "unique_users", "write_count", "read_count"
     )
