@@ -114,9 +114,13 @@ def table_usage(as_of: datetime = DEFAULT_AS_OF, user: str = "usr") -> str:
 
 
 def table_usage_refresh(
-    as_of0: datetime = DEFAULT_PREVIOUS_AS_OF, as_of: datetime = DEFAULT_AS_OF, recompute: bool = False
+    as_of0: datetime = DEFAULT_PREVIOUS_AS_OF,
+    as_of: datetime = DEFAULT_AS_OF,
+    recompute: bool = False,
+    previous: str | None = None,
 ) -> str:
-    s0 = table_usage(as_of0)
+    """Next usage state; ``previous`` (SQL of a stored state) replaces the backfill at as_of0."""
+    s0 = previous or table_usage(as_of0)
     delta = table_rollup(as_of - timedelta(days=7), as_of)
     window = table_rollup(as_of - timedelta(days=180), as_of)
     counters = ["total_query_count", "unique_users", "write_count", "read_count", "total_bytes_scanned",
@@ -242,8 +246,11 @@ def user_access(as_of: datetime = DEFAULT_AS_OF) -> str:
     LEFT JOIN ({identity()}) i ON i.user_email IS NOT DISTINCT FROM r.user_email"""
 
 
-def user_access_refresh(as_of0: datetime = DEFAULT_PREVIOUS_AS_OF, as_of: datetime = DEFAULT_AS_OF) -> str:
-    s0 = user_access(as_of0)
+def user_access_refresh(
+    as_of0: datetime = DEFAULT_PREVIOUS_AS_OF, as_of: datetime = DEFAULT_AS_OF, previous: str | None = None
+) -> str:
+    """Next access state; ``previous`` (SQL of a stored state) replaces the backfill at as_of0."""
+    s0 = previous or user_access(as_of0)
     mark = f"(SELECT coalesce(max(last_accessed_ts), {ts(as_of - timedelta(days=180))}) FROM ({s0}))"
     delta_events = (
         f"SELECT a.*, l.create_time, l.usr, l.source FROM ({USER_ACCESSES}) a JOIN "
@@ -312,8 +319,12 @@ def daily_performance(as_of: datetime = DEFAULT_AS_OF, **kw) -> str:
 
 
 def daily_performance_refresh(
-    as_of0: datetime = DEFAULT_PREVIOUS_AS_OF, as_of: datetime = DEFAULT_AS_OF, aligned: bool = False
+    as_of0: datetime = DEFAULT_PREVIOUS_AS_OF,
+    as_of: datetime = DEFAULT_AS_OF,
+    aligned: bool = False,
+    previous: str | None = None,
 ) -> str:
+    """Next performance state; ``previous`` (SQL of a stored state) replaces the backfill at as_of0."""
     if aligned:
         day = as_utc(as_of).date() - timedelta(days=3)
         start = utc(day.year, day.month, day.day)
@@ -322,7 +333,7 @@ def daily_performance_refresh(
     keys = ["date", "user_email", "source", "resource_group_id"]
     on = " AND ".join(f"p.{k} = r.{k}" for k in keys)
     return f"""
-    WITH p AS ({daily_performance(as_of0)}), r AS ({performance(start, as_of)})
+    WITH p AS ({previous or daily_performance(as_of0)}), r AS ({performance(start, as_of)})
     SELECT * FROM r
     UNION ALL
     SELECT p.* FROM p WHERE NOT EXISTS (SELECT 1 FROM r WHERE {on})"""

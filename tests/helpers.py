@@ -69,3 +69,16 @@ def assert_same(df, con, sql, columns=None):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     diff = [(a, b) for a, b in zip(got, want) if a != b]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
+
+
+def frame(spark, name, rows):
+    """A DataFrame of input ``name`` from dicts; columns left out are NULL."""
+    from querylens import schemas
+
+    schema = schemas.INPUTS[name]
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+
+
+def at(*args):
+    """A UTC datetime."""
+    return dt.datetime(*args, tzinfo=dt.timezone.utc)
