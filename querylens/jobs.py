@@ -20,7 +20,7 @@ from querylens.operators import activity, catalog, identity, rollups
 from querylens.plans import access, performance, reports, usage
 from querylens.sources import foreign, ingest
 from querylens.sources.state import upsert
-from querylens.sources.store import ModelStore
+from querylens.sources.store import ModelStore, stamp
 from querylens.sources.tables import Inputs
 from querylens.schemas import TABLE_USAGE_KEY
 
@@ -38,6 +38,44 @@ def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
     return Inputs.from_dir(spark, data_dir)
 
 
+def stored_events(store: ModelStore, inp: Inputs, start: datetime, end: datetime) -> DataFrame:
+    """User-table events of finished queries created in [start, end], stored by UTC day.
+
+    A sequence of daily runs over a period joins the log to the accesses once
+    here; each run then reads only the day partitions of its own window.
+    """
+    events = activity.with_event_date(activity.user_events(inp.query_log, inp.table_accesses, start, end))
+    return store.commit_version(events, "user_events", f"{stamp(start)}_{stamp(end)}")
+
+
+def stored_query_rows(store: ModelStore, inp: Inputs, start: datetime, end: datetime) -> DataFrame:
+    """One row per query with a login, created in [start, end], stored by UTC day."""
+    rows = performance.stored_query_rows(inp.query_log, start, end)
+    return store.commit_version(rows, "query_rows", f"{stamp(start)}_{stamp(end)}")
+
+
+def stored_identity(store: ModelStore, inp: Inputs, *, resolved: bool = True) -> DataFrame:
+    """Identity of every login of the log, resolved once per store and kept as a small table.
+
+    Runs that enrich several models or several days join this table instead of
+    resolving identities again; it has one row per distinct login, so Spark
+    broadcasts it whenever its stored size is under the broadcast threshold and
+    falls back to a shuffle join otherwise. ``resolved`` selects the access
+    model's precedence (alias, bridge, login) or the login alone.
+    """
+    name = "login_identity" if resolved else "login_identity_direct"
+    ident = identity.login_identity(
+        inp.query_log,
+        inp.employees,
+        inp.role_grants,
+        inp.roles,
+        inp.login_aliases if resolved else None,
+        use_aliases=resolved,
+        use_bridge=resolved,
+    )
+    return store.commit_version(ident, name, "current")
+
+
 # ---------------------------------------------------------------- scans and identity
 
 
@@ -176,16 +214,24 @@ def table_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_usage_run(
-    store: ModelStore, inp: Inputs, as_of: datetime, cfg: Config = DEFAULT_CONFIG, counters: str = "freeze"
+    store: ModelStore,
+    inp: Inputs,
+    as_of: datetime,
+    cfg: Config = DEFAULT_CONFIG,
+    counters: str = "freeze",
+    events: DataFrame | None = None,
 ) -> DataFrame:
-    """One daily usage run: read the previous stored state, refresh, commit."""
+    """One daily usage run: read the previous stored state, refresh, commit.
+
+    ``events`` may be stored events covering the run's window (``stored_events``).
+    """
     previous = store.read_previous("table_usage", as_of)
     if previous is None:
         nxt = _usage_backfill(inp, as_of)
     else:
         nxt = usage.refresh_table_usage(
             previous, inp.query_log, inp.table_accesses, inp.table_inventory, inp.model_metadata, as_of, cfg,
-            counters=counters,
+            counters=counters, events=events,
         )
     return store.commit(nxt, "table_usage", as_of)
 
@@ -217,8 +263,10 @@ def table_usage_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _inputs(spark, data_dir)
     store = ModelStore.in_session(spark)
     state = store.commit(_usage_backfill(inp, USAGE_REPLAY_START), "table_usage", USAGE_REPLAY_START)
+    lookback = timedelta(days=DEFAULT_CONFIG.usage_lookback_days)
+    events = stored_events(store, inp, USAGE_REPLAY_START + timedelta(days=1) - lookback, DEFAULT_AS_OF)
     for as_of in _daily(USAGE_REPLAY_START + timedelta(days=1), DEFAULT_AS_OF):
-        state = refresh_usage_run(store, inp, as_of)
+        state = refresh_usage_run(store, inp, as_of, events=events)
     return state
 
 
@@ -289,9 +337,10 @@ def usage_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- access model
 
 
-def _access_backfill(inp: Inputs, as_of: datetime) -> DataFrame:
+def _access_backfill(inp: Inputs, as_of: datetime, ident: DataFrame | None = None) -> DataFrame:
     return access.user_access(
-        inp.query_log, inp.table_accesses, inp.employees, inp.role_grants, inp.roles, inp.login_aliases, as_of
+        inp.query_log, inp.table_accesses, inp.employees, inp.role_grants, inp.roles, inp.login_aliases, as_of,
+        identity=ident,
     )
 
 
@@ -306,15 +355,21 @@ def login_table_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.login_activity(inp.query_log, inp.table_accesses, RANGE_START, RANGE_END, end_inclusive=False)
 
 
-def refresh_access_run(store: ModelStore, inp: Inputs, as_of: datetime) -> DataFrame:
-    """One access run: read the previous stored state, add activity after its mark, commit."""
+def refresh_access_run(
+    store: ModelStore, inp: Inputs, as_of: datetime, events: DataFrame | None = None
+) -> DataFrame:
+    """One access run: read the previous stored state, add activity after its mark, commit.
+
+    ``events`` may be stored events covering everything after the mark.
+    """
+    ident = stored_identity(store, inp)
     previous = store.read_previous("user_access", as_of)
     if previous is None:
-        nxt = _access_backfill(inp, as_of)
+        nxt = _access_backfill(inp, as_of, ident)
     else:
         nxt = access.refresh_user_access(
             previous, inp.query_log, inp.table_accesses, inp.employees, inp.role_grants, inp.roles,
-            inp.login_aliases, as_of,
+            inp.login_aliases, as_of, identity=ident, events=events,
         )
     return store.commit(nxt, "user_access", as_of)
 
@@ -322,16 +377,21 @@ def refresh_access_run(store: ModelStore, inp: Inputs, as_of: datetime) -> DataF
 def user_access_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _inputs(spark, data_dir)
     store = ModelStore.in_session(spark)
-    store.commit(_access_backfill(inp, DEFAULT_PREVIOUS_AS_OF), "user_access", DEFAULT_PREVIOUS_AS_OF)
+    ident = stored_identity(store, inp)
+    store.commit(_access_backfill(inp, DEFAULT_PREVIOUS_AS_OF, ident), "user_access", DEFAULT_PREVIOUS_AS_OF)
     return refresh_access_run(store, inp, DEFAULT_AS_OF)
 
 
 def user_access_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _inputs(spark, data_dir)
     store = ModelStore.in_session(spark)
-    state = store.commit(_access_backfill(inp, MONTH_REPLAY_START), "user_access", MONTH_REPLAY_START)
+    ident = stored_identity(store, inp)
+    state = store.commit(_access_backfill(inp, MONTH_REPLAY_START, ident), "user_access", MONTH_REPLAY_START)
+    # Marks only move forward, so every later delta lies after the first mark.
+    first_mark = access.high_water_mark(state) or MONTH_REPLAY_START - timedelta(days=DEFAULT_CONFIG.backfill_days)
+    events = stored_events(store, inp, first_mark, DEFAULT_AS_OF)
     for as_of in _daily(MONTH_REPLAY_START + timedelta(days=1), DEFAULT_AS_OF):
-        state = refresh_access_run(store, inp, as_of)
+        state = refresh_access_run(store, inp, as_of, events=events)
     return state
 
 
@@ -339,7 +399,8 @@ def reenrich_user_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-apply current identity data to the refreshed state and store it as the current state."""
     inp = _inputs(spark, data_dir)
     store = ModelStore.in_session(spark)
-    store.commit(_access_backfill(inp, DEFAULT_PREVIOUS_AS_OF), "user_access", DEFAULT_PREVIOUS_AS_OF)
+    ident = stored_identity(store, inp)
+    store.commit(_access_backfill(inp, DEFAULT_PREVIOUS_AS_OF, ident), "user_access", DEFAULT_PREVIOUS_AS_OF)
     state = refresh_access_run(store, inp, DEFAULT_AS_OF)
     redone = access.reenrich_user_access(state, inp.employees, inp.role_grants, inp.roles, inp.login_aliases)
     # Committed one tick after the state it rewrites, so it becomes the current
@@ -409,6 +470,10 @@ def _perf_backfill(inp: Inputs, as_of: datetime, **kw) -> DataFrame:
     return performance.daily_performance(inp.query_log, inp.employees, inp.role_grants, inp.roles, as_of, **kw)
 
 
+def _perf_identity(store: ModelStore, inp: Inputs) -> DataFrame:
+    return stored_identity(store, inp, resolved=False)
+
+
 def daily_performance_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _inputs(spark, data_dir)
     store = ModelStore.in_session(spark)
@@ -420,14 +485,25 @@ def daily_performance_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     return _perf_backfill(inp, DEFAULT_AS_OF, aliases=inp.login_aliases, resolve_aliases=True)
 
 
-def refresh_performance_run(store: ModelStore, inp: Inputs, as_of: datetime, align_to_day: bool = False) -> DataFrame:
-    """One performance run: recompute the last days and replace their keys in the stored state."""
+def refresh_performance_run(
+    store: ModelStore,
+    inp: Inputs,
+    as_of: datetime,
+    align_to_day: bool = False,
+    query_rows: DataFrame | None = None,
+) -> DataFrame:
+    """One performance run: recompute the last days and replace their keys in the stored state.
+
+    ``query_rows`` may be stored per-query rows covering the run's window.
+    """
+    ident = _perf_identity(store, inp)
     previous = store.read_previous("daily_performance", as_of)
     if previous is None:
-        nxt = _perf_backfill(inp, as_of)
+        nxt = _perf_backfill(inp, as_of, identity=ident)
     else:
         nxt = performance.refresh_daily_performance(
-            previous, inp.query_log, inp.employees, inp.role_grants, inp.roles, as_of, align_to_day=align_to_day
+            previous, inp.query_log, inp.employees, inp.role_grants, inp.roles, as_of, align_to_day=align_to_day,
+            identity=ident, query_rows=query_rows,
         )
     return store.commit(nxt, "daily_performance", as_of)
 
@@ -435,7 +511,10 @@ def refresh_performance_run(store: ModelStore, inp: Inputs, as_of: datetime, ali
 def _perf_two_runs(spark: SparkSession, data_dir: str, align_to_day: bool) -> DataFrame:
     inp = _inputs(spark, data_dir)
     store = ModelStore.in_session(spark)
-    store.commit(_perf_backfill(inp, DEFAULT_PREVIOUS_AS_OF), "daily_performance", DEFAULT_PREVIOUS_AS_OF)
+    ident = _perf_identity(store, inp)
+    store.commit(
+        _perf_backfill(inp, DEFAULT_PREVIOUS_AS_OF, identity=ident), "daily_performance", DEFAULT_PREVIOUS_AS_OF
+    )
     return refresh_performance_run(store, inp, DEFAULT_AS_OF, align_to_day=align_to_day)
 
 
@@ -450,9 +529,14 @@ def daily_performance_refresh_aligned(spark: SparkSession, data_dir: str) -> Dat
 def daily_performance_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _inputs(spark, data_dir)
     store = ModelStore.in_session(spark)
-    state = store.commit(_perf_backfill(inp, MONTH_REPLAY_START), "daily_performance", MONTH_REPLAY_START)
+    ident = _perf_identity(store, inp)
+    state = store.commit(
+        _perf_backfill(inp, MONTH_REPLAY_START, identity=ident), "daily_performance", MONTH_REPLAY_START
+    )
+    lookback = timedelta(days=DEFAULT_CONFIG.performance_lookback_days)
+    rows = stored_query_rows(store, inp, MONTH_REPLAY_START + timedelta(days=1) - lookback, DEFAULT_AS_OF)
     for as_of in _daily(MONTH_REPLAY_START + timedelta(days=1), DEFAULT_AS_OF):
-        state = refresh_performance_run(store, inp, as_of)
+        state = refresh_performance_run(store, inp, as_of, query_rows=rows)
     return state
 
 
@@ -491,12 +575,15 @@ def backfill_all_models(spark: SparkSession, data_dir: str, as_of: datetime = DE
         ),
         "user_access": store.commit(
             access.enrich_access(
-                rollups.login_rollup_from_fine(fine), inp.employees, inp.role_grants, inp.roles, inp.login_aliases
+                rollups.login_rollup_from_fine(fine), inp.employees, inp.role_grants, inp.roles, inp.login_aliases,
+                identity=stored_identity(store, inp),
             ),
             "user_access",
             as_of,
         ),
-        "daily_performance": store.commit(_perf_backfill(inp, as_of), "daily_performance", as_of),
+        "daily_performance": store.commit(
+            _perf_backfill(inp, as_of, identity=_perf_identity(store, inp)), "daily_performance", as_of
+        ),
     }
     return _summary(spark, store, built, as_of)
 
@@ -516,12 +603,12 @@ def refresh_all_models(
     inp = _inputs(spark, data_dir)
     store = ModelStore.in_session(spark)
     for model, build in (
-        ("table_usage", _usage_backfill),
-        ("user_access", _access_backfill),
-        ("daily_performance", _perf_backfill),
+        ("table_usage", lambda t: _usage_backfill(inp, t)),
+        ("user_access", lambda t: _access_backfill(inp, t, stored_identity(store, inp))),
+        ("daily_performance", lambda t: _perf_backfill(inp, t, identity=_perf_identity(store, inp))),
     ):
         if store.location(model, previous_as_of) is None:
-            store.commit(build(inp, previous_as_of), model, previous_as_of)
+            store.commit(build(previous_as_of), model, previous_as_of)
     built = {
         "table_usage": refresh_usage_run(store, inp, as_of),
         "user_access": refresh_access_run(store, inp, as_of),

@@ -11,8 +11,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from querylens.config import DEFAULT_CONFIG, Config
-from querylens.functions.columns import like_any, ts_lit
+from querylens.config import DEFAULT_CONFIG, Config, as_utc
+from querylens.functions.columns import like_any, ts_lit, utc_date
 from querylens.schemas import TK
 
 LOG_EVENT_COLUMNS = ("query_id", "create_time", "usr", "source", "query_state")
@@ -106,3 +106,29 @@ def user_events(
         end_inclusive=end_inclusive,
     )
     return access_events(window, user_table_accesses(accesses, cfg))
+
+
+def with_event_date(df: DataFrame) -> DataFrame:
+    """Add ``event_date``, the UTC day of ``create_time``, to partition stored activity by."""
+    return df.withColumn("event_date", utc_date(F.col("create_time")))
+
+
+def slice_by_time(
+    dated: DataFrame,
+    start: datetime | None,
+    end: datetime | None,
+    *,
+    start_inclusive: bool = True,
+    end_inclusive: bool = True,
+) -> DataFrame:
+    """Rows of date-partitioned activity created in the range.
+
+    The extra predicate on ``event_date`` lets Spark prune the stored
+    partitions outside the range before reading any file.
+    """
+    out = dated
+    if start is not None:
+        out = out.where(F.col("event_date") >= F.lit(as_utc(start).date()))
+    if end is not None:
+        out = out.where(F.col("event_date") <= F.lit(as_utc(end).date()))
+    return created_between(out, start, end, start_inclusive=start_inclusive, end_inclusive=end_inclusive)

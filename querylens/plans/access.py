@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from querylens.config import DEFAULT_CONFIG, EPOCH, Config, window_start
 from querylens.functions.columns import null_safe_on
-from querylens.operators.activity import user_events
+from querylens.operators.activity import slice_by_time, user_events
 from querylens.operators.identity import enrich, resolve_identity
 from querylens.operators.rollups import LOGIN_ROLLUP_COLUMNS, login_table_rollup
 from querylens.schemas import USER_ACCESS, USER_ACCESS_KEY
@@ -34,11 +34,19 @@ def login_activity(
     *,
     start_inclusive: bool = True,
     end_inclusive: bool = True,
+    events: DataFrame | None = None,
 ) -> DataFrame:
-    """Per (table, login, client) activity of finished queries created in the range."""
-    events = user_events(
-        log, accesses, start, end, cfg, start_inclusive=start_inclusive, end_inclusive=end_inclusive
-    )
+    """Per (table, login, client) activity of finished queries created in the range.
+
+    ``events`` may be stored, date-partitioned user-table events to slice the
+    range from instead of joining the log to the accesses.
+    """
+    if events is not None:
+        events = slice_by_time(events, start, end, start_inclusive=start_inclusive, end_inclusive=end_inclusive)
+    else:
+        events = user_events(
+            log, accesses, start, end, cfg, start_inclusive=start_inclusive, end_inclusive=end_inclusive
+        )
     return login_table_rollup(events, cfg)
 
 
@@ -56,10 +64,15 @@ def user_access(
     aliases: DataFrame | None,
     as_of: datetime,
     cfg: Config = DEFAULT_CONFIG,
+    identity: DataFrame | None = None,
 ) -> DataFrame:
-    """Backfill: 180-day access rollup enriched with user type, HR identity and roles."""
+    """Backfill: 180-day access rollup enriched with user type, HR identity and roles.
+
+    ``identity`` may be a precomputed identity table (one row per login, e.g.
+    a stored ``login_identity``) to enrich from instead of resolving again.
+    """
     rollup = login_activity(log, accesses, window_start(as_of, cfg.backfill_days), as_of, cfg)
-    return enrich_access(rollup, employees, grants, roles, aliases, cfg)
+    return enrich_access(rollup, employees, grants, roles, aliases, cfg, identity)
 
 
 def enrich_access(
@@ -69,9 +82,10 @@ def enrich_access(
     roles: DataFrame,
     aliases: DataFrame | None,
     cfg: Config = DEFAULT_CONFIG,
+    identity: DataFrame | None = None,
 ) -> DataFrame:
     """The access model from a per-(table, login, client) rollup: identity attached per login."""
-    ident = identity_for(rollup, employees, grants, roles, aliases, cfg)
+    ident = identity if identity is not None else identity_for(rollup, employees, grants, roles, aliases, cfg)
     return enrich(rollup, ident).select(*USER_ACCESS.fieldNames())
 
 
@@ -121,6 +135,8 @@ def refresh_user_access(
     as_of: datetime,
     cfg: Config = DEFAULT_CONFIG,
     mark: datetime | None = None,
+    identity: DataFrame | None = None,
+    events: DataFrame | None = None,
 ) -> DataFrame:
     """Next access state: activity created after the stored mark, up to ``as_of``, added in.
 
@@ -130,10 +146,10 @@ def refresh_user_access(
     if mark is None:
         mark = high_water_mark(previous)
     if mark is None:
-        delta = login_activity(log, accesses, window_start(as_of, cfg.backfill_days), as_of, cfg)
+        delta = login_activity(log, accesses, window_start(as_of, cfg.backfill_days), as_of, cfg, events=events)
     else:
-        delta = login_activity(log, accesses, mark, as_of, cfg, start_inclusive=False)
-    ident = identity_for(delta, employees, grants, roles, aliases, cfg)
+        delta = login_activity(log, accesses, mark, as_of, cfg, start_inclusive=False, events=events)
+    ident = identity if identity is not None else identity_for(delta, employees, grants, roles, aliases, cfg)
     return merge_access(previous, delta, ident)
 
 
@@ -144,8 +160,9 @@ def reenrich_user_access(
     roles: DataFrame,
     aliases: DataFrame | None,
     cfg: Config = DEFAULT_CONFIG,
+    identity: DataFrame | None = None,
 ) -> DataFrame:
     """Re-apply current HR, alias and role data to every stored row; activity untouched."""
-    ident = identity_for(state, employees, grants, roles, aliases, cfg)
+    ident = identity if identity is not None else identity_for(state, employees, grants, roles, aliases, cfg)
     base = state.select(*USER_ACCESS_KEY, *ACTIVITY_COLUMNS)
     return enrich(base, ident).select(*USER_ACCESS.fieldNames())

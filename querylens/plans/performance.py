@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from querylens.config import DEFAULT_CONFIG, Config, day_of, window_start
 from querylens.functions.columns import login, null_safe_on, source_or_unknown, utc_date, utc_midnight
-from querylens.operators.activity import created_between, one_row_per_query
+from querylens.operators.activity import created_between, one_row_per_query, slice_by_time, with_event_date
 from querylens.operators.identity import enrich, resolve_identity
 from querylens.schemas import DAILY_PERFORMANCE, DAILY_PERFORMANCE_KEY, MEASURES
 
@@ -115,6 +115,11 @@ def performance_rows(log: DataFrame, start: datetime | None, end: datetime | Non
     return one_row_per_query(window)
 
 
+def stored_query_rows(log: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """``performance_rows`` with ``event_date``, to store partitioned and slice from later."""
+    return with_event_date(performance_rows(log, start, end))
+
+
 def daily_performance_between(
     log: DataFrame,
     employees: DataFrame,
@@ -126,13 +131,20 @@ def daily_performance_between(
     cfg: Config = DEFAULT_CONFIG,
     *,
     resolve_aliases: bool = False,
+    identity: DataFrame | None = None,
+    query_rows: DataFrame | None = None,
 ) -> DataFrame:
     """The model's rows for queries created in [start, end], with identity.
 
     By default the HR address is the login itself (no alias, no domain
     bridge); ``resolve_aliases`` applies the access model's full precedence.
+    ``identity`` may be a precomputed identity table of the matching kind, and
+    ``query_rows`` stored, date-partitioned ``stored_query_rows`` to slice from.
     """
-    rollup = performance_rollup(performance_rows(log, start, end), cfg)
+    rows = slice_by_time(query_rows, start, end) if query_rows is not None else performance_rows(log, start, end)
+    rollup = performance_rollup(rows, cfg)
+    if identity is not None:
+        return enrich(rollup, identity).select(*DAILY_PERFORMANCE.fieldNames())
     ident = resolve_identity(
         rollup.select("user_email"),
         employees,
@@ -156,6 +168,7 @@ def daily_performance(
     *,
     aliases: DataFrame | None = None,
     resolve_aliases: bool = False,
+    identity: DataFrame | None = None,
 ) -> DataFrame:
     """Backfill: the 180 days up to ``as_of``."""
     return daily_performance_between(
@@ -168,6 +181,7 @@ def daily_performance(
         as_of,
         cfg,
         resolve_aliases=resolve_aliases,
+        identity=identity,
     )
 
 
@@ -190,6 +204,8 @@ def refresh_daily_performance(
     align_to_day: bool = False,
     aliases: DataFrame | None = None,
     resolve_aliases: bool = False,
+    identity: DataFrame | None = None,
+    query_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Recompute the last ``performance_lookback_days`` and replace those keys.
 
@@ -202,7 +218,17 @@ def refresh_daily_performance(
     else:
         start = window_start(as_of, cfg.performance_lookback_days)
     recomputed = daily_performance_between(
-        log, employees, grants, roles, aliases, start, as_of, cfg, resolve_aliases=resolve_aliases
+        log,
+        employees,
+        grants,
+        roles,
+        aliases,
+        start,
+        as_of,
+        cfg,
+        resolve_aliases=resolve_aliases,
+        identity=identity,
+        query_rows=query_rows,
     )
     return replace_keys(previous.select(*DAILY_PERFORMANCE.fieldNames()), recomputed, list(DAILY_PERFORMANCE_KEY))
 

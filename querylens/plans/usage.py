@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from querylens.config import DEFAULT_CONFIG, Config, day_of, window_start
 from querylens.functions.columns import days_between, ts_lit, usage_status
-from querylens.operators.activity import user_events
+from querylens.operators.activity import slice_by_time, user_events
 from querylens.operators.catalog import latest_model_metadata, snapshot_table_inventory
 from querylens.operators.rollups import TABLE_ROLLUP_COLUMNS, table_rollup
 from querylens.schemas import TABLE_USAGE, TK
@@ -42,9 +42,18 @@ def table_activity(
     *,
     fold_login_case: bool = False,
     end_inclusive: bool = True,
+    events: DataFrame | None = None,
 ) -> DataFrame:
-    """Per-table rollup of user-table activity of finished queries created in the range."""
-    events = user_events(log, accesses, start, end, cfg, end_inclusive=end_inclusive)
+    """Per-table rollup of user-table activity of finished queries created in the range.
+
+    ``events`` may be stored, date-partitioned user-table events (see
+    ``with_event_date``); the range is then sliced from them instead of joining
+    the log to the accesses again.
+    """
+    if events is not None:
+        events = slice_by_time(events, start, end, end_inclusive=end_inclusive)
+    else:
+        events = user_events(log, accesses, start, end, cfg, end_inclusive=end_inclusive)
     return table_rollup(events, fold_login_case=fold_login_case).select(*TABLE_ROLLUP_COLUMNS)
 
 
@@ -175,6 +184,7 @@ def refresh_table_usage(
     cfg: Config = DEFAULT_CONFIG,
     *,
     counters: str = "freeze",
+    events: DataFrame | None = None,
 ) -> DataFrame:
     """Next usage state from the stored one and the last ``usage_lookback_days`` of activity.
 
@@ -185,10 +195,12 @@ def refresh_table_usage(
     """
     if counters not in ("freeze", "recompute"):
         raise ValueError("counters must be 'freeze' or 'recompute'")
-    delta = table_activity(log, accesses, window_start(as_of, cfg.usage_lookback_days), as_of, cfg)
+    delta = table_activity(log, accesses, window_start(as_of, cfg.usage_lookback_days), as_of, cfg, events=events)
     folded = _fold_delta(previous, delta)
     if counters == "recompute":
-        window = table_activity(log, accesses, window_start(as_of, cfg.backfill_days), as_of, cfg).select(
+        window = table_activity(
+            log, accesses, window_start(as_of, cfg.backfill_days), as_of, cfg, events=events
+        ).select(
             *TK, *[F.col(c).alias(f"_w_{c}") for c in COUNTERS], F.lit(True).alias("_in_w")
         )
         folded = folded.join(window, list(TK), "left").select(

@@ -27,6 +27,14 @@ from querylens.schemas import DAILY_PERFORMANCE, TABLE_USAGE, USER_ACCESS
 
 _SUCCESS = "_SUCCESS"
 
+# Stored tables partitioned by day: the performance model by its date, and
+# materialized activity by the UTC day of creation, so time slices prune.
+PARTITIONING = {
+    "daily_performance": ["date"],
+    "user_events": ["event_date"],
+    "query_rows": ["event_date"],
+}
+
 MODEL_SCHEMAS = {
     "table_usage": TABLE_USAGE,
     "user_access": USER_ACCESS,
@@ -84,7 +92,7 @@ class ModelStore:
     def __init__(self, spark: SparkSession, root: str, partition_by: dict[str, list[str]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.partition_by = partition_by if partition_by is not None else {"daily_performance": ["date"]}
+        self.partition_by = partition_by if partition_by is not None else dict(PARTITIONING)
         self._fs = _Fs(spark, self.root)
 
     @classmethod
@@ -149,8 +157,11 @@ class ModelStore:
         loc = f"{self.root}/{model}/{st}-{uuid.uuid4().hex[:12]}"
         parts = self.partition_by.get(model)
         if parts:
-            # One file per partition value instead of one per task and value.
-            writer = df.repartition(*parts).write.mode("errorifexists").partitionBy(*parts)
+            # One file per partition value instead of one per task and value; an
+            # explicit partition count keeps the write parallel (AQE does not
+            # coalesce a repartition by number).
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            writer = df.repartition(n, *parts).write.mode("errorifexists").partitionBy(*parts)
         else:
             writer = df.write.mode("errorifexists")
         writer.parquet(loc)
