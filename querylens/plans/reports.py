@@ -19,6 +19,7 @@ from querylens.config import DEFAULT_CONFIG, Config
 from querylens.functions.columns import days_between, integer_ratio, priority_parts, ratio_rounded_half_up
 from querylens.operators.catalog import latest_model_metadata, snapshot_table_inventory
 from querylens.operators.grouping import asc, desc, first_in_group
+from querylens.operators.ordered import rank_and_running_sum
 from querylens.schemas import TK
 
 
@@ -342,8 +343,15 @@ def team_context_tiers(usage: DataFrame, access: DataFrame, today: date, cfg: Co
     teams = team_rollup(access).join(rankable(usage).select(*TK), list(TK), "left_semi")
     idle = days_between(F.col("last_team_access"), F.lit(today))
     num, den, s = _score_parts("total_queries", "team_members_querying", idle)
-    w = Window.partitionBy("cost_center").orderBy(s.desc(), *_tk_order())
-    ranked = teams.withColumn("team_rank", F.row_number().over(w))
+    # the rank spans all of a team's tables, so it is computed over range partitions
+    ranked = rank_and_running_sum(
+        teams.withColumn("_s", s),
+        "cost_center",
+        [F.col("_s").desc(), *_tk_order()],
+        "total_queries",
+        rank_col="team_rank",
+        running_col="_running",
+    )
     return ranked.select(
         "cost_center",
         *TK,
@@ -372,27 +380,35 @@ def owning_team(access: DataFrame) -> DataFrame:
 
 
 def migration_order(usage: DataFrame) -> DataFrame:
-    """Existing tables per catalog by priority, with cumulative query count and share."""
+    """Existing tables per catalog by priority, with cumulative query count and share.
+
+    The rank and running total are computed over range partitions of
+    (catalog, score), so one catalog holding most tables is still spread over
+    many tasks.
+    """
     num, den, s = _score_parts("total_query_count", "unique_users", F.col("days_since_last_access"))
-    existing = usage.where(F.col("table_exists")).withColumn("_s", s)
-    order = [F.col("_s").desc(), F.col("schema_name").asc_nulls_last(), F.col("table_name").asc_nulls_last()]
-    w = Window.partitionBy("catalog_name").orderBy(*order)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy("catalog_name")
-    ranked = existing.select(
+    existing = usage.where(F.col("table_exists")).select(
         *TK,
+        "total_query_count",
+        s.alias("_s"),
         ratio_rounded_half_up(num, den, 2).alias("priority_score"),
+    )
+    order = [F.col("_s").desc(), F.col("schema_name").asc_nulls_last(), F.col("table_name").asc_nulls_last()]
+    ranked = rank_and_running_sum(
+        existing,
+        "catalog_name",
+        order,
         "total_query_count",
-        F.row_number().over(w).alias("catalog_rank"),
-        F.sum("total_query_count").over(running).cast("long").alias("cumulative_queries"),
-        F.sum("total_query_count").over(total).alias("_catalog_total"),
+        rank_col="catalog_rank",
+        running_col="cumulative_queries",
+        total_col="_catalog_total",
     )
     return ranked.select(
         *TK,
         "priority_score",
         "total_query_count",
         "catalog_rank",
-        "cumulative_queries",
+        F.col("cumulative_queries").cast("long").alias("cumulative_queries"),
         (F.col("cumulative_queries").cast("double") / F.col("_catalog_total").cast("double")).alias(
             "cumulative_share"
         ),
