@@ -208,6 +208,17 @@ def table_usage_folded_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return _usage_backfill(_inputs(spark, data_dir), DEFAULT_AS_OF, fold_login_case=True)
 
 
+def table_usage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = _inputs(spark, data_dir)
+    return usage.table_usage_by_day(inp.query_log, inp.table_accesses, DEFAULT_AS_OF)
+
+
+def dormant_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = _inputs(spark, data_dir)
+    ident = identity.login_identity(inp.query_log, inp.employees, inp.role_grants, inp.roles, inp.login_aliases)
+    return reports.dormant_logins(inp.query_log, ident, DEFAULT_AS_OF)
+
+
 def table_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _inputs(spark, data_dir)
     return usage.table_activity(inp.query_log, inp.table_accesses, RANGE_START, RANGE_END, end_inclusive=False)

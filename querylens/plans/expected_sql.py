@@ -667,6 +667,27 @@ LATEST_MODEL_METADATA = LATEST_METADATA
 
 RANGE = (utc(2024, 6, 1), utc(2024, 7, 1))
 
+TABLE_USAGE_BY_DAY = f"""
+    SELECT {utc_day('create_time')} AS date, catalog_name, schema_name, table_name,
+           count(DISTINCT query_id) AS query_count, count(DISTINCT usr) AS unique_users,
+           count(*) FILTER (WHERE NOT is_output) AS read_count, count(*) FILTER (WHERE is_output) AS write_count,
+           CAST(coalesce(sum(physical_bytes), 0) AS BIGINT) AS bytes_scanned,
+           CAST(coalesce(sum(physical_rows), 0) AS BIGINT) AS rows_scanned
+    FROM ({events(DEFAULT_AS_OF - timedelta(days=180), DEFAULT_AS_OF)}) GROUP BY ALL"""
+
+DORMANT_LOGINS = f"""
+    WITH q AS (
+        SELECT lower(usr) AS user_email, count(DISTINCT query_id) AS query_count, max(create_time) AS last_seen_ts
+        FROM query_log
+        WHERE query_state = 'FINISHED' AND usr IS NOT NULL
+          AND create_time >= {ts(DEFAULT_AS_OF - timedelta(days=180))} AND create_time <= {ts(DEFAULT_AS_OF)}
+        GROUP BY 1
+    )
+    SELECT q.user_email, i.user_type, i.employee_name, i.cost_center, i.roles, q.query_count, q.last_seen_ts,
+           CAST(DATE '2024-07-01' - {utc_day('q.last_seen_ts')} AS BIGINT) AS days_since_last_query
+    FROM q LEFT JOIN ({identity()}) i USING (user_email)
+    WHERE DATE '2024-07-01' - {utc_day('q.last_seen_ts')} > 30"""
+
 
 def all_queries() -> dict[str, str]:
     """Statements keyed by job name, for every job whose result SQL can state."""
@@ -739,4 +760,6 @@ def all_queries() -> dict[str, str]:
         "stream_daily_performance": perf_all_time,
         "capacity_report": CAPACITY_REPORT,
         "resource_group_latency_percentiles": RESOURCE_GROUP_PERCENTILES,
+        "table_usage_by_day": TABLE_USAGE_BY_DAY,
+        "dormant_logins": DORMANT_LOGINS,
     }

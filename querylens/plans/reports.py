@@ -10,13 +10,14 @@ broadcasts that bounded list back, so no window ever sees the whole table list.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from querylens.config import DEFAULT_CONFIG, Config
-from querylens.functions.columns import days_between, integer_ratio, priority_parts, ratio_rounded_half_up
+from querylens.config import DEFAULT_CONFIG, Config, day_of, window_start
+from querylens.functions.columns import days_between, integer_ratio, priority_parts, ratio_rounded_half_up, utc_date
+from querylens.operators.activity import LOG_EVENT_COLUMNS, created_between, finished, one_row_per_query
 from querylens.operators.catalog import latest_model_metadata, snapshot_table_inventory
 from querylens.operators.grouping import asc, desc, first_in_group
 from querylens.operators.ordered import rank_and_running_sum
@@ -456,3 +457,39 @@ def capacity_report(performance: DataFrame) -> DataFrame:
             "queued_share": F.col("queries_queued_over_1s").cast("double") / F.col("query_count").cast("double"),
         }
     )
+
+
+def dormant_logins(
+    log: DataFrame,
+    identity: DataFrame,
+    as_of: datetime,
+    idle_days: int = 30,
+    cfg: Config = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Logins active in the backfill window whose last finished query is over ``idle_days`` old.
+
+    Candidates for revoking roles and aliases: people who left or changed team,
+    retired service accounts. One row per non-NULL lower-cased login with its
+    identity, queries in the window, last query time and idle days.
+    """
+    rows = one_row_per_query(
+        created_between(
+            finished(log.select(*LOG_EVENT_COLUMNS)), window_start(as_of, cfg.backfill_days), as_of
+        )
+    ).where(F.col("usr").isNotNull())
+    per_login = rows.groupBy(F.lower("usr").alias("user_email")).agg(
+        F.count(F.lit(1)).cast("long").alias("query_count"), F.max("create_time").alias("last_seen_ts")
+    )
+    idle = days_between(utc_date(F.col("last_seen_ts")), F.lit(day_of(as_of)))
+    dormant = per_login.withColumn("days_since_last_query", idle).where(F.col("days_since_last_query") > idle_days)
+    ident = identity.select("user_email", "user_type", "employee_name", "cost_center", "roles")
+    return dormant.join(ident, "user_email", "left").select(
+        "user_email",
+        "user_type",
+        "employee_name",
+        "cost_center",
+        "roles",
+        "query_count",
+        "last_seen_ts",
+        "days_since_last_query",
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querylens.config import DEFAULT_CONFIG, Config, day_of, window_start
-from querylens.functions.columns import days_between, ts_lit, usage_status
+from querylens.functions.columns import days_between, ts_lit, usage_status, utc_date
 from querylens.operators.activity import slice_by_time, user_events
 from querylens.operators.catalog import latest_model_metadata, snapshot_table_inventory
 from querylens.operators.rollups import TABLE_ROLLUP_COLUMNS, table_rollup
@@ -234,3 +234,30 @@ def foreign_table_usage(history: DataFrame, as_of: datetime, cfg: Config = DEFAU
     return table_rollup(rows).select(
         *TK, "first_accessed", "last_accessed", "total_query_count", "unique_users", "write_count", "read_count"
     )
+
+
+def table_usage_by_day(
+    log: DataFrame, accesses: DataFrame, as_of: datetime, cfg: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Daily activity history per table over the backfill window.
+
+    One row per (UTC day, table): distinct queries, distinct logins as typed,
+    read and write rows, bytes and rows. Rolled up per (day, table, login)
+    first, so both distinct counts come from one map-side aggregation.
+    """
+    events = user_events(log, accesses, window_start(as_of, cfg.backfill_days), as_of, cfg)
+    per_user = events.groupBy(utc_date(F.col("create_time")).alias("date"), *TK, "usr").agg(
+        F.count_distinct("query_id").alias("_queries"),
+        F.count_if(F.col("is_output")).alias("_writes"),
+        F.count_if(~F.col("is_output")).alias("_reads"),
+        F.sum(F.coalesce(F.col("physical_bytes"), F.lit(0))).alias("_bytes"),
+        F.sum(F.coalesce(F.col("physical_rows"), F.lit(0))).alias("_rows"),
+    )
+    return per_user.groupBy("date", *TK).agg(
+        F.sum("_queries").cast("long").alias("query_count"),
+        F.count("usr").cast("long").alias("unique_users"),
+        F.sum("_reads").cast("long").alias("read_count"),
+        F.sum("_writes").cast("long").alias("write_count"),
+        F.sum("_bytes").cast("long").alias("bytes_scanned"),
+        F.sum("_rows").cast("long").alias("rows_scanned"),
+    )
