@@ -20,7 +20,7 @@ from querylens.operators import activity, catalog, identity, rollups
 from querylens.plans import access, performance, reports, usage
 from querylens.sources import foreign, ingest
 from querylens.sources.state import upsert
-from querylens.sources.store import ModelStore, stamp
+from querylens.sources.store import ModelStore, stamp, state_root
 from querylens.sources.tables import Inputs
 from querylens.schemas import TABLE_USAGE_KEY
 
@@ -462,16 +462,41 @@ def owning_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.owning_team(_access(spark, data_dir))
 
 
+def usage_and_access(inp: Inputs, as_of: datetime, cfg: Config = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
+    """Both activity models from one fine rollup of the window's events.
+
+    Reports that read both models share the log-to-accesses join: the fine
+    rollup is checkpointed to the session's shared folder once, which also cuts
+    the lineage the report's several branches would otherwise each recompute.
+    """
+    state_root(inp.spark)
+    start = window_start(as_of, cfg.backfill_days)
+    events = activity.user_events(inp.query_log, inp.table_accesses, start, as_of, cfg)
+    fine = rollups.fine_rollup(events, cfg).checkpoint(eager=True)
+    table_activity = rollups.table_rollup_from_fine(fine).select(*rollups.TABLE_ROLLUP_COLUMNS)
+    u = usage.describe_usage(table_activity, inp.table_inventory, inp.model_metadata, as_of, cfg)
+    a = access.enrich_access(
+        rollups.login_rollup_from_fine(fine),
+        inp.employees,
+        inp.role_grants,
+        inp.roles,
+        inp.login_aliases,
+        cfg,
+        logins=identity.log_logins(activity.created_between(inp.query_log, start, as_of)),
+    )
+    return u, a
+
+
 def context_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.context_recommendation(_usage(spark, data_dir), _access(spark, data_dir))
+    return reports.context_recommendation(*usage_and_access(_inputs(spark, data_dir), DEFAULT_AS_OF))
 
 
 def context_recommendation_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.context_recommendation(_usage(spark, data_dir), _access(spark, data_dir), per_person=True)
+    return reports.context_recommendation(*usage_and_access(_inputs(spark, data_dir), DEFAULT_AS_OF), per_person=True)
 
 
 def team_context_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.team_context_tiers(_usage(spark, data_dir), _access(spark, data_dir), day_of(DEFAULT_AS_OF))
+    return reports.team_context_tiers(*usage_and_access(_inputs(spark, data_dir), DEFAULT_AS_OF), day_of(DEFAULT_AS_OF))
 
 
 # ---------------------------------------------------------------- performance model

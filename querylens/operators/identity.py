@@ -90,7 +90,13 @@ def domain_bridge_matches(logins: DataFrame, by_email: DataFrame, cfg: Config =
 
 
 def log_logins(log: DataFrame) -> DataFrame:
-    """Distinct lower-cased logins of a log (NULL is one value)."""
+    """Distinct lower-cased logins of a log (NULL is one value).
+
+    Identity for a model is resolved from its input log's logins rather than
+    from the model's own rows: this is a one-column scan of the log, whereas
+    deriving the logins from an aggregated model would make Spark evaluate the
+    model's whole join and aggregation a second time.
+    """
     return log.select(login(F.col("usr")).alias("user_email")).distinct()
 
 

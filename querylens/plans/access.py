@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from querylens.config import DEFAULT_CONFIG, EPOCH, Config, window_start
 from querylens.functions.columns import null_safe_on
-from querylens.operators.activity import slice_by_time, user_events
-from querylens.operators.identity import enrich, resolve_identity
+from querylens.operators.activity import created_between, slice_by_time, user_events
+from querylens.operators.identity import enrich, log_logins, resolve_identity
 from querylens.operators.rollups import LOGIN_ROLLUP_COLUMNS, login_table_rollup
 from querylens.schemas import USER_ACCESS, USER_ACCESS_KEY
 
@@ -71,8 +71,10 @@ def user_access(
     ``identity`` may be a precomputed identity table (one row per login, e.g.
     a stored ``login_identity``) to enrich from instead of resolving again.
     """
-    rollup = login_activity(log, accesses, window_start(as_of, cfg.backfill_days), as_of, cfg)
-    return enrich_access(rollup, employees, grants, roles, aliases, cfg, identity)
+    start = window_start(as_of, cfg.backfill_days)
+    rollup = login_activity(log, accesses, start, as_of, cfg)
+    logins = log_logins(created_between(log, start, as_of))
+    return enrich_access(rollup, employees, grants, roles, aliases, cfg, identity, logins=logins)
 
 
 def enrich_access(
@@ -83,10 +85,17 @@ def enrich_access(
     aliases: DataFrame | None,
     cfg: Config = DEFAULT_CONFIG,
     identity: DataFrame | None = None,
+    *,
+    logins: DataFrame | None = None,
 ) -> DataFrame:
-    """The access model from a per-(table, login, client) rollup: identity attached per login."""
-    ident = identity if identity is not None else identity_for(rollup, employees, grants, roles, aliases, cfg)
-    return enrich(rollup, ident).select(*USER_ACCESS.fieldNames())
+    """The access model from a per-(table, login, client) rollup: identity attached per login.
+
+    ``logins`` (a ``user_email`` column covering the rollup's logins, e.g. from
+    ``log_logins``) is what gets resolved; by default the rollup's own logins.
+    """
+    if identity is None:
+        identity = identity_for(logins if logins is not None else rollup, employees, grants, roles, aliases, cfg)
+    return enrich(rollup, identity).select(*USER_ACCESS.fieldNames())
 
 
 def high_water_mark(previous: DataFrame) -> datetime | None:
@@ -146,11 +155,14 @@ def refresh_user_access(
     if mark is None:
         mark = high_water_mark(previous)
     if mark is None:
-        delta = login_activity(log, accesses, window_start(as_of, cfg.backfill_days), as_of, cfg, events=events)
+        start, start_inclusive = window_start(as_of, cfg.backfill_days), True
     else:
-        delta = login_activity(log, accesses, mark, as_of, cfg, start_inclusive=False, events=events)
-    ident = identity if identity is not None else identity_for(delta, employees, grants, roles, aliases, cfg)
-    return merge_access(previous, delta, ident)
+        start, start_inclusive = mark, False
+    delta = login_activity(log, accesses, start, as_of, cfg, start_inclusive=start_inclusive, events=events)
+    if identity is None:
+        logins = log_logins(created_between(log, start, as_of, start_inclusive=start_inclusive))
+        identity = identity_for(logins, employees, grants, roles, aliases, cfg)
+    return merge_access(previous, delta, identity)
 
 
 def reenrich_user_access(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from querylens.config import DEFAULT_CONFIG, Config, day_of, window_start
 from querylens.functions.columns import login, null_safe_on, source_or_unknown, utc_date, utc_midnight
 from querylens.operators.activity import created_between, one_row_per_query, slice_by_time, with_event_date
-from querylens.operators.identity import enrich, resolve_identity
+from querylens.operators.identity import enrich, log_logins, resolve_identity
 from querylens.schemas import DAILY_PERFORMANCE, DAILY_PERFORMANCE_KEY, MEASURES
 
 PERFORMANCE_MEASURES = DAILY_PERFORMANCE.fieldNames()[4:30]
@@ -145,8 +145,12 @@ def daily_performance_between(
     rollup = performance_rollup(rows, cfg)
     if identity is not None:
         return enrich(rollup, identity).select(*DAILY_PERFORMANCE.fieldNames())
+    if query_rows is not None:
+        logins = log_logins(slice_by_time(query_rows, start, end))
+    else:
+        logins = log_logins(created_between(log.where(F.col("usr").isNotNull()), start, end))
     ident = resolve_identity(
-        rollup.select("user_email"),
+        logins,
         employees,
         grants,
         roles,
