@@ -20,7 +20,7 @@ from querylens.operators import activity, catalog, identity, rollups
 from querylens.plans import access, performance, reports, usage
 from querylens.sources import foreign, ingest
 from querylens.sources.state import upsert
-from querylens.sources.store import ModelStore, stamp, state_root
+from querylens.sources.store import ModelStore, stamp
 from querylens.sources.tables import Inputs
 from querylens.schemas import TABLE_USAGE_KEY
 
@@ -294,7 +294,9 @@ def upsert_model_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _usage_backfill(_inputs(spark, data_dir), DEFAULT_AS_OF)
+    """The stored usage backfill that a report reads (reports run over stored models)."""
+    store = ModelStore.in_session(spark)
+    return store.commit(_usage_backfill(_inputs(spark, data_dir), DEFAULT_AS_OF), "table_usage", DEFAULT_AS_OF)
 
 
 def priority_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,7 +425,9 @@ def reenrich_user_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _access(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _access_backfill(_inputs(spark, data_dir), DEFAULT_AS_OF)
+    """The stored access backfill that a report reads."""
+    store = ModelStore.in_session(spark)
+    return store.commit(_access_backfill(_inputs(spark, data_dir), DEFAULT_AS_OF), "user_access", DEFAULT_AS_OF)
 
 
 def top_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,13 +470,14 @@ def usage_and_access(inp: Inputs, as_of: datetime, cfg: Config = DEFAULT_CONFIG)
     """Both activity models from one fine rollup of the window's events.
 
     Reports that read both models share the log-to-accesses join: the fine
-    rollup is checkpointed to the session's shared folder once, which also cuts
-    the lineage the report's several branches would otherwise each recompute.
+    rollup is stored once and both models are derived from it, then stored
+    themselves, so the report's several branches read small stored tables and
+    never recompute the join.
     """
-    state_root(inp.spark)
+    store = ModelStore.in_session(inp.spark)
     start = window_start(as_of, cfg.backfill_days)
     events = activity.user_events(inp.query_log, inp.table_accesses, start, as_of, cfg)
-    fine = rollups.fine_rollup(events, cfg).checkpoint(eager=True)
+    fine = store.commit(rollups.fine_rollup(events, cfg), "activity_fine_rollup", as_of)
     table_activity = rollups.table_rollup_from_fine(fine).select(*rollups.TABLE_ROLLUP_COLUMNS)
     u = usage.describe_usage(table_activity, inp.table_inventory, inp.model_metadata, as_of, cfg)
     a = access.enrich_access(
@@ -484,7 +489,7 @@ def usage_and_access(inp: Inputs, as_of: datetime, cfg: Config = DEFAULT_CONFIG)
         cfg,
         logins=identity.log_logins(activity.created_between(inp.query_log, start, as_of)),
     )
-    return u, a
+    return store.commit(u, "table_usage", as_of), store.commit(a, "user_access", as_of)
 
 
 def context_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -577,7 +582,7 @@ def daily_performance_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capacity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.capacity_report(_perf_backfill(_inputs(spark, data_dir), DEFAULT_AS_OF))
+    return reports.capacity_report(daily_performance_backfill(spark, data_dir))
 
 
 def resource_group_latency_percentiles(
