@@ -23,7 +23,6 @@ from querylens.operators.activity import created_between, one_row_per_query, sli
 from querylens.operators.identity import enrich, log_logins, resolve_identity
 from querylens.schemas import DAILY_PERFORMANCE, DAILY_PERFORMANCE_KEY, MEASURES
 
-PERFORMANCE_MEASURES = DAILY_PERFORMANCE.fieldNames()[4:30]
 
 
 def _sum0(c: str) -> Column:

@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import at, frame
+from helpers import frame
 from querylens.config import DEFAULT_CONFIG
 from querylens.operators import identity
 from querylens.plans import reports
