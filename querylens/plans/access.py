@@ -149,15 +149,14 @@ def refresh_user_access(
 ) -> DataFrame:
     """Next access state: activity created after the stored mark, up to ``as_of``, added in.
 
-    An empty state falls back to the backfill window. ``mark`` may be passed
-    when the caller already knows it.
+    An empty state takes the start of the backfill window as its mark (still
+    exclusive). ``mark`` may be passed when the caller already knows it.
     """
     if mark is None:
         mark = high_water_mark(previous)
-    if mark is None:
-        start, start_inclusive = window_start(as_of, cfg.backfill_days), True
-    else:
-        start, start_inclusive = mark, False
+    # The mark is exclusive; an empty state marks the start of the backfill window.
+    start = mark if mark is not None else window_start(as_of, cfg.backfill_days)
+    start_inclusive = False
     delta = login_activity(log, accesses, start, as_of, cfg, start_inclusive=start_inclusive, events=events)
     if identity is None:
         logins = log_logins(created_between(log, start, as_of, start_inclusive=start_inclusive))

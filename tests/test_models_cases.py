@@ -232,3 +232,21 @@ def test_performance_partial_day_and_alignment(spark):
     assert [r.query_count for r in cut.collect()] == [1]
     whole = performance.refresh_daily_performance(prior, lg, emp, grants, roles, T1, align_to_day=True)
     assert [r.query_count for r in whole.collect()] == [2]
+
+
+def test_refresh_from_empty_state_excludes_the_window_start(spark):
+    edge = T1 - dt.timedelta(days=180)
+    log = [
+        {"query_id": "edge", "create_time": edge, "usr": "u", "query_state": "FINISHED"},
+        {"query_id": "before", "create_time": edge - dt.timedelta(seconds=1), "usr": "u", "query_state": "FINISHED"},
+        {"query_id": "inside", "create_time": edge + dt.timedelta(days=1), "usr": "u", "query_state": "FINISHED"},
+    ]
+    acc = [{"query_id": r["query_id"], "catalog_name": "c", "schema_name": "s", "table_name": r["query_id"]}
+           for r in log]
+    lg, ac, _, _ = inputs(spark, log, acc)
+    emp, grants, roles = frame(spark, "employees", []), frame(spark, "role_grants", []), frame(spark, "roles", [])
+    from querylens.schemas import USER_ACCESS
+
+    empty_state = spark.createDataFrame([], USER_ACCESS)
+    nxt = access.refresh_user_access(empty_state, lg, ac, emp, grants, roles, None, T1)
+    assert [r.table_name for r in nxt.collect()] == ["inside"]
