@@ -17,6 +17,38 @@ from querylens.operators.grouping import asc, desc, first_in_group
 from querylens.schemas import TK
 
 
+def union_inventories(*lists: DataFrame) -> DataFrame:
+    """One inventory from several catalogs' table lists, matched by position, without repeats.
+
+    Each input has (catalog, schema, table, snapshot date) columns in that
+    order, whatever their names.
+    """
+    names = ["table_catalog", "table_schema", "table_name", "snapshot_date"]
+    renamed = [df.toDF(*names) for df in lists]
+    out = renamed[0]
+    for df in renamed[1:]:
+        out = out.unionByName(df)
+    return out.distinct()
+
+
+def inventory_from_catalog(spark, catalog: str, schemas: list[str], snapshot: date) -> DataFrame:
+    """A table list of a catalog attached to the session, as one inventory snapshot.
+
+    Uses ``SHOW TABLES`` per schema; only table names (metadata) pass through
+    the Spark driver.
+    """
+    frames = [
+        spark.sql(f"SHOW TABLES IN `{catalog}`.`{schema}`").select(
+            F.lit(catalog).alias("table_catalog"),
+            F.col("namespace").alias("table_schema"),
+            F.col("tableName").alias("table_name"),
+            F.lit(snapshot).alias("snapshot_date"),
+        )
+        for schema in schemas
+    ]
+    return union_inventories(*frames)
+
+
 def snapshot_table_inventory(inventory: DataFrame, day: date, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Tables listed in the latest snapshot on or before ``day``, lower-cased and distinct.
 

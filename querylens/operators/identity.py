@@ -125,7 +125,10 @@ def resolve_identity(
 
     hr = F.col("user_email")
     if use_aliases and aliases is not None:
-        alias_map = aliases.select(F.col("login_email").alias("user_email"), F.col("hr_email").alias("_alias"))
+        # One alias per login even if the table repeats one (the smallest target
+        # wins), so the join can never multiply a login's rows.
+        unique_aliases = aliases.groupBy("login_email").agg(F.min("hr_email").alias("hr_email"))
+        alias_map = unique_aliases.select(F.col("login_email").alias("user_email"), F.col("hr_email").alias("_alias"))
         base = base.join(alias_map, "user_email", "left")
     else:
         base = base.withColumn("_alias", F.lit(None).cast("string"))

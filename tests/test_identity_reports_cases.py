@@ -197,3 +197,23 @@ def test_snapshot_picks_latest_on_or_before(spark):
     assert sorted(r.table_name for r in snapshot_table_inventory(inv, dt.date(2024, 6, 30)).collect()) == ["a"]
     changes = {r.table_name: r.change for r in inventory_changes(inv, dt.date(2024, 6, 24), dt.date(2024, 7, 1)).collect()}
     assert changes == {"b": "added"}
+
+
+def test_union_of_inventories_and_session_catalog(spark):
+    from querylens.operators.catalog import inventory_from_catalog, union_inventories
+
+    day = dt.date(2024, 7, 1)
+    a = spark.createDataFrame([("lakehouse", "s", "t", day), ("lakehouse", "s", "t", day)], "c string, s string, t string, d date")
+    b = spark.createDataFrame([("warehouse", "s", "u", day)], "x string, y string, z string, w date")
+    assert union_inventories(a, b).count() == 2
+    spark.sql("CREATE DATABASE IF NOT EXISTS inv_test")
+    spark.sql("CREATE TABLE IF NOT EXISTS inv_test.sample_table (id INT) USING parquet")
+    listed = inventory_from_catalog(spark, "spark_catalog", ["inv_test"], day).collect()
+    assert [(r.table_schema, r.table_name) for r in listed] == [("inv_test", "sample_table")]
+
+
+def test_repeated_alias_does_not_multiply_rows(spark):
+    emp = hr(spark, [{"primary_work_email": "a@example.com", "first_name": "A", "last_name": "B"}])
+    got = resolve(spark, ["x@example.com"], emp, aliases=[("x@example.com", "b@example.com"),
+                                                          ("x@example.com", "a@example.com")])
+    assert len(got) == 1 and got["x@example.com"].hr_email == "a@example.com"
