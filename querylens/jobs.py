@@ -595,7 +595,9 @@ def resource_group_latency_percentiles(
 # ---------------------------------------------------------------- all models
 
 
-def backfill_all_models(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def backfill_all_models(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, store: ModelStore | None = None
+) -> DataFrame:
     """Build and store the three models at ``as_of``; one summary row per stored model.
 
     The usage and access models read the same 180 days of user-table events,
@@ -604,7 +606,7 @@ def backfill_all_models(spark: SparkSession, data_dir: str, as_of: datetime = DE
     models are derived from it.
     """
     inp = _inputs(spark, data_dir)
-    store = ModelStore.in_session(spark)
+    store = store or ModelStore.in_session(spark)
     events = activity.user_events(
         inp.query_log, inp.table_accesses, window_start(as_of, DEFAULT_CONFIG.backfill_days), as_of
     )
@@ -634,15 +636,20 @@ def refresh_all_models(
     data_dir: str,
     previous_as_of: datetime = DEFAULT_PREVIOUS_AS_OF,
     as_of: datetime = DEFAULT_AS_OF,
+    store: ModelStore | None = None,
 ) -> DataFrame:
     """Daily entry point: refresh each stored model from its previous state and commit it.
 
-    Each model commits on its own; a model whose state at ``as_of`` is already
-    committed is not recomputed, so a run resumed after a stop redoes only the
-    models it had not finished.
+    ``store`` is the persistent store of a deployment; by default a fresh one,
+    seeded with backfills at ``previous_as_of``. The usage and access deltas
+    are sliced from one stored set of events covering both windows (7 days
+    back, or back to the access model's mark if that is earlier), so the log
+    is joined to the accesses once per run. Each model commits on its own; a
+    model whose state at ``as_of`` is already committed is not recomputed, so
+    a run resumed after a stop redoes only the models it had not finished.
     """
     inp = _inputs(spark, data_dir)
-    store = ModelStore.in_session(spark)
+    store = store or ModelStore.in_session(spark)
     for model, build in (
         ("table_usage", lambda t: _usage_backfill(inp, t)),
         ("user_access", lambda t: _access_backfill(inp, t, stored_identity(store, inp))),
@@ -650,9 +657,15 @@ def refresh_all_models(
     ):
         if store.location(model, previous_as_of) is None:
             store.commit(build(previous_as_of), model, previous_as_of)
+    start = as_of - timedelta(days=DEFAULT_CONFIG.usage_lookback_days)
+    previous_access = store.read_previous("user_access", as_of)
+    mark = access.high_water_mark(previous_access) if previous_access is not None else None
+    if mark is None:
+        mark = window_start(as_of, DEFAULT_CONFIG.backfill_days)
+    events = stored_events(store, inp, min(start, mark), as_of)
     built = {
-        "table_usage": refresh_usage_run(store, inp, as_of),
-        "user_access": refresh_access_run(store, inp, as_of),
+        "table_usage": refresh_usage_run(store, inp, as_of, events=events),
+        "user_access": refresh_access_run(store, inp, as_of, events=events),
         "daily_performance": refresh_performance_run(store, inp, as_of),
     }
     return _summary(spark, store, built, as_of)
