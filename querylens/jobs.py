@@ -20,7 +20,7 @@ from querylens.operators import activity, catalog, identity, rollups
 from querylens.plans import access, performance, reports, usage
 from querylens.sources import foreign, ingest
 from querylens.sources.state import upsert
-from querylens.sources.store import ModelStore, stamp
+from querylens.sources.store import ModelStore, input_fingerprint, stamp
 from querylens.sources.tables import Inputs
 from querylens.schemas import TABLE_USAGE_KEY
 
@@ -171,24 +171,28 @@ def foreign_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ingestion
 
 
+def _ingest(spark: SparkSession, data_dir: str, name: str, clean) -> DataFrame:
+    """Validate raw files, store clean rows and the quarantine, return the stored clean table.
+
+    Both outputs are stored under a fingerprint of the input files, so a rerun
+    on the same files returns the table written the first time.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    version = input_fingerprint(spark, path)
+    store = ModelStore.in_session(spark, namespace="ingest")
+    good, quarantined = clean(ingest.read_declared(spark, path, name))
+    store.commit_version(quarantined, f"{name}_quarantine", version)
+    return store.commit_version(good, name, version)
+
+
 def ingest_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and store the raw log; return the stored clean table (one row per query)."""
-    raw = ingest.read_declared(spark, f"{data_dir.rstrip('/')}/query_log.parquet", "query_log")
-    clean, quarantined = ingest.clean_query_log(raw)
-    store = ModelStore.in_session(spark)
-    quarantined.write.parquet(f"{store.root}/query_log_quarantine")
-    clean.write.parquet(f"{store.root}/query_log")
-    return spark.read.schema(clean.schema).parquet(f"{store.root}/query_log")
+    return _ingest(spark, data_dir, "query_log", ingest.clean_query_log)
 
 
 def ingest_table_accesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and store raw accesses; return the stored clean rows (repeats kept)."""
-    raw = ingest.read_declared(spark, f"{data_dir.rstrip('/')}/table_accesses.parquet", "table_accesses")
-    clean, quarantined = ingest.clean_table_accesses(raw)
-    store = ModelStore.in_session(spark)
-    quarantined.write.parquet(f"{store.root}/table_accesses_quarantine")
-    clean.write.parquet(f"{store.root}/table_accesses")
-    return spark.read.schema(clean.schema).parquet(f"{store.root}/table_accesses")
+    return _ingest(spark, data_dir, "table_accesses", ingest.clean_table_accesses)
 
 
 # ---------------------------------------------------------------- usage model

@@ -54,6 +54,21 @@ def state_root(spark: SparkSession) -> str:
     return root
 
 
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A version stamp naming exactly these input files (paths, sizes and times).
+
+    Storing a derived table under it makes a rerun over the same files find
+    its earlier result instead of writing again.
+    """
+    import hashlib
+
+    digest = hashlib.sha256()
+    for path in paths:
+        for name, length, mtime in _Fs(spark, path).file_facts(path):
+            digest.update(f"{name}|{length}|{mtime}\n".encode())
+    return "in" + digest.hexdigest()[:24]
+
+
 def stamp(as_of: datetime) -> str:
     return as_utc(as_of).strftime("%Y%m%dT%H%M%S%f")
 
@@ -74,6 +89,15 @@ class _Fs:
         p = self._path(path)
         return self._fs.exists(p) and self._fs.getFileStatus(p).isDirectory()
 
+    def file_facts(self, path: str) -> list[tuple[str, int, int]]:
+        """(path, length, modification time) of every file under ``path``."""
+        found = []
+        it = self._fs.listFiles(self._path(path), True)
+        while it.hasNext():
+            st = it.next()
+            found.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+        return sorted(found)
+
     def children(self, path: str) -> list[str]:
         p = self._path(path)
         if not self._fs.exists(p):

@@ -250,3 +250,29 @@ def test_refresh_from_empty_state_excludes_the_window_start(spark):
     empty_state = spark.createDataFrame([], USER_ACCESS)
     nxt = access.refresh_user_access(empty_state, lg, ac, emp, grants, roles, None, T1)
     assert [r.table_name for r in nxt.collect()] == ["inside"]
+
+
+def test_ingest_quarantines_and_reruns_to_the_same_table(spark, tmp_path):
+    import os
+
+    from querylens import jobs
+    from querylens.sources.ingest import clean_query_log
+
+    # made-up raw log rows for the test, two of them invalid and one re-delivered
+    rows = [
+        {"query_id": "a", "create_time": at(2024, 6, 1), "end_time": at(2024, 6, 1, 1), "query_state": "FINISHED"},
+        {"query_id": "a", "create_time": at(2024, 6, 1), "end_time": at(2024, 6, 1, 1), "query_state": "FINISHED"},
+        {"query_id": "b", "create_time": at(2024, 6, 2), "end_time": at(2024, 6, 1), "query_state": "FINISHED"},
+        {"query_id": "c", "create_time": at(2024, 6, 2), "end_time": at(2024, 6, 2), "query_state": "FAILED",
+         "wall_time_ms": -1},
+    ]
+    good, bad = clean_query_log(frame(spark, "query_log", rows))
+    assert [r.query_id for r in good.collect()] == ["a"]
+    assert sorted((r.query_id, r.reason) for r in bad.collect()) == [
+        ("b", "end_time before create_time"), ("c", "wall_time_ms is negative")]
+    folder = str(tmp_path / "raw")
+    os.makedirs(folder)
+    frame(spark, "query_log", rows).coalesce(1).write.parquet(os.path.join(folder, "query_log.parquet"))
+    first = jobs.ingest_query_log(spark, folder)
+    again = jobs.ingest_query_log(spark, folder)
+    assert first.inputFiles() == again.inputFiles() and first.count() == 1
