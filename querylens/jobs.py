@@ -235,12 +235,15 @@ def refresh_usage_run(
     cfg: Config = DEFAULT_CONFIG,
     counters: str = "freeze",
     events: DataFrame | None = None,
+    previous: DataFrame | None = None,
 ) -> DataFrame:
     """One daily usage run: read the previous stored state, refresh, commit.
 
-    ``events`` may be stored events covering the run's window (``stored_events``).
+    ``events`` may be stored events covering the run's window (``stored_events``);
+    ``previous`` the state just committed by the run before, already read back.
     """
-    previous = store.read_previous("table_usage", as_of)
+    if previous is None:
+        previous = store.read_previous("table_usage", as_of)
     if previous is None:
         nxt = _usage_backfill(inp, as_of)
     else:
@@ -281,7 +284,7 @@ def table_usage_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     lookback = timedelta(days=DEFAULT_CONFIG.usage_lookback_days)
     events = stored_events(store, inp, USAGE_REPLAY_START + timedelta(days=1) - lookback, DEFAULT_AS_OF)
     for as_of in _daily(USAGE_REPLAY_START + timedelta(days=1), DEFAULT_AS_OF):
-        state = refresh_usage_run(store, inp, as_of, events=events)
+        state = refresh_usage_run(store, inp, as_of, events=events, previous=state)
     return state
 
 
@@ -373,20 +376,27 @@ def login_table_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_access_run(
-    store: ModelStore, inp: Inputs, as_of: datetime, events: DataFrame | None = None
+    store: ModelStore,
+    inp: Inputs,
+    as_of: datetime,
+    events: DataFrame | None = None,
+    previous: DataFrame | None = None,
+    mark: datetime | None = None,
 ) -> DataFrame:
     """One access run: read the previous stored state, add activity after its mark, commit.
 
-    ``events`` may be stored events covering everything after the mark.
+    ``events`` may be stored events covering everything after the mark;
+    ``previous`` and ``mark`` the prior state and its mark when already known.
     """
     ident = stored_identity(store, inp)
-    previous = store.read_previous("user_access", as_of)
+    if previous is None:
+        previous = store.read_previous("user_access", as_of)
     if previous is None:
         nxt = _access_backfill(inp, as_of, ident)
     else:
         nxt = access.refresh_user_access(
             previous, inp.query_log, inp.table_accesses, inp.employees, inp.role_grants, inp.roles,
-            inp.login_aliases, as_of, identity=ident, events=events,
+            inp.login_aliases, as_of, mark=mark, identity=ident, events=events,
         )
     return store.commit(nxt, "user_access", as_of)
 
@@ -408,7 +418,7 @@ def user_access_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     first_mark = access.high_water_mark(state) or MONTH_REPLAY_START - timedelta(days=DEFAULT_CONFIG.backfill_days)
     events = stored_events(store, inp, first_mark, DEFAULT_AS_OF)
     for as_of in _daily(MONTH_REPLAY_START + timedelta(days=1), DEFAULT_AS_OF):
-        state = refresh_access_run(store, inp, as_of, events=events)
+        state = refresh_access_run(store, inp, as_of, events=events, previous=state)
     return state
 
 
@@ -536,13 +546,16 @@ def refresh_performance_run(
     as_of: datetime,
     align_to_day: bool = False,
     query_rows: DataFrame | None = None,
+    previous: DataFrame | None = None,
 ) -> DataFrame:
     """One performance run: recompute the last days and replace their keys in the stored state.
 
-    ``query_rows`` may be stored per-query rows covering the run's window.
+    ``query_rows`` may be stored per-query rows covering the run's window;
+    ``previous`` the state just committed by the run before, already read back.
     """
     ident = _perf_identity(store, inp)
-    previous = store.read_previous("daily_performance", as_of)
+    if previous is None:
+        previous = store.read_previous("daily_performance", as_of)
     if previous is None:
         nxt = _perf_backfill(inp, as_of, identity=ident)
     else:
@@ -581,7 +594,7 @@ def daily_performance_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     lookback = timedelta(days=DEFAULT_CONFIG.performance_lookback_days)
     rows = stored_query_rows(store, inp, MONTH_REPLAY_START + timedelta(days=1) - lookback, DEFAULT_AS_OF)
     for as_of in _daily(MONTH_REPLAY_START + timedelta(days=1), DEFAULT_AS_OF):
-        state = refresh_performance_run(store, inp, as_of, query_rows=rows)
+        state = refresh_performance_run(store, inp, as_of, query_rows=rows, previous=state)
     return state
 
 
@@ -669,7 +682,7 @@ def refresh_all_models(
     events = stored_events(store, inp, min(start, mark), as_of)
     built = {
         "table_usage": refresh_usage_run(store, inp, as_of, events=events),
-        "user_access": refresh_access_run(store, inp, as_of, events=events),
+        "user_access": refresh_access_run(store, inp, as_of, events=events, previous=previous_access, mark=mark),
         "daily_performance": refresh_performance_run(store, inp, as_of),
     }
     return _summary(spark, store, built, as_of)

@@ -17,7 +17,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from querylens.config import DEFAULT_CONFIG, Config, day_of, window_start
+from querylens.config import DEFAULT_CONFIG, Config, as_utc, day_of, window_start
 from querylens.functions.columns import login, null_safe_on, source_or_unknown, utc_date, utc_midnight
 from querylens.operators.activity import created_between, one_row_per_query, slice_by_time, with_event_date
 from querylens.operators.identity import enrich, log_logins, resolve_identity
@@ -233,7 +233,14 @@ def refresh_daily_performance(
         identity=identity,
         query_rows=query_rows,
     )
-    return replace_keys(previous.select(*DAILY_PERFORMANCE.fieldNames()), recomputed, list(DAILY_PERFORMANCE_KEY))
+    # Recomputed keys all fall on or after the window's first day, so older days
+    # pass through untouched (partition pruning keeps them out of the join) and
+    # only the few recent days are anti-joined against the recomputed keys.
+    state = previous.select(*DAILY_PERFORMANCE.fieldNames())
+    first_day = F.lit(as_utc(start).date())
+    older = state.where(F.col("date") < first_day)
+    recent = state.where(F.col("date") >= first_day)
+    return older.unionByName(replace_keys(recent, recomputed, list(DAILY_PERFORMANCE_KEY)))
 
 
 def resource_group_percentiles(log: DataFrame, as_of: datetime, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
