@@ -217,7 +217,15 @@ def access_batch_delta(
         prev_acc = spark.createDataFrame([], schemas.TABLE_ACCESSES)
     acc_all = prev_acc.unionByName(new_acc)
     from_new_log = new_log.join(acc_all, "query_id", "inner").withColumn("_new_pair", F.lit(True))
-    old_pairs = prev_acc.select("query_id", *TK).distinct().withColumn("_old", F.lit(True))
+    # Only queries that received accesses in this batch can have an already
+    # counted pair; filtering the history to them first keeps the distinct small.
+    touched = new_acc.select("query_id").distinct()
+    old_pairs = (
+        prev_acc.join(touched, "query_id", "left_semi")
+        .select("query_id", *TK)
+        .distinct()
+        .withColumn("_old", F.lit(True))
+    )
     from_old_log = (
         prev_log.join(new_acc, "query_id", "inner")
         .join(old_pairs, ["query_id", *TK], "left")
