@@ -293,7 +293,8 @@ def upsert_model_state(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _inputs(spark, data_dir)
     store = ModelStore.in_session(spark)
     previous = store.commit(_usage_backfill(inp, DEFAULT_PREVIOUS_AS_OF), "table_usage", DEFAULT_PREVIOUS_AS_OF)
-    changes = _usage_backfill(inp, DEFAULT_AS_OF)
+    # stored first: the upsert reads the changes three times (key check, anti join, union)
+    changes = store.commit(_usage_backfill(inp, DEFAULT_AS_OF), "table_usage_changes", DEFAULT_AS_OF)
     return store.commit(upsert(previous, changes, list(TABLE_USAGE_KEY)), "table_usage", DEFAULT_AS_OF)
 
 

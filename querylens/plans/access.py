@@ -20,6 +20,7 @@ from querylens.operators.activity import created_between, slice_by_time, user_ev
 from querylens.operators.identity import enrich, log_logins, resolve_identity
 from querylens.operators.rollups import LOGIN_ROLLUP_COLUMNS, login_table_rollup
 from querylens.schemas import USER_ACCESS, USER_ACCESS_KEY
+from querylens.sources.store import cut_lineage
 
 ADDED_COUNTERS = ("query_count", "write_count", "read_count", "bytes_scanned", "rows_scanned")
 ACTIVITY_COLUMNS = LOGIN_ROLLUP_COLUMNS[len(USER_ACCESS_KEY):]
@@ -157,7 +158,9 @@ def refresh_user_access(
     # The mark is exclusive; an empty state marks the start of the backfill window.
     start = mark if mark is not None else window_start(as_of, cfg.backfill_days)
     start_inclusive = False
-    delta = login_activity(log, accesses, start, as_of, cfg, start_inclusive=start_inclusive, events=events)
+    delta = cut_lineage(
+        login_activity(log, accesses, start, as_of, cfg, start_inclusive=start_inclusive, events=events)
+    )
     if identity is None:
         logins = log_logins(created_between(log, start, as_of, start_inclusive=start_inclusive))
         identity = identity_for(logins, employees, grants, roles, aliases, cfg)

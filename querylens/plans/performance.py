@@ -22,6 +22,7 @@ from querylens.functions.columns import login, null_safe_on, source_or_unknown,
 from querylens.operators.activity import created_between, one_row_per_query, slice_by_time, with_event_date
 from querylens.operators.identity import enrich, log_logins, resolve_identity
 from querylens.schemas import DAILY_PERFORMANCE, DAILY_PERFORMANCE_KEY, MEASURES
+from querylens.sources.store import cut_lineage
 
 
 
@@ -236,6 +237,7 @@ def refresh_daily_performance(
     # Recomputed keys all fall on or after the window's first day, so older days
     # pass through untouched (partition pruning keeps them out of the join) and
     # only the few recent days are anti-joined against the recomputed keys.
+    recomputed = cut_lineage(recomputed)
     state = previous.select(*DAILY_PERFORMANCE.fieldNames())
     first_day = F.lit(as_utc(start).date())
     older = state.where(F.col("date") < first_day)

@@ -69,6 +69,18 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     return "in" + digest.hexdigest()[:24]
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` once in the shared checkpoint folder and read it from there.
+
+    Used where a small intermediate (a daily delta, recomputed days) feeds two
+    branches of a plan: Spark prunes each branch's columns differently, so the
+    branches would not share an exchange and the intermediate's whole lineage
+    (including the scans of the log and the accesses) would run twice.
+    """
+    state_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def stamp(as_of: datetime) -> str:
     return as_utc(as_of).strftime("%Y%m%dT%H%M%S%f")
 
