@@ -25,28 +25,28 @@ gives the same links.
 
 from __future__ import annotations
 
+import zlib
 from collections import OrderedDict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from querylens.llm.components import connected_components
+from querylens.llm.joins import if_small_broadcast
 from querylens.llm.words import mix, shingles
 from querylens.sources.store import cut_lineage
 
-# The table of frequencies: 2**18 counts, summed in slices.
-_COUNT_BITS = 18
-_SLICES = 16
+# The table of frequencies: 2**22 counts, summed in slices.
+_COUNT_BITS = 22
+_SLICES = 64
 # Rows of one shingle that are compared with one leader, beyond which it gets more leaders.
 _ROWS_PER_LEADER = 50_000
 # Hash ranges of the suffix filter.
 _RANGES = 16
-# Up to so many ids (about 16 MB) are sent to all executors; more are joined by a shuffle.
-_IDS_TO_BROADCAST = 1_000_000
 
 
 def _signature(grams: np.ndarray) -> int:
@@ -73,7 +73,7 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
     )
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(1 << _COUNT_BITS, dtype=np.int64)
+        counts = np.zeros(1 << _COUNT_BITS, dtype=np.uint32)
         for batch in batches:
             rows = []
             for text in batch["text"]:
@@ -90,7 +90,7 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
         yield pd.DataFrame(
             {
                 "id": None, "sig": None, "size": None, "ranges": None,
-                "slice": range(_SLICES), "counts": [p.tobytes() for p in parts],
+                "slice": range(_SLICES), "counts": [zlib.compress(p.tobytes(), 1) for p in parts],
             }
         )
 
@@ -98,22 +98,24 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _frequencies(tables: DataFrame) -> np.ndarray:
-    """The sum of all tasks' frequency tables: 2**18 numbers however large the input."""
+    """The sum of all tasks' frequency tables: 2**22 numbers however large the input."""
+    limit = np.iinfo(np.uint32).max
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(batch["slice"], batch["counts"]):
-                sums[k] = sums.get(k, 0) + np.frombuffer(counts, dtype=np.int64)
-        yield pd.DataFrame({"slice": list(sums), "counts": [v.tobytes() for v in sums.values()]})
-
-    spread = tables.select("slice", "counts").repartition(_SLICES)
-    # Summed within each of a few partitions, then once more by slice.
-    partial = spread.mapInPandas(add, "slice int, counts binary")
-    rows = partial.repartition(_SLICES, "slice").mapInPandas(add, "slice int, counts binary").collect()
+                more = np.frombuffer(zlib.decompress(counts), dtype=np.uint32)
+                sums[k] = np.minimum(sums.get(k, 0) + more.astype(np.int64), limit)
+        packed = [zlib.compress(v.astype(np.uint32).tobytes(), 1) for v in sums.values()]
+        yield pd.DataFrame({"slice": list(sums), "counts": packed})
+
+    # Each task adds up the tables of its slices one by one, so it holds one sum per slice.
+    summed = tables.select("slice", "counts").repartition("slice").mapInPandas(add, "slice int, counts binary")
+    rows = summed.collect()
     out = np.zeros((_SLICES, (1 << _COUNT_BITS) // _SLICES), dtype=np.int64)
     for r in rows:
-        out[r["slice"]] = np.frombuffer(r["counts"], dtype=np.int64)
+        out[r["slice"]] = np.frombuffer(zlib.decompress(r["counts"]), dtype=np.uint32)
     return out.reshape(-1)
 
 
@@ -123,9 +125,9 @@ def _prefixes(docs: DataFrame, words: int, num: int, den: int, frequencies: np.n
     ``part`` deals a very frequent shingle's rows out to several leaders. A set
     that a task has met before is left out.
     """
-    level = np.minimum(255, np.round(8 * np.log2(frequencies + 1.0))).astype(np.uint64) << np.uint64(56)
+    level = np.minimum(255, np.round(8 * np.log2(frequencies + 1.0))).astype(np.uint8)
     above = np.maximum(0, frequencies - 1.5 * frequencies.mean())
-    parts = (1 + above // _ROWS_PER_LEADER).astype(np.int64)
+    parts = (1 + above // _ROWS_PER_LEADER).astype(np.int32)
     tables = docs.sparkSession.sparkContext.broadcast((level, parts))
 
     def prefix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,7 +143,7 @@ def _prefixes(docs: DataFrame, words: int, num: int, den: int, frequencies: np.n
                 met.add(sig)
                 length = n - -(-num * n // den) + 1
                 bucket = _buckets(grams)
-                order = level[bucket] | (grams >> np.uint64(8))
+                order = (level[bucket].astype(np.uint64) << np.uint64(56)) | (grams >> np.uint64(8))
                 first = np.argpartition(order, length - 1)[:length] if length < n else np.arange(n)
                 first = first[np.lexsort((grams[first], order[first]))]
                 out.append(
@@ -192,8 +194,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
     pairs = cut_lineage(_suffix_filter(pairs, classes, num, den))
     sigs = pairs.select(F.col("a").alias("sig")).unionAll(pairs.select(F.col("b").alias("sig"))).distinct()
     wanted = cut_lineage(classes.join(sigs, "sig", "left_semi").select("sig", "id"))
-    few = wanted.count() <= _IDS_TO_BROADCAST
-    texts = docs.select("id", "text").join(F.broadcast(wanted) if few else wanted, "id").select("sig", "text")
+    texts = docs.select("id", "text").join(if_small_broadcast(wanted), "id").select("sig", "text")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept: OrderedDict[int, np.ndarray] = OrderedDict()
@@ -291,8 +292,6 @@ def near_duplicates(
         .groupBy("sig")
         .agg(F.min("id").alias("id"), F.first("ranges").alias("ranges"))
     )
-    from pyspark.sql import Window
-
     same = Window.partitionBy("gram", "part")
     shared = cut_lineage(
         _prefixes(docs.where(F.col("id").isNotNull()), words, num, den, frequencies)
