@@ -25,11 +25,11 @@ from pyspark.sql import types as T
 from querylens.llm.words import word_spans
 from querylens.sources.store import cut_lineage
 
-TOKENS = 128
-_FREQUENT = 63  # token 0 marks a text's border; 1 to 63 are words; the rest are endings
+TOKENS = 64
+_FREQUENT = 31  # token 0 marks a text's border; 1 to 31 are words; the rest are endings
 _HIDDEN = 16
 _SIDES = (-2, -1, 1, 2)
-_BATCH = 4096
+_BATCH = 1024
 
 
 def tokenize(text: str | None, frequent: np.ndarray) -> np.ndarray:

@@ -6,8 +6,8 @@ has characters: every later piece starts at one of them. As soon as the best
 paths to all of them run through one common boundary, the ids up to it are
 final and leave the window, so memory does not grow with the text.
 
-In most vocabularies no piece goes on after a word's end, which makes every
-such place a common boundary. The words between them are searched on their own
+In most vocabularies no piece goes on after a word's or line's end, which makes
+every such place a common boundary. The words between them are searched on their own
 and remembered, as most words of a corpus occur often.
 
 Spaces become the mark U+2581, with one more in front of the text. Characters
@@ -29,15 +29,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SPACE = "▁"
-_REMEMBERED = 1 << 18
+_REMEMBERED = 700_000
 _LONGEST_REMEMBERED = 64
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Scores and ids of text pieces, the ids of the 256 byte pieces, and every id's bytes."""
+    """Ids and scores of text pieces, the ids of the 256 byte pieces, and every id's bytes.
 
-    scores: dict[str, tuple[float, int]]
+    ``scores`` also holds the beginnings of pieces, as impossible ones.
+    """
+
+    ids: dict[str, int]
+    scores: dict[str, float]
     byte_ids: tuple[int, ...]
     texts: tuple[bytes, ...]
     byte_score: float
@@ -60,63 +64,71 @@ class Vocabulary:
         given = [model.get_score(i) for i in plain]
         ranks = sorted(range(len(plain)), key=lambda k: (-given[k], k))
         merges = all(float(s).is_integer() for s in given)
-        scores = {names[plain[k]]: (-math.log(rank + 2) if merges else given[k], plain[k]) for rank, k in enumerate(ranks)}
+        own = {names[plain[k]]: -math.log(rank + 2) if merges else given[k] for rank, k in enumerate(ranks)}
+        scores = {p[:n]: -math.inf for p in own for n in range(1, len(p))} | own
         of_byte = {int(names[i][3:5], 16): i for i in ids if model.is_byte(i)}
         if len(of_byte) < 256:
             raise ValueError(f"{path} has no byte pieces, so it cannot encode every text")
         value = {i: b for b, i in of_byte.items()}
         texts = tuple(
-            bytes([value[i]]) if i in value else names[i].replace(SPACE, " ").encode() if names[i] in scores else b""
+            bytes([value[i]]) if i in value else names[i].replace(SPACE, " ").encode() if names[i] in own else b""
             for i in ids
         )
         return cls(
+            {names[i]: i for i in plain},
             scores,
             tuple(of_byte[b] for b in range(256)),
             texts,
             -math.log(len(names) + 2) if merges else min(given) - 10,
-            max(map(len, scores)),
-            not any(len(p) > 1 and re.search(f"[^{SPACE}]{SPACE}|\\s", p) for p in scores),
+            max(map(len, own)),
+            not any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", p, re.DOTALL) for p in own),
         )
 
 
 def search(text: str, vocabulary: Vocabulary) -> Iterator[int]:
     """The ids of the best segmentation, given out as soon as they are final."""
     scores, longest = vocabulary.scores, vocabulary.longest
+    none = -math.inf
     first = 0  # the boundary that best[0] and back[0] belong to
-    best, back = [0.0], [0]
+    best, back = [0.0] + [none] * longest, [0] * (longest + 1)
 
     def path(low: int, high: int) -> list[int]:
         ids: list[int] = []
         while high > low:
             start = back[high - first]
             piece = text[start:high]
-            if piece in scores:
-                ids.append(scores[piece][1])
+            if piece in vocabulary.ids:
+                ids.append(vocabulary.ids[piece])
             else:
                 ids.extend(vocabulary.byte_ids[b] for b in reversed(piece.encode("utf-8", "surrogatepass")))
             high = start
         return ids[::-1]
 
-    for end in range(1, len(text) + 1):
-        top, origin = -math.inf, end - 1
-        for start in range(max(first, end - longest), end):
-            found = scores.get(text[start:end])
-            if found is not None and best[start - first] + found[0] > top:
-                top, origin = best[start - first] + found[0], start
-        if text[end - 1] not in scores:
-            by_bytes = best[end - 1 - first] + vocabulary.byte_score * len(text[end - 1].encode("utf-8", "surrogatepass"))
-            if by_bytes > top:
-                top, origin = by_bytes, end - 1
-        best.append(top)
-        back.append(origin)
-        if end - first >= 4 * longest and end % longest == 0:
-            alive = set(range(end - longest + 1, end + 1))
+    for start in range(len(text)):
+        here = best[start - first]
+        if here > none:
+            for end in range(start + 1, min(start + longest, len(text)) + 1):
+                score = scores.get(text[start:end])
+                if score is None:
+                    break
+                if here + score > best[end - first]:
+                    best[end - first], back[end - first] = here + score, start
+            char = text[start]
+            if char not in vocabulary.ids:
+                by_bytes = here + vocabulary.byte_score * len(char.encode("utf-8", "surrogatepass"))
+                if by_bytes > best[start + 1 - first]:
+                    best[start + 1 - first], back[start + 1 - first] = by_bytes, start
+        best.append(none)
+        back.append(0)
+        if start - first >= 4 * longest and start % longest == 0:
+            # Every later piece starts at one of these boundaries.
+            alive = {b for b in range(start + 1, start + longest + 1) if best[b - first] > none}
             while len(alive) > 1:
                 latest = max(alive)
                 alive.remove(latest)
                 alive.add(back[latest - first])
             common = alive.pop()
-            if common > first:
+            if first < common <= start:
                 yield from path(first, common)
                 del best[: common - first], back[: common - first]
                 first = common
@@ -139,7 +151,7 @@ class _Remembered(dict):
         return ids
 
 
-_WORDS = re.compile(f"{SPACE}*[^{SPACE}\\s]+|{SPACE}+|\\s")
+_WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
 @dataclass
