@@ -8,7 +8,8 @@ one text shares with another even if one of them is far longer.
 A text of up to 256 shingles keeps them all, as an eighth of a few would tell
 little. Compared with a longer text, only those below the threshold count.
 
-Only Spark's own functions are used.
+Only Spark's own functions are used. They refer to their arguments many times,
+so store words and sketches in columns before passing them on.
 """
 
 from __future__ import annotations

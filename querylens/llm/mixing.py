@@ -107,7 +107,8 @@ def plan(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     of words, ``mix_target`` the number to take from its source, and
     ``mix_shards`` holds a shard for every copy to take: none for a document
     that is left out. Sources are ordered by code point, NULL last (a source of
-    its own). A document without words is taken as often as its block.
+    its own). A document without words is taken as often as its block. Columns
+    whose names start with ``mix_`` are replaced.
     """
     spark = docs.sparkSession
     rows = docs.withColumn("mix_size", count_words(F.col("text")))
@@ -165,7 +166,7 @@ def plan(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     # At most _BLOCKS_PER_SOURCE rows per source.
     dealt = spark.createDataFrame(
         [(s, b, whole.get((s, b), []), partial.get((s, b))) for s in names for b in of_source[s]],
-        "mix_source string, block int, whole array<int>, partial int",
+        "mix_source string, mix_of_block int, mix_whole array<int>, mix_partial int",
     )
 
     room_of = {(s, b): room for s, b, room in rooms}
@@ -177,8 +178,8 @@ def plan(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
         return group.loc[_fill(group["mix_size"].to_numpy(), room), ["doc_id"]]
 
     # One block of each source is filled document by document.
-    last = spark.createDataFrame([(s, b) for s, b, _ in rooms], "mix_source string, block int")
-    same = F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("mix_block") == F.col("block"))
+    last = spark.createDataFrame([(s, b) for s, b, _ in rooms], "mix_source string, mix_of_block int")
+    same = F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("mix_block") == F.col("mix_of_block"))
     chosen = cut_lineage(
         sized.join(F.broadcast(last), same, "left_semi")
         .select("source", "mix_block", "doc_id", "mix_size", F.xxhash64(F.lit(mixture.seed + 1), "doc_id").alias("order"))
@@ -188,14 +189,14 @@ def plan(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
         .select(F.col("doc_id").alias("mix_id"))
     )
     shards = F.when(
-        F.col("mix_id").isNotNull() & F.col("partial").isNotNull(), F.concat("whole", F.array("partial"))
-    ).otherwise(F.col("whole"))
+        F.col("mix_id").isNotNull() & F.col("mix_partial").isNotNull(), F.concat("mix_whole", F.array("mix_partial"))
+    ).otherwise(F.col("mix_whole"))
     return (
         with_block(rows)
         .join(F.broadcast(dealt), same, "left")
         .join(if_small_broadcast(chosen), F.col("doc_id") == F.col("mix_id"), "left")
         .withColumn("mix_shards", shards)
-        .drop("mix_source", "block", "whole", "partial", "mix_id", "mix_block")
+        .drop("mix_source", "mix_of_block", "mix_whole", "mix_partial", "mix_id", "mix_block")
     )
 
 

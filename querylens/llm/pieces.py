@@ -201,10 +201,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             T.StructField("restored", T.BooleanType()),
         ]
     )
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    # A worker process keeps the value, and with it the words it has met in earlier tasks.
+    shared = docs.sparkSession.sparkContext.broadcast(Codec(vocabulary))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = Codec(shared.value)
+        codec = shared.value
         for batch in batches:
             # Small steps: the ids take more memory than the texts.
             for at in range(0, len(batch), 1000):
