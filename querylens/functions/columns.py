@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from querylens.config import UTC, Config, as_utc
 
 _MICROS_PER_DAY = 86_400_000_000
+_WIDE = "decimal(38,0)"
 
 
 def ts_lit(ts: datetime) -> Column:
@@ -61,11 +62,6 @@ def usage_status(days_idle: Column, cfg: Config) -> Column:
     )
 
 
-def _exact_div(num: Column, den: Column) -> Column:
-    """Floor of num / den for positive longs, exact below 2**53."""
-    return ((num - F.pmod(num, den)) / den).cast("long")
-
-
 def ratio_rounded_half_up(num: Column, den: Column, places: int) -> Column:
     """num / den rounded half-up to ``places`` decimals, computed in integers.
 
@@ -73,18 +69,21 @@ def ratio_rounded_half_up(num: Column, den: Column, places: int) -> Column:
     the rounding is done on the exact fraction and only the result is a double.
     """
     scale = 10**places
-    k = _exact_div(num * F.lit(2 * scale) + den, den * F.lit(2))
-    return k / F.lit(float(scale))
+    wide, twice = num.cast(_WIDE) * F.lit(2 * scale) + den, den * F.lit(2)
+    return ((wide - wide % twice) / twice).cast("double") / F.lit(float(scale))
 
 
 def integer_ratio(num: Column, den: Column) -> Column:
     """num / den with the fraction dropped (integer division)."""
-    return _exact_div(num, den)
+    return F.call_function("div", num, den)
 
 
 def priority_parts(queries: Column, users: Column, days_idle: Column) -> tuple[Column, Column]:
-    """Numerator and divisor of the priority score: queries * users / max(idle days, 1)."""
-    return queries * users, F.greatest(days_idle, F.lit(1).cast("long"))
+    """Numerator and divisor of the priority score: queries * users / max(idle days, 1).
+
+    The numerator is a wide decimal: a hot table's product can pass the range of a long.
+    """
+    return (queries.cast("decimal(19,0)") * users.cast("decimal(19,0)")).cast(_WIDE), F.greatest(days_idle, F.lit(1).cast("long"))
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:

@@ -44,7 +44,8 @@ def stored_events(store: ModelStore, inp: Inputs, start: datetime, end: datetime
     A sequence of daily runs over a period joins the log to the accesses once
     here; each run then reads only the day partitions of its own window.
     """
-    events = activity.with_event_date(activity.user_events(inp.query_log, inp.table_accesses, start, end))
+    accesses = activity.accesses_in_id_range(activity.created_between(inp.query_log, start, end), inp.table_accesses)
+    events = activity.with_event_date(activity.user_events(inp.query_log, accesses, start, end))
     return store.commit_version(events, "user_events", f"{stamp(start)}_{stamp(end)}")
 
 
@@ -54,10 +55,11 @@ def stored_query_rows(store: ModelStore, inp: Inputs, start: datetime, end: date
     return store.commit_version(rows, "query_rows", f"{stamp(start)}_{stamp(end)}")
 
 
-def stored_identity(store: ModelStore, inp: Inputs, *, resolved: bool = True) -> DataFrame:
-    """Identity of every login of the log, resolved once per store and kept as a small table.
+def stored_identity(store: ModelStore, inp: Inputs, as_of: datetime, *, resolved: bool = True) -> DataFrame:
+    """Identity of every login of the log, resolved once per run clock and kept as a small table.
 
-    Runs that enrich several models or several days join this table instead of
+    Each later run resolves anew, so new logins and changes of HR data and
+    roles arrive. Jobs that enrich several days of fixed inputs join one such table instead of
     resolving identities again; it has one row per distinct login, so Spark
     broadcasts it whenever its stored size is under the broadcast threshold and
     falls back to a shuffle join otherwise. ``resolved`` selects the access
@@ -73,7 +75,7 @@ def stored_identity(store: ModelStore, inp: Inputs, *, resolved: bool = True) ->
         use_aliases=resolved,
         use_bridge=resolved,
     )
-    return store.commit_version(ident, name, "current")
+    return store.commit_version(ident, name, stamp(as_of))
 
 
 # ---------------------------------------------------------------- scans and identity
@@ -88,8 +90,13 @@ def user_table_accesses(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.user_table_accesses(_inputs(spark, data_dir).table_accesses)
 
 
-def snapshot_table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.snapshot_table_inventory(_inputs(spark, data_dir).table_inventory, day_of(DEFAULT_AS_OF))
+def snapshot_table_inventory(
+    spark: SparkSession, data_dir: str, day: date = day_of(DEFAULT_AS_OF), store: ModelStore | None = None
+) -> DataFrame:
+    """Store the tables that exist on ``day`` and return the stored table; a rerun returns the same one."""
+    store = store or ModelStore.in_session(spark)
+    tables = catalog.snapshot_table_inventory(_inputs(spark, data_dir).table_inventory, day)
+    return store.commit_version(tables, "table_inventory_snapshot", f"{day:%Y%m%d}")
 
 
 def inventory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,13 +390,19 @@ def refresh_access_run(
     events: DataFrame | None = None,
     previous: DataFrame | None = None,
     mark: datetime | None = None,
+    ident: DataFrame | None = None,
 ) -> DataFrame:
     """One access run: read the previous stored state, add activity after its mark, commit.
 
     ``events`` may be stored events covering everything after the mark;
-    ``previous`` and ``mark`` the prior state and its mark when already known.
+    ``previous`` and ``mark`` the prior state and its mark when already known;
+    ``ident`` the logins' identities. A state already stored at ``as_of`` is returned as it is.
     """
-    ident = stored_identity(store, inp)
+    done = store.committed("user_access", as_of)
+    if done is not None:
+        return done
+    if ident is None:
+        ident = stored_identity(store, inp, as_of)
     if previous is None:
         previous = store.read_previous("user_access", as_of)
     if previous is None:
@@ -405,21 +418,21 @@ def refresh_access_run(
 def user_access_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _inputs(spark, data_dir)
     store = ModelStore.in_session(spark)
-    ident = stored_identity(store, inp)
+    ident = stored_identity(store, inp, DEFAULT_AS_OF)
     store.commit(_access_backfill(inp, DEFAULT_PREVIOUS_AS_OF, ident), "user_access", DEFAULT_PREVIOUS_AS_OF)
-    return refresh_access_run(store, inp, DEFAULT_AS_OF)
+    return refresh_access_run(store, inp, DEFAULT_AS_OF, ident=ident)
 
 
 def user_access_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _inputs(spark, data_dir)
     store = ModelStore.in_session(spark)
-    ident = stored_identity(store, inp)
+    ident = stored_identity(store, inp, DEFAULT_AS_OF)
     state = store.commit(_access_backfill(inp, MONTH_REPLAY_START, ident), "user_access", MONTH_REPLAY_START)
     # Marks only move forward, so every later delta lies after the first mark.
     first_mark = access.high_water_mark(state) or MONTH_REPLAY_START - timedelta(days=DEFAULT_CONFIG.backfill_days)
     events = stored_events(store, inp, first_mark, DEFAULT_AS_OF)
     for as_of in _daily(MONTH_REPLAY_START + timedelta(days=1), DEFAULT_AS_OF):
-        state = refresh_access_run(store, inp, as_of, events=events, previous=state)
+        state = refresh_access_run(store, inp, as_of, events=events, previous=state, ident=ident)
     return state
 
 
@@ -427,9 +440,9 @@ def reenrich_user_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-apply current identity data to the refreshed state and store it as the current state."""
     inp = _inputs(spark, data_dir)
     store = ModelStore.in_session(spark)
-    ident = stored_identity(store, inp)
+    ident = stored_identity(store, inp, DEFAULT_AS_OF)
     store.commit(_access_backfill(inp, DEFAULT_PREVIOUS_AS_OF, ident), "user_access", DEFAULT_PREVIOUS_AS_OF)
-    state = refresh_access_run(store, inp, DEFAULT_AS_OF)
+    state = refresh_access_run(store, inp, DEFAULT_AS_OF, ident=ident)
     redone = access.reenrich_user_access(state, inp.employees, inp.role_grants, inp.roles, inp.login_aliases)
     # Committed one tick after the state it rewrites, so it becomes the current
     # state while the version it was derived from stays readable.
@@ -526,8 +539,8 @@ def _perf_backfill(inp: Inputs, as_of: datetime, **kw) -> DataFrame:
     return performance.daily_performance(inp.query_log, inp.employees, inp.role_grants, inp.roles, as_of, **kw)
 
 
-def _perf_identity(store: ModelStore, inp: Inputs) -> DataFrame:
-    return stored_identity(store, inp, resolved=False)
+def _perf_identity(store: ModelStore, inp: Inputs, as_of: datetime) -> DataFrame:
+    return stored_identity(store, inp, as_of, resolved=False)
 
 
 def daily_performance_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -548,13 +561,19 @@ def refresh_performance_run(
     align_to_day: bool = False,
     query_rows: DataFrame | None = None,
     previous: DataFrame | None = None,
+    ident: DataFrame | None = None,
 ) -> DataFrame:
     """One performance run: recompute the last days and replace their keys in the stored state.
 
     ``query_rows`` may be stored per-query rows covering the run's window;
-    ``previous`` the state just committed by the run before, already read back.
+    ``previous`` the state just committed by the run before, already read back;
+    ``ident`` the logins' identities. A state already stored at ``as_of`` is returned as it is.
     """
-    ident = _perf_identity(store, inp)
+    done = store.committed("daily_performance", as_of)
+    if done is not None:
+        return done
+    if ident is None:
+        ident = _perf_identity(store, inp, as_of)
     if previous is None:
         previous = store.read_previous("daily_performance", as_of)
     if previous is None:
@@ -570,11 +589,11 @@ def refresh_performance_run(
 def _perf_two_runs(spark: SparkSession, data_dir: str, align_to_day: bool) -> DataFrame:
     inp = _inputs(spark, data_dir)
     store = ModelStore.in_session(spark)
-    ident = _perf_identity(store, inp)
+    ident = _perf_identity(store, inp, DEFAULT_AS_OF)
     store.commit(
         _perf_backfill(inp, DEFAULT_PREVIOUS_AS_OF, identity=ident), "daily_performance", DEFAULT_PREVIOUS_AS_OF
     )
-    return refresh_performance_run(store, inp, DEFAULT_AS_OF, align_to_day=align_to_day)
+    return refresh_performance_run(store, inp, DEFAULT_AS_OF, align_to_day=align_to_day, ident=ident)
 
 
 def daily_performance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -588,14 +607,14 @@ def daily_performance_refresh_aligned(spark: SparkSession, data_dir: str) -> Dat
 def daily_performance_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _inputs(spark, data_dir)
     store = ModelStore.in_session(spark)
-    ident = _perf_identity(store, inp)
+    ident = _perf_identity(store, inp, DEFAULT_AS_OF)
     state = store.commit(
         _perf_backfill(inp, MONTH_REPLAY_START, identity=ident), "daily_performance", MONTH_REPLAY_START
     )
     lookback = timedelta(days=DEFAULT_CONFIG.performance_lookback_days)
     rows = stored_query_rows(store, inp, MONTH_REPLAY_START + timedelta(days=1) - lookback, DEFAULT_AS_OF)
     for as_of in _daily(MONTH_REPLAY_START + timedelta(days=1), DEFAULT_AS_OF):
-        state = refresh_performance_run(store, inp, as_of, query_rows=rows, previous=state)
+        state = refresh_performance_run(store, inp, as_of, query_rows=rows, previous=state, ident=ident)
     return state
 
 
@@ -637,13 +656,13 @@ def backfill_all_models(
         "user_access": store.commit(
             access.enrich_access(
                 rollups.login_rollup_from_fine(fine), inp.employees, inp.role_grants, inp.roles, inp.login_aliases,
-                identity=stored_identity(store, inp),
+                identity=stored_identity(store, inp, as_of),
             ),
             "user_access",
             as_of,
         ),
         "daily_performance": store.commit(
-            _perf_backfill(inp, as_of, identity=_perf_identity(store, inp)), "daily_performance", as_of
+            _perf_backfill(inp, as_of, identity=_perf_identity(store, inp, as_of)), "daily_performance", as_of
         ),
     }
     return _summary(spark, store, built, as_of)
@@ -670,8 +689,8 @@ def refresh_all_models(
     store = store or ModelStore.in_session(spark)
     for model, build in (
         ("table_usage", lambda t: _usage_backfill(inp, t)),
-        ("user_access", lambda t: _access_backfill(inp, t, stored_identity(store, inp))),
-        ("daily_performance", lambda t: _perf_backfill(inp, t, identity=_perf_identity(store, inp))),
+        ("user_access", lambda t: _access_backfill(inp, t, stored_identity(store, inp, t))),
+        ("daily_performance", lambda t: _perf_backfill(inp, t, identity=_perf_identity(store, inp, t))),
     ):
         if store.location(model, previous_as_of) is None:
             store.commit(build(previous_as_of), model, previous_as_of)

@@ -72,6 +72,19 @@ def user_table_accesses(accesses: DataFrame, cfg: Config = DEFAULT_CONFIG) -> Da
     return accesses.where(keep)
 
 
+def accesses_in_id_range(log: DataFrame, accesses: DataFrame) -> DataFrame:
+    """The accesses whose query_id lies between the least and the greatest one of ``log``.
+
+    A join on query_id implies this range, so no match is lost. Ids start with
+    the creation time, so for a slice of a few days the range lets the scan of
+    the accesses, the largest input, skip most files.
+    """
+    low, high = log.agg(F.min("query_id"), F.max("query_id")).first()
+    if low is None:
+        return accesses.limit(0)
+    return accesses.where(F.col("query_id").between(low, high))
+
+
 def access_events(log: DataFrame, accesses: DataFrame) -> DataFrame:
     """One row per access row whose query is in the log (inner join on query_id).
 

@@ -7,7 +7,7 @@ partitions of similar size. Each partition computes local ranks and running
 sums, and a small table of per-partition totals (one row per partition and
 group) turns them into global ones: a partition's offset is the sum of the
 totals of the earlier partitions of the same group. Only that small table is
-ordered as a whole and broadcast back; its size is bounded by the number of
+ordered as a whole and joined back; its size is bounded by the number of
 partitions times the number of groups present in each partition.
 
 The range-partitioned rows are checkpointed (``spark.checkpoint.dir``) so the
@@ -67,7 +67,7 @@ def rank_and_running_sum(
         F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_sum_offset"),
         F.sum("_s").over(everything).alias("_group_total"),
     )
-    joined = local.join(F.broadcast(offsets), local[group].eqNullSafe(offsets[group]) & (local["_part"] == offsets["_part"]))
+    joined = local.join(offsets, local[group].eqNullSafe(offsets[group]) & (local["_part"] == offsets["_part"]))
     out = joined.select(
         local["*"],
         (F.col("_local_rank") + F.col("_rank_offset")).cast("int").alias(rank_col),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from querylens.config import DEFAULT_CONFIG, EPOCH, Config, window_start
 from querylens.functions.columns import null_safe_on
-from querylens.operators.activity import created_between, slice_by_time, user_events
+from querylens.operators.activity import accesses_in_id_range, created_between, slice_by_time, user_events
 from querylens.operators.identity import enrich, log_logins, resolve_identity
 from querylens.operators.rollups import LOGIN_ROLLUP_COLUMNS, login_table_rollup
 from querylens.schemas import USER_ACCESS, USER_ACCESS_KEY
@@ -158,6 +158,8 @@ def refresh_user_access(
     # The mark is exclusive; an empty state marks the start of the backfill window.
     start = mark if mark is not None else window_start(as_of, cfg.backfill_days)
     start_inclusive = False
+    if events is None:
+        accesses = accesses_in_id_range(created_between(log, start, as_of, start_inclusive=start_inclusive), accesses)
     delta = cut_lineage(
         login_activity(log, accesses, start, as_of, cfg, start_inclusive=start_inclusive, events=events)
     )

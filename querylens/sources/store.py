@@ -21,6 +21,7 @@ import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from querylens.config import as_utc
 from querylens.schemas import DAILY_PERFORMANCE, TABLE_USAGE, USER_ACCESS
@@ -122,6 +123,11 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return _Fs(spark, path).is_dir(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system Spark takes it to be."""
+    return _Fs(spark, path).exists(path)
+
+
 class ModelStore:
     """Versioned states of the stored models under one root folder."""
 
@@ -178,6 +184,11 @@ class ModelStore:
         """The state committed by the latest run strictly before ``as_of``."""
         return self.read(model, as_of, before=True)
 
+    def committed(self, model: str, as_of: datetime) -> DataFrame | None:
+        """The complete state at exactly ``as_of``, if a run has stored one."""
+        name = dict(self.versions(model)).get(stamp(as_of))
+        return None if name is None else self.read_version(model, name)
+
     def commit(self, df: DataFrame, model: str, as_of: datetime) -> DataFrame:
         """Store ``df`` as the state at ``as_of`` and return it read back from storage.
 
@@ -193,11 +204,10 @@ class ModelStore:
         loc = f"{self.root}/{model}/{st}-{uuid.uuid4().hex[:12]}"
         parts = self.partition_by.get(model)
         if parts:
-            # One file per partition value instead of one per task and value; an
-            # explicit partition count keeps the write parallel (AQE does not
-            # coalesce a repartition by number).
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            writer = df.repartition(n, *parts).write.mode("errorifexists").partitionBy(*parts)
+            # Few files per partition value, while Spark still deals a large value
+            # (a day with many events) out to several tasks.
+            gathered = df.hint("rebalance", *map(F.col, parts))
+            writer = gathered.write.mode("errorifexists").partitionBy(*parts)
         else:
             writer = df.write.mode("errorifexists")
         writer.parquet(loc)

@@ -8,12 +8,12 @@ supplied become empty frames of the declared schema instead of failing.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from querylens import schemas
+from querylens.sources.store import exists
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,7 +44,7 @@ class Inputs:
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "Inputs":
         def load(name: str, required: bool = False) -> DataFrame:
             path = f"{data_dir.rstrip('/')}/{name}.parquet"
-            if not required and "://" not in path and not os.path.exists(path):
+            if not required and not exists(spark, path):
                 return empty(spark, name)
             return read_input(spark, data_dir, name)
 

@@ -47,7 +47,7 @@ def norm(v):
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, int):
-        return ("f", float(v)) if False else ("i", v)
+        return ("i", v)
     if v is None:
         return ("n",)
     return ("s", str(v))
