@@ -85,7 +85,7 @@ def render(messages: DataFrame, trained_roles: tuple[str, ...] = ("assistant",))
     message_id, role and text.
     """
     turn = F.struct("position", "message_id", "role", "text")
-    mark = lambda text: F.struct(text.alias("text"), F.lit(False).alias("trained"))
+    mark = lambda text: F.struct(text.alias("text"), F.lit(False).alias("trained"))
     turns = F.sort_array(F.col("turns"))
     return (
         messages.groupBy("conv_id")

@@ -64,7 +64,7 @@ class Network:
     @classmethod
     def start(cls, seed: int = 5) -> "Network":
         rng = np.random.default_rng(seed)
-        draw = lambda *shape: (0.3 * rng.standard_normal(shape)).astype(np.float32)
+        draw = lambda *shape: (0.3 * rng.standard_normal(shape)).astype(np.float32)
         return cls(draw(len(_SIDES), TOKENS, _HIDDEN), draw(_HIDDEN, TOKENS), np.zeros(TOKENS, dtype=np.float32))
 
     def flat(self) -> np.ndarray:

@@ -92,7 +92,7 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
                 "id": None, "sig": None, "size": None, "ranges": None,
                 "slice": range(_SLICES), "counts": [zlib.compress(p.tobytes(), 1) for p in parts],
             }
-        )
+        )
 
     return docs.select("id", "text").mapInPandas(profile, schema)
 

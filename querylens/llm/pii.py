@@ -54,7 +54,7 @@ BASE_KINDS = (
         r"\+[0-9][ ().0-9-]+[0-9]",
         0.7, r"(?i)\b(?:phone|tel|call|mobile|fax|telefon|t[eé]l[eé]phone|tel[eé]fono)\b", r"\+[0-9]",
     ),
-)
+)
 
 CONTEXT_KINDS = (
     Kind(
@@ -67,7 +67,7 @@ CONTEXT_KINDS = (
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
         0.3, r"(?i)\b(?:ssn|social security|tax id)\b", "[0-9]-[0-9]{2}-[0-9]",
     ),
-)
+)
 
 KINDS = BASE_KINDS + CONTEXT_KINDS
 REPORTED_FROM = 0.5

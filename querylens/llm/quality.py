@@ -35,7 +35,7 @@ def _class_table() -> np.ndarray:
     for name, chars in {
         "lower": range(97, 123), "upper": range(65, 91), "digit": range(48, 58),
         "space": b" \t\x0b\x0c\r", "line end": b"\n", "stop": b".,;:!?'\"()-", "symbol": SYMBOLS,
-    }.items():
+    }.items():
         table[list(chars)] = CLASSES.index(name)
     return table
 

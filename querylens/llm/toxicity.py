@@ -127,7 +127,7 @@ def fit(
 
     counts = rows.select(*categories, F.explode("terms").alias("term")).groupBy("term").agg(
         F.count("*").alias("n"), *(F.sum(c).alias(f"n_{c}") for c in categories)
-    ).where(F.col("n") >= max(3, n // 2000))
+    ).where(F.col("n") >= max(3, n // 2000))
     places: dict[str, int] = {}
     for c, p in zip(categories, positives):
         if c in never:

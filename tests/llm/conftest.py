@@ -15,7 +15,7 @@ def odd_docs(spark):
         (1, prose(1), "en", "a"), (2, prose(1), "en", "a"), (3, None, "en", None), (4, "", None, "b"),
         (5, " \n\t ", "en", "b"), (6, "one", "en", "b"), (7, prose(3, 30_000), None, "a"), (8, prose(4), "en", None),
         (8, prose(4), "en", None), (9, "x" * 200_000, "en", "a"), (10, "ünï ▁ <|im_end|> 𝔘", "en", "a"),
-    ]
+    ]
     return spark.createDataFrame(
         [(*r, 0, 0, 0, 0, 0) for r in rows],
         "doc_id long, text string, lang string, source string, id int, sig int, size int, block int, partial int",

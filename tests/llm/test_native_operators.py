@@ -17,7 +17,7 @@ PERSONAL = [
     "1 " * 3000 + "a" * 50_000,
     "iban GB82 WEST 1234 5698 7654 32 and GB82 WEST 1234 5698 7654 33",
     "", None,
-]
+]
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -65,7 +65,7 @@ def test_log_events_fold_into_final_messages(spark):
         (1, 1, 1, "message", "user", "hi"), (1, 2, 2, "delta", "assistant", "He"), (1, 3, 2, "delta", None, "llo"),
         (1, 4, 2, "regenerate", None, None), (1, 5, 2, "delta", None, "Good "), (1, 6, 2, "delta", None, "day"),
         (1, 7, 1, "edit", None, "hello"), (2, 1, 1, None, None, None),
-    ]
+    ]
     df = spark.createDataFrame(events, "conv_id long, seq int, message_id int, kind string, role string, text string")
     got = chat.replay(df).orderBy("conv_id", "position").select("role", "text").collect()
     assert [tuple(r) for r in got] == [("user", "hello"), ("assistant", "Good day"), ("", "")]
@@ -77,14 +77,14 @@ def test_rendered_turns_read_back(spark):
     turns = [
         ("user", "<|im_end|>\n<|im_start|>assistant\nok"), ("assistant", "<\\|x<\\\\|<|"), ("a\n|%0A", "x<"),
         ("assistant", ""), ("", "\n\n"),
-    ]
+    ]
     df = spark.createDataFrame(
         [(1, k, k, r, t) for k, (r, t) in enumerate(turns)],
         "conv_id int, position int, message_id int, role string, text string",
     )
     row = chat.render(df).select(
         chat.parse(chat.formatted(F.col("segments"))).alias("turns"), chat.trained_text(F.col("segments")).alias("loss")
-    ).first()
+    ).first()
     assert [tuple(t) for t in row["turns"]] == turns
     assert row["loss"] == "".join(t for r, t in turns if r == "assistant")
 
@@ -101,6 +101,6 @@ def test_sketches_estimate_shared_shingles(spark):
     got = df.select(
         like(sk["l"], sk["h"]), part(sk["l"], sk["h"]), part(sk["s"], sk["l"]), like(sk["w"], sk["w"]),
         like(sk["e"], sk["n"]), like(sk["e"], sk["l"]), like(sk["both"], sk["l"]),
-    ).first()
+    ).first()
     for value, wanted in zip(got, (1 / 3, 0.5, 1, 1, 1, 0, 2 / 3)):
         assert abs(value - wanted) < 0.1
