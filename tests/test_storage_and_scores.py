@@ -55,7 +55,7 @@ def test_new_logins_and_roles_arrive_in_a_lasting_store(spark):
             {"query_id": f"2024060{k}_000000_0000{k}_aaaaa", "create_time": at(2024, 6, k), "end_time": at(2024, 6, k),
              "usr": login, "query_state": "FINISHED"}
             for k, login in enumerate(logins, 1)
-        ]
+        ]
         seen = [{"query_id": r["query_id"], "catalog_name": "c", "schema_name": "s", "table_name": "t"} for r in log]
         return Inputs.from_frames(
             spark,
