@@ -2,7 +2,7 @@
 
 Regular expressions propose spans. Validators confirm them where a kind has
 one: Luhn for payment cards, mod-97 for bank accounts (IBAN), value ranges for
-addresses and counts of digits. Words near a span then raise or lower its score.
+addresses and counts of digits. Words shortly before a span then raise or lower its score.
 
 Spans of the four base kinds (email, ip, card, phone) are reported whenever
 their validator confirms them. The other kinds are patterns that plain numbers
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Kind:
-    """What to search, how sure a confirmed match is, and the words nearby that speak for it."""
+    """What to search, how sure a confirmed match is, and the words before it that speak for it."""
 
     name: str
     pattern: str
@@ -123,7 +123,7 @@ def _proposals(text: Column, kind: Kind) -> Column:
 
     The pieces between the matches give the positions: one pass over the
     pieces adds up lengths, whatever the number of matches. ``near`` is the
-    text shortly before and after the match.
+    text between the match before and this one, its last characters only.
     """
     parts = F.arrays_zip(
         F.split(text, kind.pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("value")
