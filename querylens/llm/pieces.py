@@ -90,6 +90,7 @@ def search(text: str, vocabulary: Vocabulary) -> Iterator[int]:
     scores, longest = vocabulary.scores, vocabulary.longest
     none = -math.inf
     first = 0  # the boundary that best[0] and back[0] belong to
+    due = 4 * longest
     best, back = [0.0] + [none] * longest, [0] * (longest + 1)
 
     def path(low: int, high: int) -> list[int]:
@@ -120,7 +121,7 @@ def search(text: str, vocabulary: Vocabulary) -> Iterator[int]:
                     best[start + 1 - first], back[start + 1 - first] = by_bytes, start
         best.append(none)
         back.append(0)
-        if start - first >= 4 * longest and start % longest == 0:
+        if start - first >= due:
             # Every later piece starts at one of these boundaries.
             alive = {b for b in range(start + 1, start + longest + 1) if best[b - first] > none}
             while len(alive) > 1:
@@ -132,6 +133,8 @@ def search(text: str, vocabulary: Vocabulary) -> Iterator[int]:
                 yield from path(first, common)
                 del best[: common - first], back[: common - first]
                 first = common
+            # Where paths run side by side for long, as in 'xxxx...', look again ever later.
+            due = max(4 * longest, 2 * (start - first))
     yield from path(first, len(text))
 
 
