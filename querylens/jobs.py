@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from querylens.config import DEFAULT_AS_OF, DEFAULT_CONFIG, DEFAULT_PREVIOUS_AS_OF, Config, day_of, utc, window_start
 from querylens.operators import activity, catalog, identity, rollups
-from querylens.plans import access, performance, reports, usage
+from querylens.plans import access, performance, reports, usage, workload
 from querylens.sources import foreign, ingest
 from querylens.sources.state import upsert
 from querylens.sources.store import ModelStore, input_fingerprint, stamp
@@ -629,6 +629,35 @@ def resource_group_latency_percentiles(
     return performance.resource_group_percentiles(inp.query_log, DEFAULT_AS_OF, cfg)
 
 
+# ---------------------------------------------------------------- workload
+
+
+def table_query_performance(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    inp = _inputs(spark, data_dir)
+    return workload.table_query_performance(inp.query_log, inp.table_accesses, as_of)
+
+
+def query_patterns(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    inp = _inputs(spark, data_dir)
+    return workload.query_patterns(inp.query_log, inp.table_accesses, as_of)
+
+
+def tables_queried_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joins to suggest between the tables that an assistant may use."""
+    inp = _inputs(spark, data_dir)
+    return workload.tables_queried_together(
+        inp.query_log, inp.table_accesses, priority_tiers(spark, data_dir), DEFAULT_AS_OF
+    )
+
+
+def resource_group_daily_percentiles(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return workload.resource_group_daily_percentiles(_inputs(spark, data_dir).query_log, as_of)
+
+
+def peak_concurrency(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return workload.peak_concurrency(_inputs(spark, data_dir).query_log, as_of)
+
+
 # ---------------------------------------------------------------- all models
 
 
