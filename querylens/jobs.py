@@ -11,18 +11,19 @@ storage, so the result's lineage starts at the stored files.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querylens.config import DEFAULT_AS_OF, DEFAULT_CONFIG, DEFAULT_PREVIOUS_AS_OF, Config, day_of, utc, window_start
 from querylens.operators import activity, catalog, identity, rollups
-from querylens.plans import access, performance, reports, usage, workload
+from querylens.plans import access, lineage, performance, reports, usage, workload
 from querylens.sources import foreign, ingest
 from querylens.sources.state import upsert
 from querylens.sources.store import ModelStore, input_fingerprint, stamp
 from querylens.sources.tables import Inputs
-from querylens.schemas import TABLE_USAGE_KEY
+from querylens.schemas import TABLE_USAGE_KEY, TK
 
 # Defaults of the time-range rollups and the replays.
 RANGE_START = utc(2024, 6, 1)
@@ -248,7 +249,11 @@ def refresh_usage_run(
 
     ``events`` may be stored events covering the run's window (``stored_events``);
     ``previous`` the state just committed by the run before, already read back.
+    A state already stored at ``as_of`` is returned as it is.
     """
+    done = store.committed("table_usage", as_of)
+    if done is not None:
+        return done
     if previous is None:
         previous = store.read_previous("table_usage", as_of)
     if previous is None:
@@ -261,15 +266,19 @@ def refresh_usage_run(
     return store.commit(nxt, "table_usage", as_of)
 
 
-def _usage_two_runs(spark: SparkSession, data_dir: str, counters: str = "freeze") -> DataFrame:
+def _usage_two_runs(
+    spark: SparkSession, data_dir: str, counters: str = "freeze", store: ModelStore | None = None
+) -> DataFrame:
+    """Refresh the usage state of ``store``; one without an earlier state gets a backfill first."""
     inp = _inputs(spark, data_dir)
-    store = ModelStore.in_session(spark)
-    store.commit(_usage_backfill(inp, DEFAULT_PREVIOUS_AS_OF), "table_usage", DEFAULT_PREVIOUS_AS_OF)
+    store = store or ModelStore.in_session(spark)
+    if store.location("table_usage", DEFAULT_AS_OF, before=True) is None:
+        store.commit(_usage_backfill(inp, DEFAULT_PREVIOUS_AS_OF), "table_usage", DEFAULT_PREVIOUS_AS_OF)
     return refresh_usage_run(store, inp, DEFAULT_AS_OF, counters=counters)
 
 
-def table_usage_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _usage_two_runs(spark, data_dir)
+def table_usage_refresh(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    return _usage_two_runs(spark, data_dir, store=store)
 
 
 def table_usage_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,12 +424,18 @@ def refresh_access_run(
     return store.commit(nxt, "user_access", as_of)
 
 
-def user_access_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_access_refresh(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Refresh the access state of ``store``; one without an earlier state gets a backfill first.
+
+    A state stored in an older column layout is brought to the current one: new
+    columns are NULL in rows without new activity.
+    """
     inp = _inputs(spark, data_dir)
-    store = ModelStore.in_session(spark)
-    ident = stored_identity(store, inp, DEFAULT_AS_OF)
-    store.commit(_access_backfill(inp, DEFAULT_PREVIOUS_AS_OF, ident), "user_access", DEFAULT_PREVIOUS_AS_OF)
-    return refresh_access_run(store, inp, DEFAULT_AS_OF, ident=ident)
+    store = store or ModelStore.in_session(spark)
+    if store.location("user_access", DEFAULT_AS_OF, before=True) is None:
+        ident = stored_identity(store, inp, DEFAULT_AS_OF)
+        store.commit(_access_backfill(inp, DEFAULT_PREVIOUS_AS_OF, ident), "user_access", DEFAULT_PREVIOUS_AS_OF)
+    return refresh_access_run(store, inp, DEFAULT_AS_OF)
 
 
 def user_access_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -532,6 +547,33 @@ def team_context_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.team_context_tiers(*usage_and_access(_inputs(spark, data_dir), DEFAULT_AS_OF), day_of(DEFAULT_AS_OF))
 
 
+def publish_reports(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Refresh the stored usage and access models, then store four reports made from them alone.
+
+    Each report is a table of its own in ``store``. Returned is one row per
+    report row, with its table and main figure. A rerun returns the stored reports.
+    """
+    store = store or ModelStore.in_session(spark)
+    used = table_usage_refresh(spark, data_dir, store)
+    accessed = user_access_refresh(spark, data_dir, store)
+    made = {
+        "priority_tiers": (reports.priority_tiers(used), "priority_score"),
+        "context_recommendation": (reports.context_recommendation(used, accessed), "priority_score"),
+        "team_top_tables": (reports.team_top_tables(accessed), "total_queries"),
+        "cleanup_candidates": (reports.cleanup_candidates(used), "days_since_last_access"),
+    }
+    rows = []
+    for name, (report, figure) in made.items():
+        stored = store.commit(report, f"report_{name}", DEFAULT_AS_OF)
+        team = F.col("cost_center") if name == "team_top_tables" else F.lit(None).cast("string")
+        rows.append(
+            stored.select(
+                F.lit(name).alias("report"), team.alias("cost_center"), *TK, F.col(figure).cast("double").alias("figure")
+            )
+        )
+    return reduce(DataFrame.unionByName, rows)
+
+
 # ---------------------------------------------------------------- performance model
 
 
@@ -642,6 +684,14 @@ def query_patterns(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT
     return workload.query_patterns(inp.query_log, inp.table_accesses, as_of)
 
 
+def cleanup_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables built from each cleanup candidate, whose owners to ask before it is dropped."""
+    inp = _inputs(spark, data_dir)
+    return lineage.cleanup_dependents(
+        inp.query_log, inp.table_accesses, table_usage_refresh(spark, data_dir), DEFAULT_AS_OF
+    )
+
+
 def tables_queried_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joins to suggest between the tables that an assistant may use."""
     inp = _inputs(spark, data_dir)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from querylens.config import as_utc
 from querylens.schemas import DAILY_PERFORMANCE, TABLE_USAGE, USER_ACCESS
+from querylens.sources.state import sync_columns
 
 _SUCCESS = "_SUCCESS"
 
@@ -214,7 +215,9 @@ class ModelStore:
         return self._read_at(model, loc, df.schema)
 
     def _read_at(self, model: str, loc: str, schema=None) -> DataFrame:
-        schema = MODEL_SCHEMAS.get(model, schema)
+        """The table stored at ``loc``; a model's state is given the columns of its current layout."""
+        if model in MODEL_SCHEMAS:
+            return sync_columns(self.spark.read.parquet(loc), MODEL_SCHEMAS[model])
         if schema is not None:
             return self.spark.read.schema(schema).parquet(loc).select(*schema.fieldNames())
         return self.spark.read.parquet(loc)
