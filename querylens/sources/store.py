@@ -216,8 +216,11 @@ class ModelStore:
 
     def _read_at(self, model: str, loc: str, schema=None) -> DataFrame:
         """The table stored at ``loc``; a model's state is given the columns of its current layout."""
-        if model in MODEL_SCHEMAS:
+        # A partitioned table without rows has no files to take columns from.
+        no_files = bool(self.partition_by.get(model)) and not self._fs.children(loc)
+        if model in MODEL_SCHEMAS and not no_files:
             return sync_columns(self.spark.read.parquet(loc), MODEL_SCHEMAS[model])
+        schema = MODEL_SCHEMAS.get(model, schema)
         if schema is not None:
             return self.spark.read.schema(schema).parquet(loc).select(*schema.fieldNames())
         return self.spark.read.parquet(loc)

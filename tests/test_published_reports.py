@@ -8,7 +8,7 @@ from helpers import at, rows_of_spark
 from querylens import jobs
 from querylens.config import DEFAULT_AS_OF, DEFAULT_PREVIOUS_AS_OF
 from querylens.plans import lineage, reports
-from querylens.schemas import TK
+from querylens.schemas import DAILY_PERFORMANCE, TK
 from querylens.sources.store import ModelStore, stamp
 
 
@@ -70,3 +70,9 @@ def test_builds_ignore_other_queries(spark):
     rows += [access("q2", "b", False), access("q2", "c", True)]
     found = lineage.builds(frame(spark, "query_log", log), frame(spark, "table_accesses", rows), DEFAULT_AS_OF).collect()
     assert [(r.source.table_name, r.built.table_name) for r in found] == [("a", "b")]
+
+
+def test_empty_partitioned_state_is_read_back(spark):
+    store = ModelStore.in_session(spark)
+    stored = store.commit(spark.createDataFrame([], DAILY_PERFORMANCE), "daily_performance", DEFAULT_AS_OF)
+    assert stored.count() == 0 and stored.columns == DAILY_PERFORMANCE.fieldNames()
