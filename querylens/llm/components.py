@@ -21,6 +21,15 @@ def _stars(links: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one other node at most, and on none that hangs itself."""
+    roles = edges.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionAll(
+        edges.select(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    role = roles.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return role.where("up > 1 OR (up = 1 AND down = 1)").isEmpty()
+
+
 def connected_components(links: DataFrame, one: str = "a", other: str = "b") -> DataFrame:
     """Rows (node, component) for every node that is not the smallest of its component.
 
@@ -28,20 +37,11 @@ def connected_components(links: DataFrame, one: str = "a", other: str = "b") ->
     links and either direction are allowed; no links give no rows.
     """
     edges = cut_lineage(_stars(links.select(F.col(one).alias("high"), F.col(other).alias("low"))))
-    seen = None
-    while True:
-        both = edges.select(F.col("high").alias("x"), F.col("low").alias("y")).unionAll(
-            edges.select(F.col("low").alias("x"), F.col("high").alias("y"))
-        )
+    while not _settled(edges):
+        both = edges.unionAll(edges.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("x", "y")
         least = both.groupBy("x").agg(F.min("y").alias("m")).select("x", F.least("x", "m").alias("m"))
         up = both.join(least, "x").where("y > x").select(F.col("y").alias("high"), F.col("m").alias("low"))
-        up = _stars(up)
         least = up.groupBy("high").agg(F.min("low").alias("m"))
         down = up.join(least, "high").select(F.col("low").alias("high"), F.col("m").alias("low"))
         edges = cut_lineage(_stars(down.unionAll(least.select("high", F.col("m").alias("low")))))
-        state = edges.agg(
-            F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))
-        ).first()
-        if state == seen:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
-        seen = state
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -59,6 +59,16 @@ def _buckets(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - _COUNT_BITS)).astype(np.int64)
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    """Counts compressed by byte plane: the upper bytes are nearly all zero."""
+    return zlib.compress(np.ascontiguousarray(counts.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), dtype=np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
+
+
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
     """One row per document (id, signature, size, ranges) and the tasks' frequency tables (slice, counts)."""
     schema = T.StructType(
@@ -90,7 +100,7 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
         yield pd.DataFrame(
             {
                 "id": None, "sig": None, "size": None, "ranges": None,
-                "slice": range(_SLICES), "counts": [zlib.compress(p.tobytes(), 1) for p in parts],
+                "slice": range(_SLICES), "counts": [_pack(p) for p in parts],
             }
         )
 
@@ -105,25 +115,23 @@ def _frequencies(tables: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(batch["slice"], batch["counts"]):
-                more = np.frombuffer(zlib.decompress(counts), dtype=np.uint32)
-                sums[k] = np.minimum(sums.get(k, 0) + more.astype(np.int64), limit)
-        packed = [zlib.compress(v.astype(np.uint32).tobytes(), 1) for v in sums.values()]
-        yield pd.DataFrame({"slice": list(sums), "counts": packed})
+                sums[k] = np.minimum(sums.get(k, 0) + _unpack(counts).astype(np.int64), limit)
+        yield pd.DataFrame({"slice": list(sums), "counts": [_pack(v) for v in sums.values()]})
 
     # Each task adds up the tables of its slices one by one, so it holds one sum per slice.
     summed = tables.select("slice", "counts").repartition("slice").mapInPandas(add, "slice int, counts binary")
     rows = summed.collect()
     out = np.zeros((_SLICES, (1 << _COUNT_BITS) // _SLICES), dtype=np.int64)
     for r in rows:
-        out[r["slice"]] = np.frombuffer(zlib.decompress(r["counts"]), dtype=np.uint32)
+        out[r["slice"]] = _unpack(r["counts"])
     return out.reshape(-1)
 
 
 def _prefixes(docs: DataFrame, words: int, num: int, den: int, frequencies: np.ndarray) -> DataFrame:
     """Rows (gram, part, sig, size, pos): the rarest shingles of each set, as many as a link needs.
 
-    ``part`` deals a very frequent shingle's rows out to several leaders. A set
-    that a task has met before is left out.
+    ``part`` deals a very frequent shingle's rows out to several leaders; it is
+    -1 for all others. A set that a task has met before is left out.
     """
     level = np.minimum(255, np.round(8 * np.log2(frequencies + 1.0))).astype(np.uint8)
     above = np.maximum(0, frequencies - 1.5 * frequencies.mean())
@@ -149,18 +157,17 @@ def _prefixes(docs: DataFrame, words: int, num: int, den: int, frequencies: np.n
                 out.append(
                     (
                         grams[first].view(np.int64),
-                        (sig & 0x7FFFFFFF) % parts[bucket[first]],
+                        np.where(parts[bucket[first]] > 1, (sig & 0x7FFFFFFF) % parts[bucket[first]], -1),
                         np.full(length, sig),
                         np.full(length, n),
                         np.arange(length),
-                        parts[bucket[first]] > 1,
                     )
                 )
             if out:
                 columns = [np.concatenate(c) for c in zip(*out)]
-                yield pd.DataFrame(dict(zip(("gram", "part", "sig", "size", "pos", "split"), columns)))
+                yield pd.DataFrame(dict(zip(("gram", "part", "sig", "size", "pos"), columns)))
 
-    schema = "gram long, part int, sig long, size int, pos int, split boolean"
+    schema = "gram long, part int, sig long, size int, pos int"
     return docs.select("text").mapInPandas(prefix, schema)
 
 
@@ -172,7 +179,7 @@ def _can_link(one: str, other: str, num: int, den: int):
 
 
 def _suffix_filter(pairs: DataFrame, classes: DataFrame, num: int, den: int) -> DataFrame:
-    """Drop pairs (a, b) whose counts by hash range differ by more than a link allows."""
+    """The pairs (a, b) whose counts by hash range allow a link, with the ids (id_a, id_b) of their documents."""
 
     @F.pandas_udf("boolean")
     def close(one: pd.Series, other: pd.Series) -> pd.Series:
@@ -180,45 +187,53 @@ def _suffix_filter(pairs: DataFrame, classes: DataFrame, num: int, den: int) ->
         total = x.sum(axis=1) + y.sum(axis=1)
         return pd.Series((den + num) * np.abs(x - y).sum(axis=1) <= (den - num) * total)
 
-    ranges = classes.select("sig", "ranges")
+    classes = classes.select("sig", "id", "ranges")
     return (
-        pairs.join(ranges.toDF("a", "ranges_a"), "a")
-        .join(ranges.toDF("b", "ranges_b"), "b")
+        pairs.join(classes.toDF("a", "id_a", "ranges_a"), "a")
+        .join(classes.toDF("b", "id_b", "ranges_b"), "b")
         .where(close("ranges_a", "ranges_b"))
-        .select("a", "b")
+        .select("a", "b", "id_a", "id_b")
     )
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, num: int, den: int) -> DataFrame:
     """The pairs (a, b) of ``pairs`` whose documents link, compared on their whole texts."""
     pairs = cut_lineage(_suffix_filter(pairs, classes, num, den))
-    sigs = pairs.select(F.col("a").alias("sig")).unionAll(pairs.select(F.col("b").alias("sig"))).distinct()
-    wanted = cut_lineage(classes.join(sigs, "sig", "left_semi").select("sig", "id"))
+    ends = F.array(*(F.struct(F.col(c).alias("sig"), F.col(f"id_{c}").alias("id")) for c in ("a", "b")))
+    wanted = cut_lineage(pairs.select(F.inline(ends)).distinct())
     texts = docs.select("id", "text").join(if_small_broadcast(wanted), "id").select("sig", "text")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept: OrderedDict[int, np.ndarray] = OrderedDict()
 
-        def grams_of(sig: int, text: str) -> np.ndarray:
-            if sig not in kept:
-                kept[sig] = shingles(text, words)
-                if len(kept) > 64:
-                    kept.popitem(last=False)
-            return kept[sig]
+        def grams_of(sig: int, text: str) -> np.ndarray | None:
+            """The shingles of ``text``; None if another row with the same id has the set ``sig``."""
+            if sig in kept:
+                return kept[sig]
+            grams = shingles(text, words)
+            if _signature(grams) != sig:
+                return None
+            kept[sig] = grams
+            if len(kept) > 64:
+                kept.popitem(last=False)
+            return grams
 
         for batch in batches:
             good = []
             for a, b, one, other in zip(batch["a"], batch["b"], batch["text_a"], batch["text_b"]):
-                x, y = grams_of(a, one), shingles(other, words)
+                x, y = grams_of(a, one), grams_of(b, other)
+                if x is None or y is None:
+                    good.append(False)
+                    continue
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 good.append((num + den) * shared >= num * (len(x) + len(y)))
             yield batch.loc[good, ["a", "b"]]
 
     return (
-        pairs.join(texts.toDF("b", "text_b"), "b")
+        pairs.select("a", "b")
+        .join(texts.toDF("b", "text_b"), "b")
         .join(texts.toDF("a", "text_a"), "a")
         .mapInPandas(verify, "a long, b long")
-        .distinct()
     )
 
 
@@ -298,7 +313,7 @@ def near_duplicates(
         .withColumn("leader", F.min(F.struct("pos", "size", "sig")).over(same))
         .withColumn("last", F.max("sig").over(same))
         .withColumn("first", F.min("sig").over(same))
-        .where("split OR first != last")
+        .where("part >= 0 OR first != last")
         .select("gram", "sig", "size", "pos", "leader")
     )
     tried = cut_lineage(_leader_pairs(shared, num, den))

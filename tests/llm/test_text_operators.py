@@ -8,6 +8,7 @@ import numpy as np
 
 from llm.conftest import prose
 from querylens.llm import language_id, masked_lm, mixing, ngram_jaccard, pieces, quality, toxicity
+from querylens.llm.components import connected_components
 
 
 def grams(text, size):
@@ -50,6 +51,28 @@ def test_similarity_join_of_odd_rows(odd_docs, no_docs):
     assert ngram_jaccard.near_duplicates(no_docs).count() == 0
 
 
+def test_rows_that_repeat_an_id_link_by_their_own_texts(spark):
+    first, second, third = ([f"{name}{k}" for k in range(60)] for name in "xyz")
+    near = lambda words: " ".join(words[:-1] + ["end"])
+    rows = [(5, " ".join(first)), (5, " ".join(second)), (6, near(first)), (7, near(second)), (8, " ".join(third))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(tuple(r) for r in ngram_jaccard.near_duplicates(df).select("doc_id", "component_id").collect())
+    assert got == [(5, 5), (5, 5), (6, 5), (7, 5), (8, 8)]
+
+
+def test_components_equal_a_plain_search(spark):
+    rng = random.Random(5)
+    chain = [(k, k + 1) for k in range(100, 140)]
+    links = chain + [(rng.randrange(80), rng.randrange(80)) for _ in range(50)]
+    least = {k: k for link in links for k in link}
+    for _ in least:
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r["node"]: r["component"] for r in got} == {k: v for k, v in least.items() if k != v}
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_targets_share_all_words_under_the_cap():
     sizes = [100, 1000, 10, 0, 500]
     got = mixing.targets(sizes, (5, 2, 1, 5, 2), 3)
