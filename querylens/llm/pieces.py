@@ -24,12 +24,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SPACE = "▁"
-_REMEMBERED = 700_000
+# Words of one generation; a worker remembers two.
+_REMEMBERED = 250_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -139,16 +140,24 @@ def search(text: str, vocabulary: Vocabulary) -> Iterator[int]:
 
 
 class _Remembered(dict):
-    """Ids of words as bytes of 32-bit numbers, searched when first asked for."""
+    """Ids of words as bytes of 32-bit numbers, searched when first asked for.
+
+    A full generation of words becomes the older one, and the one before it is
+    forgotten. Words asked for again move on, so frequent ones always stay.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.fromiter(search(word, self.vocabulary), dtype=np.int32).tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = np.fromiter(search(word, self.vocabulary), dtype=np.int32).tobytes()
         if len(word) <= _LONGEST_REMEMBERED:
             if len(self) >= _REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -207,14 +216,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     # A worker process keeps the value, and with it the words it has met in earlier tasks.
     shared = docs.sparkSession.sparkContext.broadcast(Codec(vocabulary))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared.value
         for batch in batches:
-            # Small steps: the ids take more memory than the texts.
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
-                ids = [codec.encode(t) for t in part["text"]]
-                same = [codec.decode(i) == (t or "") for i, t in zip(ids, part["text"])]
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids, "n_ids": list(map(len, ids)), "restored": same})
-
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+            # Small steps: only their texts and ids are held as Python objects.
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                texts = part.column("text").to_pylist()
+                ids = [codec.encode(t) for t in texts]
+                same = [codec.decode(i) == (t or "") for i, t in zip(ids, texts)]
+                lengths = np.array([len(i) for i in ids], dtype=np.int64)
+                ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, pa.array(lengths), pa.array(same)], schema.names)
+
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
