@@ -1,14 +1,18 @@
 """Score texts by a masked language model: how well each word follows from both its sides.
 
-A small network predicts every token from the two before and the two after it.
-The sum of the tokens' conditional log-probabilities (pseudo-likelihood) scores
-a text: fluent texts score high per token, shuffled or foreign ones low.
-
-Tokens are the corpus's most frequent words; all others are known by their last
-two letters, which tell much about a word's role. Word counts come from all
-documents. Every task trains the network on its own documents, starting from
-the same weights, and the weights are averaged by the number of tokens seen: one
-pass over the corpus, with a result of fixed size.
+A small network predicts every word from the two before and the two after it.
+The sum of the words' conditional log-probabilities (pseudo-likelihood) scores
+a text: fluent texts score high per word, shuffled or foreign ones low.
+
+Every word that the corpus has at least five times is a token of its own, so the
+vocabulary grows with the corpus. Rarer words share tokens by their hash. The
+probability of a token is that of all turns on its way down a binary tree
+(hierarchical softmax). Common tokens lie near the top, so a word costs about a
+dozen turns however large the vocabulary is.
+
+The network starts with every token as likely as it is common. Every task trains
+it on its own documents, and each vector that tasks changed is averaged by how
+much they learned about it: one pass over the corpus.
 """
 
 from __future__ import annotations
@@ -25,25 +29,68 @@ from pyspark.sql import types as T
 from querylens.llm.words import word_spans
 from querylens.sources.store import cut_lineage
 
-TOKENS = 64
-_FREQUENT = 31  # token 0 marks a text's border; 1 to 31 are words; the rest are endings
-_HIDDEN = 16
-_SIDES = (-2, -1, 1, 2)
-_BATCH = 1024
+OWN_TOKEN = 5  # occurrences from which a word has a token of its own
+_SHARING = 16  # rarer words to a token, on average
+_LEAST_SHARED = 1024
+_UNITS = 16
+_SIDES = np.array([-2, -1, 1, 2])
+_MIXING = len(_SIDES) * _UNITS
+_TOP = 127  # inner nodes next to the root
+_BATCH = 4096
+_SLICE = 1024  # vectors that are averaged together
 
 
-def tokenize(text: str | None, frequent: np.ndarray) -> np.ndarray:
-    """The tokens of a text. ``frequent`` holds the sorted hashes of the words with tokens of their own."""
-    data = (text or "").encode("utf-8", "surrogatepass").lower().translate(None, b".,;:!?\"()")
-    hashes, starts, ends = word_spans(data)
-    codes = np.frombuffer(data, dtype=np.uint8)
-    last = codes[ends - 1].astype(np.int64)
-    before = np.where(ends - starts > 1, codes[np.maximum(ends - 2, 0)], 0)
-    tokens = 1 + _FREQUENT + (last * 31 + before) % (TOKENS - 1 - _FREQUENT)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-        tokens = np.where(frequent[at] == hashes, at + 1, tokens)
-    return tokens
+def _words(text: str) -> np.ndarray:
+    data = text.encode("utf-8", "surrogatepass").lower().translate(None, b".,;:!?\"()")
+    return word_spans(data)[0]
+
+
+def _tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The Huffman tree of tokens with these counts: (parent, 1 for a right child or -1, log-odds of turning right).
+
+    Places 0 to n - 1 are the tokens, the others inner nodes, the last one the root.
+    """
+    n = len(counts)
+    weight = np.concatenate([counts, np.zeros(n - 1)])
+    parent, turn, odds = np.zeros(2 * n - 1, np.int32), np.full(2 * n - 1, -1, np.float32), np.zeros(2 * n - 1, np.float32)
+    left, made = np.argsort(counts, kind="stable"), n
+    while len(left) > 1:
+        # No new node is lighter than the two lightest together, so all below that pair up at once.
+        pairs = np.searchsorted(weight[left], weight[left[:2]].sum()) // 2
+        one, two, new = left[: 2 * pairs : 2], left[1 : 2 * pairs : 2], np.arange(made, made + pairs)
+        parent[one], parent[two], turn[two] = new, new, 1
+        weight[new], odds[new] = weight[one] + weight[two], np.log(weight[two] / weight[one])
+        left = np.concatenate([new, left[2 * pairs :]])
+        left, made = left[np.argsort(weight[left], kind="stable")], made + pairs
+    return parent, turn, odds
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Token 0 marks a text's border; then come the words of ``own`` (sorted hashes) and ``shared`` tokens for all others."""
+
+    own: np.ndarray
+    shared: int
+    parent: np.ndarray
+    turn: np.ndarray
+    odds: np.ndarray
+
+    @classmethod
+    def of(cls, own: np.ndarray, counts: np.ndarray, rare: int, rare_words: int) -> "Vocabulary":
+        """``counts`` belong to ``own``; the corpus has ``rare_words`` other words, ``rare`` times in all."""
+        order = np.argsort(own)
+        shared = max(_LEAST_SHARED, rare_words // _SHARING)
+        # Words that the corpus lacks keep a small chance.
+        each = np.full(shared, rare / shared + 0.01)
+        return cls(own[order], shared, *_tree(np.concatenate([[0.01], counts[order], each])))
+
+    def tokenize(self, text: str | None) -> np.ndarray:
+        hashes = _words(text or "")
+        tokens = 1 + len(self.own) + (hashes % np.uint64(self.shared)).astype(np.int64)
+        if len(self.own):
+            at = np.minimum(np.searchsorted(self.own, hashes), len(self.own) - 1)
+            tokens = np.where(self.own[at] == hashes, at + 1, tokens)
+        return tokens
 
 
 def _sequence(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -55,118 +102,188 @@ def _sequence(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Network:
-    """Weights: a vector per side and token, added up, squashed and mapped to the token's scores."""
+    """Vectors of the network, in one table: those that mix the sides, then one for each place of the tree.
 
-    sides: np.ndarray
-    out: np.ndarray
-    bias: np.ndarray
-
-    @classmethod
-    def start(cls, seed: int = 5) -> "Network":
-        rng = np.random.default_rng(seed)
-        draw = lambda *shape: (0.3 * rng.standard_normal(shape)).astype(np.float32)
-        return cls(draw(len(_SIDES), TOKENS, _HIDDEN), draw(_HIDDEN, TOKENS), np.zeros(TOKENS, dtype=np.float32))
+    A token's vector stands for it as a neighbour. An inner node's is multiplied
+    with the hidden values, the first of which is always 1, for the log-odds of
+    turning right.
+    """
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([self.sides.ravel(), self.out.ravel(), self.bias])
+    words: Vocabulary
+    vectors: np.ndarray
 
     @classmethod
-    def of(cls, flat: np.ndarray) -> "Network":
-        flat = flat.astype(np.float32)
-        a, b = len(_SIDES) * TOKENS * _HIDDEN, _HIDDEN * TOKENS
-        return cls(flat[:a].reshape(len(_SIDES), TOKENS, _HIDDEN), flat[a : a + b].reshape(_HIDDEN, TOKENS), flat[a + b :])
-
-    def forward(self, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hidden values, probabilities and the log-probability of the tokens at the places ``at``."""
-        hidden = np.tanh(sum(self.sides[k][row[at + side]] for k, side in enumerate(_SIDES)))
-        scores = hidden @ self.out
-        scores += self.bias
-        chosen = scores[np.arange(len(at)), row[at]]
-        # Hidden values lie within -1 and 1, so the scores cannot overflow.
-        np.exp(scores, out=scores)
-        total = scores.sum(axis=1)
-        return hidden, scores / total[:, None], chosen - np.log(total)
+    def start(cls, words: Vocabulary, seed: int = 5) -> "Network":
+        tokens = (len(words.parent) + 1) // 2
+        vectors = np.zeros((_MIXING + len(words.parent), _UNITS), dtype=np.float32)
+        draw = np.random.default_rng(seed).standard_normal((_MIXING + tokens, _UNITS), dtype=np.float32)
+        vectors[: len(draw)] = 0.3 * draw
+        vectors[_MIXING + tokens :, 0] = words.odds[tokens:]
+        return cls(words, vectors)
+
+    def hidden(self, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The neighbours' vectors, side by side, and the hidden values."""
+        first = at[0] - 2
+        near = self.vectors.take(_MIXING + row[first : at[-1] + 3], axis=0)
+        inputs = near.take(at[:, None] + (_SIDES - first), axis=0).reshape(len(at), _MIXING)
+        hidden = np.tanh(inputs @ self.vectors[:_MIXING])
+        hidden[:, 0] = 1
+        return inputs, hidden
+
+    def turns(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
+        """Level by level, all turns on the way up to the root: (which tokens, their nodes, 1 for right or -1, at the top).
+
+        At the top, nodes are counted from the first of the ``_TOP`` ones next to the root.
+        """
+        parent, turn = self.words.parent, self.words.turn
+        root, which, at, arrived = len(parent) - 1, np.arange(len(tokens)), tokens, []
+        while len(at):
+            up = parent.take(at)
+            below = up <= root - _TOP
+            low, top = np.flatnonzero(below), np.flatnonzero(~below)
+            arrived.append((which.take(top), at.take(top)))
+            which, at, up = which.take(low), at.take(low), up.take(low)
+            yield which, _MIXING + up, turn.take(at), False
+            at = up
+        which, at = (np.concatenate(x) for x in zip(*arrived))
+        while len(at):
+            up = parent.take(at)
+            yield which, up - (root + 1 - _TOP), turn.take(at), True
+            on = np.flatnonzero(up != root)
+            which, at = which.take(on), up.take(on)
 
     def log_probabilities(self, row: np.ndarray, places: np.ndarray) -> np.ndarray:
-        steps = [self.forward(row, places[k : k + _BATCH])[2] for k in range(0, len(places), _BATCH)]
-        return np.concatenate(steps) if steps else np.zeros(0, dtype=np.float32)
+        """The log-probability of each token at ``places``, given its neighbours."""
+        total = np.zeros(len(places))
+        for k in range(0, len(places), _BATCH):
+            at = places[k : k + _BATCH]
+            hidden, part = self.hidden(row, at)[1], total[k : k + _BATCH]
+            above = hidden @ self.vectors[-_TOP:].T
+            for which, nodes, turn, top in self.turns(row[at]):
+                if top:
+                    odds = above[which, nodes]
+                else:
+                    odds = np.einsum("ij,ij->i", hidden.take(which, axis=0), self.vectors.take(nodes, axis=0))
+                part[which] -= np.log1p(np.exp(np.minimum(-turn * odds, 80)))
+        return total
 
 
 class _Trainer:
-    """Adam steps on a network's weights."""
-
-    def __init__(self, network: Network, rate: float = 0.01):
-        self.weights = network.flat()
-        self.rate, self.steps = rate, 0
-        self.mean, self.square = np.zeros_like(self.weights), np.zeros_like(self.weights)
-
-    def step(self, row: np.ndarray, at: np.ndarray) -> None:
-        network = Network.of(self.weights)
-        hidden, p, _ = network.forward(row, at)
-        p[np.arange(len(at)), row[at]] -= 1
-        p /= len(at)
-        inner = (p @ network.out.T) * (1 - hidden * hidden)
-        # Rows of one token are added up in one count over (token, unit) places.
-        units = np.arange(_HIDDEN)
-        sides = [
-            np.bincount((row[at + side][:, None] * _HIDDEN + units).ravel(), inner.ravel(), TOKENS * _HIDDEN)
-            for side in _SIDES
-        ]
-        slope = np.concatenate([*sides, (hidden.T @ p).ravel(), p.sum(axis=0)]).astype(np.float32)
-        self.steps += 1
-        self.mean += 0.1 * (slope - self.mean)
-        self.square += 0.01 * (slope * slope - self.square)
-        mean, square = self.mean / (1 - 0.9**self.steps), self.square / (1 - 0.99**self.steps)
-        self.weights -= self.rate * mean / (np.sqrt(square) + 1e-7)
+    """Steps on a network's vectors, smaller the more a vector has learned (Adagrad)."""
 
+    def __init__(self, network: Network, rate: float = 0.3):
+        self.network, self.rate = network, rate
+        self.learned = np.zeros(len(network.vectors), dtype=np.float32)
 
-@dataclass(frozen=True)
-class MaskedModel:
-    frequent: np.ndarray
-    network: Network
+    def _add(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        """Move each of the vectors ``rows`` by the sum of its slopes."""
+        order = np.argsort(rows)
+        rows = rows[order]
+        ends = np.flatnonzero(np.append(rows[1:] != rows[:-1], True))
+        # Sums up to each row's end, less those up to the end before.
+        sums = np.cumsum(np.ascontiguousarray(slopes.take(order, axis=0).T), axis=1, dtype=np.float64).take(ends, axis=1)
+        self._move(rows.take(ends), np.diff(sums, prepend=0).T.astype(np.float32))
 
+    def _move(self, rows: np.ndarray | slice, slopes: np.ndarray) -> None:
+        self.learned[rows] += np.einsum("ij,ij->i", slopes, slopes) / _UNITS
+        self.network.vectors[rows] += slopes * (self.rate / np.sqrt(1 + self.learned[rows]))[:, None]
 
-def _frequent_words(docs: DataFrame) -> np.ndarray:
-    """Hashes of the commonest words of all documents, sorted."""
+    def step(self, row: np.ndarray, at: np.ndarray) -> None:
+        vectors = self.network.vectors
+        inputs, hidden = self.network.hidden(row, at)
+        # Nodes at the top are on the way of many tokens: their products are made for all tokens at once.
+        above = hidden @ vectors[-_TOP:].T
+        slopes_above, back, rows, slopes = np.zeros_like(above), np.zeros_like(hidden), [], []
+        for which, nodes, turn, top in self.network.turns(row[at]):
+            if top:
+                slopes_above[which, nodes] = turn / (1 + np.exp(np.minimum(turn * above[which, nodes], 80)))
+                continue
+            own, node = hidden.take(which, axis=0), vectors.take(nodes, axis=0)
+            odds = turn * np.einsum("ij,ij->i", own, node)
+            slope = (turn / (1 + np.exp(np.minimum(odds, 80))))[:, None]
+            back[which] += slope * node
+            rows.append(nodes)
+            slopes.append(slope * own)
+        back += slopes_above @ vectors[-_TOP:]
+        back *= 1 - hidden * hidden  # 0 for the first value
+        # A word is a neighbour of up to four others.
+        first = at[0] - 2
+        outer = (back @ vectors[:_MIXING].T).reshape(len(at), len(_SIDES), _UNITS)
+        near = np.zeros((at[-1] + 3 - first, _UNITS), dtype=np.float32)
+        for k, side in enumerate(_SIDES):
+            near[at + (side - first)] += outer[:, k]
+        self._move(slice(0, _MIXING), inputs.T @ back)
+        self._move(slice(-_TOP, None), slopes_above.T @ hidden)
+        self._add(np.concatenate([_MIXING + row[first : at[-1] + 3], *rows]), np.concatenate([near, *slopes]))
+
+
+def _vocabulary(docs: DataFrame) -> Vocabulary:
+    """The words of all documents, counted."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            data = "\n".join(batch["text"]).encode("utf-8", "surrogatepass").lower().translate(None, b".,;:!?\"()")
-            words, n = np.unique(word_spans(data)[0], return_counts=True)
+            words, n = np.unique(_words("\n".join(batch["text"])), return_counts=True)
             yield pd.DataFrame({"word": words.view(np.int64), "n": n})
 
-    counted = docs.where("text IS NOT NULL").select("text").mapInPandas(count, "word long, n long")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(_FREQUENT)
-    return np.sort(np.array([r["word"] for r in top.collect()], dtype=np.int64).view(np.uint64))
+    counted = docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    # All rare words make one row, that of NULL.
+    own = F.when(F.col("n") >= OWN_TOKEN, F.col("word")).alias("own")
+    rows = counted.groupBy(own).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
+    rare, words = rows["own"].is_null().to_numpy(), rows["own"].fill_null(0).to_numpy().view(np.uint64)
+    n, distinct = rows["n"].to_numpy(), rows["words"].to_numpy()
+    return Vocabulary.of(words[~rare], n[~rare], int(n[rare].sum()), int(distinct[rare].sum()))
 
 
-def fit(docs: DataFrame) -> MaskedModel:
+def fit(docs: DataFrame) -> Network:
     """Train on all texts of ``docs``. Without any text the model stays as it starts."""
-    frequent = _frequent_words(docs)
+    docs = docs.where("text IS NOT NULL")
+    words = _vocabulary(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trainer, seen = _Trainer(Network.start()), 0
+        trainer = None
         for batch in batches:
+            trainer = trainer or _Trainer(Network.start(shared.value))
             for at in range(0, len(batch), 500):
-                row, places = _sequence([tokenize(t, frequent) for t in batch["text"].iloc[at : at + 500]])
+                row, places = _sequence([shared.value.tokenize(t) for t in batch["text"].iloc[at : at + 500]])
                 for k in range(0, len(places), _BATCH):
                     trainer.step(row, places[k : k + _BATCH])
-                seen += len(places)
-        if seen:
-            weights = trainer.weights.astype(np.float64)
-            yield pd.DataFrame({"k": np.arange(len(weights)), "total": weights * seen, "n": seen})
-
-    parts = docs.where("text IS NOT NULL").select("text").mapInPandas(train, "k int, total double, n long")
-    # As many rows as the network has weights.
-    rows = cut_lineage(parts.groupBy("k").agg((F.sum("total") / F.sum("n")).alias("w"))).collect()
-    if not rows:
-        return MaskedModel(frequent, Network.start())
-    weights = np.zeros(len(rows))
-    weights[[r["k"] for r in rows]] = [r["w"] for r in rows]
-    return MaskedModel(frequent, Network.of(weights))
-
-
-def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
+        if trainer:
+            # Only vectors that changed, some slices at a time.
+            for at in range(0, len(trainer.learned), 64 * _SLICE):
+                parts = []
+                for k in range(at, min(at + 64 * _SLICE, len(trainer.learned)), _SLICE):
+                    learned = trainer.learned[k : k + _SLICE]
+                    rows = np.flatnonzero(learned).astype(np.int32)
+                    vectors = trainer.network.vectors[k + rows]
+                    parts.append((k // _SLICE, rows.tobytes(), learned[rows].tobytes(), vectors.tobytes()))
+                yield pd.DataFrame(parts, columns=["slice", "rows", "learned", "vectors"])
+
+    def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for k, rows, learned, vectors in batch.itertuples(index=False):
+                weight, total = totals.setdefault(k, (np.zeros(_SLICE), np.zeros((_SLICE, _UNITS))))
+                at, own = np.frombuffer(rows, np.int32), np.frombuffer(learned, np.float32).astype(np.float64)
+                weight[at] += own
+                total[at] += own[:, None] * np.frombuffer(vectors, np.float32).reshape(-1, _UNITS)
+        for k, (weight, total) in totals.items():
+            rows = np.flatnonzero(weight).astype(np.int32)
+            mean = (total[rows] / weight[rows, None]).astype(np.float32)
+            yield pd.DataFrame({"slice": [k], "rows": [rows.tobytes()], "vectors": [mean.tobytes()]})
+
+    parts = docs.select("text").mapInPandas(train, "slice int, rows binary, learned binary, vectors binary")
+    model = Network.start(words)
+    # A few slices to a task, as one comes from every task that trained.
+    dealt = parts.repartition(1 + len(model.vectors) // (4 * _SLICE), "slice")
+    means = cut_lineage(dealt.mapInPandas(average, "slice int, rows binary, vectors binary"))
+    for k, rows, vectors in means.toLocalIterator(prefetchPartitions=True):
+        at = k * _SLICE + np.frombuffer(rows, np.int32)
+        model.vectors[at] = np.frombuffer(vectors, np.float32).reshape(-1, _UNITS)
+    return model
+
+
+def score(docs: DataFrame, model: Network) -> DataFrame:
     """Rows (doc_id, n_tokens, log_likelihood, per_token) for every row of ``docs``, from its whole text.
 
     ``log_likelihood`` is the sum of the tokens' log-probabilities given their
@@ -188,10 +305,10 @@ def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
-                texts = [tokenize(t, model.frequent) for t in part["text"]]
+                texts = [model.words.tokenize(t) for t in part["text"]]
                 sizes = np.array([len(t) for t in texts])
                 row, places = _sequence(texts)
-                each = model.network.log_probabilities(row, places)
+                each = model.log_probabilities(row, places)
                 total = np.bincount(np.repeat(np.arange(len(texts)), sizes), each, len(texts))
                 mean = pd.Series(total / np.maximum(sizes, 1)).where(sizes > 0, None)
                 yield pd.DataFrame(

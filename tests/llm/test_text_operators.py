@@ -166,6 +166,20 @@ def test_fluent_texts_score_above_shuffled_ones(spark, odd_docs, no_docs):
     assert masked_lm.score(odd_docs, masked_lm.fit(no_docs)).count() == odd_docs.count()
 
 
+def test_every_repeated_word_has_its_own_likelihood(spark):
+    # Made-up words: each "k...er" follows its own "a...", and ends like all the others.
+    pairs = [f"a{k} k{k}er" for k in range(400)]
+    docs = spark.createDataFrame([(k, " ".join(random.Random(k).sample(pairs, 400))) for k in range(40)], "doc_id long, text string")
+    model = masked_lm.fit(docs)
+    tokens = model.words.tokenize(" ".join(pairs))
+    assert len(set(tokens)) == 800 and len(model.words.own) == 800
+    row, places = masked_lm._sequence([np.array([t]) for t in range(1, len(model.words.parent) // 2 + 1)])
+    assert abs(np.exp(masked_lm.Network.start(model.words).log_probabilities(row, places)).sum() - 1) < 1e-3
+    swapped = [(0, "a1 k1er a2 k2er"), (1, "a1 k3er a2 k4er")]
+    scores = masked_lm.score(spark.createDataFrame(swapped, "doc_id long, text string"), model).collect()
+    assert len({r["per_token"] for r in scores}) == 2
+
+
 def test_quality_counts_and_verdicts(spark, odd_docs, no_docs):
     good = [(k, prose(k, 80) + ".", "en") for k in range(100)]
     # Made-up junk: symbols after each word, a repeated phrase, and too few words.
