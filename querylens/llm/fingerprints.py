@@ -5,8 +5,8 @@ hashes of its shingles below a fixed threshold, one in eight. As the threshold
 is the same for every text, sketches can be merged (by union) and show how much
 one text shares with another even if one of them is far longer.
 
-A text of up to 256 shingles keeps them all, as an eighth of a few would tell
-little. Compared with a longer text, only those below the threshold count.
+A text of up to 256 different shingles keeps them all, as an eighth of a few
+would tell little, however often it repeats them. Compared with a longer text, only those below the threshold count.
 
 Only Spark's own functions are used. They refer to their arguments many times,
 so store words and sketches in columns before passing them on.
@@ -39,14 +39,19 @@ def sketch(words: Column) -> Column:
     count = F.size(words)
     places = F.sequence(F.lit(0), count - SHINGLE_WORDS)
     each = F.transform(places, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE_WORDS))))
-    whole = count < SHINGLE_WORDS + KEPT_WHOLE
     hashes = (
         F.when(count == 0, F.array().cast("array<long>"))
         .when(count < SHINGLE_WORDS, F.array(F.xxhash64(words)))
-        .when(whole, each)
-        .otherwise(F.filter(each, lambda h: h < _THRESHOLD))
+        .otherwise(F.array_distinct(each))
     )
-    return F.concat(F.array(whole.cast("long")), F.array_sort(F.array_distinct(hashes)))
+
+    def keep(hashes: Column) -> Column:
+        whole = F.size(hashes) <= KEPT_WHOLE
+        kept = F.when(whole, hashes).otherwise(F.filter(hashes, lambda h: h < _THRESHOLD))
+        return F.concat(F.array(whole.cast("long")), F.array_sort(kept))
+
+    # As the only element of an array, the hashes are computed once for all uses.
+    return F.get(F.transform(F.array(hashes), keep), F.lit(0))
 
 
 def _hashes(own: Column, other: Column) -> Column:

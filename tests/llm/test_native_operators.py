@@ -104,3 +104,14 @@ def test_sketches_estimate_shared_shingles(spark):
     ).first()
     for value, wanted in zip(got, (1 / 3, 0.5, 1, 1, 1, 0, 2 / 3)):
         assert abs(value - wanted) < 0.1
+
+
+def test_long_texts_of_few_shingles_keep_them_all(spark):
+    line = [f"w{k}" for k in range(31)]
+    texts = (" ".join(line * 32), " ".join((line[:-1] + ["other"]) * 32))
+    df = spark.createDataFrame([texts], "a string, b string")
+    df = df.withColumns({c: fingerprints.words(F.col(c)) for c in df.columns})
+    df = df.withColumns({c: fingerprints.sketch(F.col(c)) for c in df.columns})
+    size, whole, like = df.select(F.size("a"), F.get("a", F.lit(0)), fingerprints.likeness(F.col("a"), F.col("b"))).first()
+    # Five of the 31 shingles hold the changed word.
+    assert (size, whole, like) == (32, 1, 26 / 36)
