@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querylens.llm import chat, fingerprints, language_id, masked_lm, mixing, ngram_jaccard, pieces, pii, quality, toxicity
+from querylens.llm import chat, fingerprints, language_id, masked_lm, mixing, ngram_jaccard, pieces, pii, quality, structure, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,6 +71,11 @@ def formatted_conversations(events: DataFrame) -> DataFrame:
     )
 
 
+def repaired_conversations(messages: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and the repaired text's digest of every conversation."""
+    return structure.summarize(structure.repair(messages))
+
+
 def compared_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprints of texts and their edited forms, with the likeness to these and to the next text.
 
