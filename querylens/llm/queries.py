@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querylens.llm import chat, fingerprints, language_id, masked_lm, mixing, ngram_jaccard, pieces, pii, quality, structure, toxicity
+from querylens.llm import alignment, chat, fingerprints, language_id, masked_lm, mixing, ngram_jaccard, pieces, pii, quality, structure, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -120,3 +120,12 @@ def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The piece ids of every document."""
     return pieces.encode(_table(spark, data_dir, "documents"), pieces.Vocabulary.load(pieces.default_model()))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies share out every document, and how well the corpus supports their links."""
+    aligned = alignment.align(_table(spark, data_dir, "documents"), *alignment.default_tokenizers())
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return alignment.with_support(aligned.withColumn("groups", digest)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", F.col("support").alias("count_sum"), F.col("groups").alias("groups_sha256")
+    )
