@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querylens.llm.joins import MOST_ROWS
+from querylens.llm.joins import MOST_ROWS, join_counted
 from querylens.llm.tables import stored
 
 # How byte-level vocabularies split a text before they merge bytes.
@@ -131,10 +131,10 @@ def shared_cuts(a: np.ndarray, b: np.ndarray, starts: np.ndarray) -> np.ndarray:
     while (low < high).any():
         low, high = low[low < high], high[low < high]
         at = _near_middle(a, b, low, high)
-        split = at >= 0
-        at = at[split]
+        low, at, high = low[at >= 0], at[at >= 0], high[at >= 0]
         cuts.append(at)
-        low, high = np.concatenate([low[split], at + 1]), np.concatenate([at, high[split]])
+        # Both halves side by side: neighbours in the text stay neighbours here, which keeps bisection fast.
+        low, high = np.column_stack([low, at + 1]).ravel(), np.column_stack([at, high]).ravel()
     return np.sort(np.concatenate(cuts))
 
 
@@ -260,24 +260,15 @@ def with_support(aligned: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     A pair's support is the number of texts that link it. ``n_best`` counts the
     links whose pair has the highest support of all with its id of the first
     tokenizer, equal ones included; ``support`` sums over all links.
-
-    Pairs in more than one in ``most_rows`` of all lists of links are at most that many.
-    They are broadcast, and only the rest is joined by a shuffle.
     """
     table = stored(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned")
     links = table.select("row", F.inline("links"))
-    counts = stored(links.groupBy("a", "b").agg(F.count("*").alias("texts")), "pairs")
-    total, pairs = counts.agg(F.coalesce(F.sum("texts"), F.lit(0)), F.count("*")).first()
-    most = counts.groupBy("a").agg(F.max("texts").alias("most"))
-    judged = counts.join(most, "a").select("a", "b", "texts", (F.col("texts") == F.col("most")).alias("best"))
-    often = F.lit(pairs <= most_rows) | (F.col("texts") > total / most_rows)
-    frequent = F.broadcast(judged.where(often))
-    known = links.join(frequent, ["a", "b"])
-    if pairs > most_rows:
-        rest = links.join(frequent.select("a", "b"), ["a", "b"], "left_anti").join(judged.where(~often), ["a", "b"])
-        known = known.unionByName(rest)
+    counts = stored(links.groupBy("a", "b").agg(F.count("*").alias("n_rows")), "pairs")
+    most = counts.groupBy("a").agg(F.max("n_rows").alias("most"))
+    judged = counts.join(most, "a").select("a", "b", "n_rows", (F.col("n_rows") == F.col("most")).alias("best"))
+    known = join_counted(links, judged, ["a", "b"], most_rows)
     sums = known.groupBy("row").agg(
-        F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"), F.sum(F.col("n") * F.col("texts")).alias("support")
+        F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"), F.sum(F.col("n") * F.col("n_rows")).alias("support")
     )
     return (
         table.drop("links")

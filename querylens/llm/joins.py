@@ -1,4 +1,4 @@
-"""Joins whose smaller side is broadcast only if it was counted and is small."""
+"""Joins that broadcast only what was counted and is small."""
 
 from __future__ import annotations
 
@@ -15,3 +15,19 @@ def if_small_broadcast(stored: DataFrame, most_rows: int = MOST_ROWS) -> DataFra
     A larger one is joined by a shuffle.
     """
     return F.broadcast(stored) if stored.count() <= most_rows else stored
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, on: list[str], most_rows: int = MOST_ROWS) -> DataFrame:
+    """Inner join of ``rows`` with ``counted``, which has one row for each key and, as ``n_rows``, how many of ``rows`` have it.
+
+    At most ``most_rows`` keys can each have more than one in ``most_rows`` of all
+    rows. Only these are broadcast, which splits their rows over all tasks. The
+    others are joined by a shuffle, where none is large enough to hold up its task.
+    """
+    keys, total = counted.agg(F.count("*"), F.coalesce(F.sum("n_rows"), F.lit(0))).first()
+    if keys <= most_rows:
+        return rows.join(F.broadcast(counted), on)
+    often = F.col("n_rows") > total / most_rows
+    frequent = F.broadcast(counted.where(often))
+    rest = rows.join(frequent.select(*on), on, "left_anti").join(counted.where(~often), on)
+    return rows.join(frequent, on).unionByName(rest)

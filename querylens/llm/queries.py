@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querylens.llm import alignment, chat, fingerprints, language_id, masked_lm, mixing, ngram_jaccard, pieces, pii, quality, structure, toxicity
+from querylens.llm import alignment, chat, fingerprints, language_id, line_dedup, masked_lm, mixing, ngram_jaccard, pieces, pii, quality, structure, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -129,3 +129,9 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.with_support(aligned.withColumn("groups", digest)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", F.col("support").alias("count_sum"), F.col("groups").alias("groups_sha256")
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that a document with a smaller id has, as a digest of the text left."""
+    kept = line_dedup.LineIndex.empty(spark).add(_table(spark, data_dir, "documents"))[1]
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
