@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querylens.llm import alignment, chat, fingerprints, language_id, line_dedup, masked_lm, mixing, ngram_jaccard, pieces, pii, quality, structure, toxicity
+from querylens.llm import (
+    alignment, chat, fingerprints, language_id, line_dedup, masked_lm, mixing,
+    ngram_jaccard, pieces, pii, quality, structure, toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -181,12 +181,19 @@ def test_every_repeated_word_has_its_own_likelihood(spark):
 
 
 def test_quality_counts_and_verdicts(spark, odd_docs, no_docs):
-    good = [(k, prose(k, 80) + ".", "en") for k in range(100)]
-    # Made-up junk: symbols after each word, a repeated phrase, and too few words.
-    junk = [(100, " ".join(w + "&&&###" for w in prose(1, 60).split()), "en"), (101, "a b c d e " * 9, "en"), (102, "a b", "en")]
+    words = [random.Random(k).choices(prose(1, 18).split(), k=120) for k in range(101)]
+    good = [(k, " ".join(w) + ".", "en") for k, w in enumerate(words[:100])]
+    # Made-up junk: symbols after each word, a repeated phrase, too few words, and words that the language lacks.
+    junk = [
+        (100, " ".join(w + "&&&###" for w in words[100]), "en"), (101, "a b c d e " * 9, "en"), (102, "a b", "en"),
+        (103, " ".join(w[::-1] for w in words[100]), "en"),
+    ]
     docs = spark.createDataFrame(good + junk, "doc_id long, text string, lang string")
-    rows = {r["doc_id"]: r for r in quality.judge(docs, quality.references(docs)).collect()}
-    assert [k for k, r in rows.items() if r["kept"] is False and k >= 100] == [100, 101, 102]
-    assert rows[101]["n_repeat_words"] == 45 and rows[101]["base_failed"] and not rows[100]["base_failed"]
+    limits = quality.Limits()
+    rows = {r["doc_id"]: r for r in quality.judge(docs, quality.references(docs.where("doc_id < 100")), limits).collect()}
+    assert [k for k, r in rows.items() if not r["kept"]] == [100, 101, 102, 103]
+    assert rows[100]["char_distance"] > limits.char_distance and not rows[100]["base_failed"]
+    assert rows[103]["char_distance"] <= limits.char_distance < 1 and rows[103]["word_distance"] > limits.word_distance
+    assert rows[101]["n_repeat_words"] == 45 and rows[101]["base_failed"] and not rows[103]["base_failed"]
     assert quality.text_counts("a b\n \na b\nc\x0b#d ü") == (7, 8, 1, 1, 0)
     assert quality.judge(odd_docs, quality.references(no_docs)).count() == odd_docs.count()
