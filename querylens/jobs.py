@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from querylens.config import DEFAULT_AS_OF, DEFAULT_CONFIG, DEFAULT_PREVIOUS_AS_OF, Config, day_of, utc, window_start
 from querylens.operators import activity, catalog, identity, rollups
-from querylens.plans import access, lineage, performance, reports, usage, workload
+from querylens.plans import access, aliases, lineage, performance, reports, usage, workload
 from querylens.sources import foreign, ingest
 from querylens.sources.state import upsert
 from querylens.sources.store import ModelStore, input_fingerprint, stamp
@@ -168,6 +168,13 @@ def unresolved_logins(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_
     return per_login.join(missing, "user_email", "left_semi").select("user_email", "query_count", "last_seen_ts")
 
 
+def login_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HR addresses with names like those of unresolved logins, to choose new aliases from."""
+    return aliases.alias_suggestions(
+        unresolved_logins(spark, data_dir), employees_by_email(spark, data_dir), login_identity(spark, data_dir)
+    )
+
+
 def adapt_access_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return foreign.adapt_access_history(_inputs(spark, data_dir).access_history)
 
@@ -692,6 +699,12 @@ def cleanup_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def migration_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waves of a platform migration, so that every table moves after those it is built from."""
+    inp = _inputs(spark, data_dir)
+    return lineage.migration_waves(inp.query_log, inp.table_accesses, migration_order(spark, data_dir), DEFAULT_AS_OF)
+
+
 def tables_queried_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joins to suggest between the tables that an assistant may use."""
     inp = _inputs(spark, data_dir)

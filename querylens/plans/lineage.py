@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from querylens.config import DEFAULT_CONFIG, Config
 from querylens.operators.activity import created_between, finished, one_row_per_query, user_table_accesses
+from querylens.operators.graph import levels, mutual_groups
 from querylens.plans.reports import cleanup_candidates
 from querylens.schemas import TK
 from querylens.sources.store import cut_lineage
@@ -65,3 +66,53 @@ def cleanup_dependents(
     return dependents.join(described, list(names), "left").select(
         *TK, *names, "distance", "dependent_status", "dependent_owner"
     )
+
+
+def current_sources(log: DataFrame, accesses: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
+    """(built, source): for each of ``tables``, the others of them that its latest build read.
+
+    A table's latest build is the last finished query that wrote it, by creation
+    time and then query id. Keys match exactly.
+    """
+    queries = created_between(finished(log), None, as_of).select("query_id", "create_time")
+    listed = tables.select(*TK)
+    writes = accesses.where("is_output").join(listed, list(TK), "left_semi").select("query_id", F.struct(*TK).alias("built"))
+    build = F.max(F.struct("create_time", "query_id"))["query_id"]
+    latest = writes.join(queries, "query_id").groupBy("built").agg(build.alias("query_id"))
+    reads = accesses.where("NOT is_output").join(listed, list(TK), "left_semi").select("query_id", F.struct(*TK).alias("source"))
+    return latest.join(reads, "query_id").where("built != source").select("built", "source").distinct()
+
+
+def migration_waves(log: DataFrame, accesses: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
+    """The wave in which each of ``tables`` moves to another platform: after all tables that it is built from.
+
+    Tables that are built from each other, directly or through chains, form a
+    group and move together. ``source_count`` counts a table's own sources.
+    """
+    # Groups are named for their smallest full name; the key tells apart names with dots in their parts.
+    node = F.struct(F.concat_ws(".", *TK).alias("name"), *TK)
+    nodes = cut_lineage(tables.select(node.alias("node")))
+    edges = cut_lineage(
+        current_sources(log, accesses, tables, as_of).select(
+            F.struct(F.concat_ws(".", "built.*").alias("name"), "built.*").alias("node"),
+            F.struct(F.concat_ws(".", "source.*").alias("name"), "source.*").alias("source"),
+        )
+    )
+    groups = cut_lineage(mutual_groups(nodes, edges))
+    of_source = groups.toDF("source", "source_group")
+    between = edges.join(groups, "node").join(of_source, "source").where("group != source_group")
+    waves = levels(groups.select(F.col("group").alias("node")).distinct(), between.select(F.col("group").alias("node"), F.col("source_group").alias("source")))
+    sizes = groups.groupBy("group").agg(F.count("*").alias("group_size"))
+    sources = edges.groupBy("node").agg(F.count("*").alias("source_count"))
+    return (
+        groups.join(waves.withColumnRenamed("node", "group"), "group")
+        .join(sizes, "group")
+        .join(sources, "node", "left")
+        .select(
+            *(F.col(f"node.{c}").alias(c) for c in TK),
+            F.col("level").alias("wave"),
+            F.col("group.name").alias("group_name"),
+            "group_size",
+            F.coalesce("source_count", F.lit(0).cast("long")).alias("source_count"),
+        )
+    )

@@ -21,7 +21,7 @@ from querylens.operators.activity import accesses_in_id_range, created_between,
 from querylens.operators.catalog import latest_model_metadata, snapshot_table_inventory
 from querylens.operators.rollups import TABLE_ROLLUP_COLUMNS, table_rollup
 from querylens.schemas import TABLE_USAGE, TK
-from querylens.sources.foreign import adapt_access_history
+from querylens.sources.foreign import ACCESS_HISTORY_MAPPING, LogMapping, adapt_log
 
 COUNTERS = (
     "total_query_count",
@@ -214,14 +214,15 @@ def refresh_table_usage(
     return _describe(folded, inventory, metadata, as_of, cfg).select(*TABLE_USAGE.fieldNames())
 
 
-def foreign_table_usage(history: DataFrame, as_of: datetime, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Per-table usage from another platform's access history, after mapping it.
+def mapped_table_usage(
+    export: DataFrame, mapping: LogMapping, as_of: datetime, cfg: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Per-table usage from another platform's exported log, whose columns ``mapping`` names.
 
     Only objects of domain ``Table`` in the 180-day window count; users are the
-    lower-cased exported handles.
+    lower-cased exported logins.
     """
-    rows = adapt_access_history(history)
-    rows = rows.where(
+    rows = adapt_log(export, mapping).where(
         (F.col("object_domain") == F.lit("Table"))
         & (F.col("create_time") >= ts_lit(window_start(as_of, cfg.backfill_days)))
         & (F.col("create_time") <= ts_lit(as_of))
@@ -237,6 +238,11 @@ def foreign_table_usage(history: DataFrame, as_of: datetime, cfg: Config = DEFAU
     )
 
 
+def foreign_table_usage(history: DataFrame, as_of: datetime, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Per-table usage from an access history with nested lists of the objects read and written."""
+    return mapped_table_usage(history, ACCESS_HISTORY_MAPPING, as_of, cfg)
+
+
 def table_usage_by_day(
     log: DataFrame, accesses: DataFrame, as_of: datetime, cfg: Config = DEFAULT_CONFIG
 ) -> DataFrame:
