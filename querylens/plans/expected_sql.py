@@ -609,7 +609,9 @@ ACCESS_EVENTS = """
     FROM table_accesses a
     JOIN (SELECT DISTINCT query_id, create_time, usr, source, query_state FROM query_log) l USING (query_id)"""
 
-_SPLIT = r"""regexp_split_to_array(o.object_name, '\.(?=(?:[^"]*"[^"]*")*[^"]*$)')"""
+# Three parts between dots outside double quotes; names of another form give empty parts.
+_NAME = r'^{0}\.{0}\.{0}$'.format(r'((?:"[^"]*"|[^."])*)')
+_SPLIT = "[" + ", ".join(f"regexp_extract(o.object_name, '{_NAME}', {k})" for k in (1, 2, 3)) + "]"
 
 
 def _part(i: int) -> str:
@@ -733,6 +735,8 @@ def all_queries() -> dict[str, str]:
         "cleanup_candidates_never_queried": CLEANUP_NEVER_QUERIED,
         "dropped_tables": DROPPED_TABLES,
         "usage_status_changes": USAGE_STATUS_CHANGES,
+        "adapt_access_history": ADAPT_ACCESS_HISTORY,
+        "foreign_table_usage": FOREIGN_TABLE_USAGE,
         "user_access_backfill": user_access(),
         "login_table_rollup": login_rollup(*RANGE, end_op="<"),
         "user_access_refresh": user_access_refresh(),
