@@ -10,6 +10,7 @@ storage, so the result's lineage starts at the stored files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from functools import reduce
 
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 
 from querylens.config import DEFAULT_AS_OF, DEFAULT_CONFIG, DEFAULT_PREVIOUS_AS_OF, Config, day_of, utc, window_start
 from querylens.operators import activity, catalog, identity, rollups
-from querylens.plans import access, aliases, lineage, performance, reports, usage, workload
+from querylens.plans import access, aliases, lineage, performance, reports, trends, usage, workload
 from querylens.sources import foreign, ingest
+from querylens.sources.daily import extend_days
 from querylens.sources.state import upsert
 from querylens.sources.store import ModelStore, input_fingerprint, stamp
 from querylens.sources.tables import Inputs
-from querylens.schemas import TABLE_USAGE_KEY, TK
+from querylens.schemas import DAILY_PERFORMANCE, TABLE_USAGE_KEY, TK
 
 # Defaults of the time-range rollups and the replays.
 RANGE_START = utc(2024, 6, 1)
@@ -31,6 +33,11 @@ RANGE_END = utc(2024, 7, 1)
 USAGE_REPLAY_START = utc(2024, 6, 17, 12)
 MONTH_REPLAY_START = utc(2024, 6, 1, 12)
 NEWLY_SEEN_SINCE = date(2024, 6, 25)
+# Daily runs of which those from June 11 to 20 were missed.
+CATCH_UP_RUNS = tuple(utc(2024, 6, day, 12) for day in (*range(1, 11), *range(21, 31))) + (DEFAULT_AS_OF,)
+# The longest time between a query's end and its row in the log that catching up allows for.
+LOGGED_WITHIN = timedelta(days=3)
+PERFORMANCE_GAP_START = utc(2024, 6, 18, 12)
 INVENTORY_D0 = date(2024, 6, 24)
 INVENTORY_D1 = date(2024, 7, 1)
 
@@ -458,6 +465,56 @@ def user_access_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return state
 
 
+def catch_up_access_run(
+    store: ModelStore,
+    inp: Inputs,
+    as_of: datetime,
+    first_created: datetime,
+    logged_within: timedelta = LOGGED_WITHIN,
+) -> DataFrame:
+    """Add every finished query that the log has by ``as_of`` and no earlier run added, however late it came.
+
+    Each run first stores the queries that it adds. The next ones leave those out, so
+    a query counts once whatever the schedule, and a run that was stopped goes
+    on with the same queries. Runs look back over queries that ended up to
+    ``logged_within`` before the last run. Without new queries nothing is written.
+    """
+    done = store.committed("user_access", as_of)
+    if done is not None:
+        return done
+    last_run = store.last_run("user_access", as_of)
+    queries = store.committed("added_queries", as_of)
+    if queries is None:
+        since = None if last_run is None else last_run - logged_within
+        queries = access.logged_queries(inp.query_log, first_created, since, as_of)
+        added = None if since is None else store.read_since("added_queries", since)
+        if added is not None:
+            queries = queries.join(added.select("query_id"), "query_id", "left_anti")
+        queries = store.commit(queries, "added_queries", as_of)
+    previous = store.read_previous("user_access", as_of)
+    if previous is not None and queries.isEmpty():
+        return previous
+    state = access.add_queries(
+        previous, queries, inp.table_accesses, inp.employees, inp.role_grants, inp.roles, inp.login_aliases
+    )
+    return store.commit(state, "user_access", as_of)
+
+
+def user_access_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    runs: Sequence[datetime] = CATCH_UP_RUNS,
+    store: ModelStore | None = None,
+) -> DataFrame:
+    """The access model after ``runs`` with a gap of ten days, in which long queries are logged late."""
+    inp = _inputs(spark, data_dir)
+    store = store or ModelStore.in_session(spark)
+    first_created = window_start(runs[0], DEFAULT_CONFIG.backfill_days)
+    for as_of in runs:
+        state = catch_up_access_run(store, inp, as_of, first_created)
+    return state
+
+
 def reenrich_user_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-apply current identity data to the refreshed state and store it as the current state."""
     inp = _inputs(spark, data_dir)
@@ -667,6 +724,35 @@ def daily_performance_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return state
 
 
+def daily_performance_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    runs: Sequence[datetime] = (PERFORMANCE_GAP_START, DEFAULT_AS_OF),
+    store: ModelStore | None = None,
+) -> DataFrame:
+    """The performance model after ``runs``, however far apart: each recomputes only the dates that gained queries.
+
+    A run stores those dates alone; all others stay in the files that earlier
+    runs wrote. Without new queries nothing is written.
+    """
+    inp = _inputs(spark, data_dir)
+    store = store or ModelStore.in_session(spark)
+    model = "performance_by_date"
+    first_created = window_start(runs[0], DEFAULT_CONFIG.backfill_days)
+    for as_of in runs:
+        if store.committed(model, as_of) is not None:
+            continue
+        last_run, dates = store.last_run(model, as_of), None
+        if last_run is not None:
+            dates = performance.dates_with_new_queries(inp.query_log, first_created, last_run, as_of)
+        if dates != []:
+            rows = performance.performance_of_dates(
+                inp.query_log, inp.employees, inp.role_grants, inp.roles, first_created, as_of, dates
+            )
+            store.commit(rows, model, as_of)
+    return store.read_newest_parts(model, runs[-1]).select(*DAILY_PERFORMANCE.fieldNames(), "computed_at")
+
+
 def capacity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.capacity_report(daily_performance_backfill(spark, data_dir))
 
@@ -721,6 +807,43 @@ def peak_concurrency(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
     return workload.peak_concurrency(_inputs(spark, data_dir).query_log, as_of)
 
 
+# ---------------------------------------------------------------- moving spans
+
+
+def team_latency_by_span(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    spans: tuple[int, ...] = trends.SPANS,
+    store: ModelStore | None = None,
+) -> DataFrame:
+    """Teams' latency over several spans. A ``store`` with earlier runs reads only the log of the days since."""
+    inp = _inputs(spark, data_dir)
+
+    def summarize(start: datetime, end: datetime) -> DataFrame:
+        logins = identity.log_logins(activity.created_between(inp.query_log, start, end))
+        ident = identity.resolve_identity(logins, inp.employees, inp.role_grants, inp.roles, inp.login_aliases)
+        return trends.team_latency_days(inp.query_log, ident, start, end)
+
+    first = day_of(as_of) - timedelta(days=max(spans) - 1)
+    days = extend_days(store or ModelStore.in_session(spark), "team_latency_days", first, as_of, summarize)
+    return trends.team_latency_by_span(days, day_of(as_of), spans)
+
+
+def table_audience_trend(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 90, store: ModelStore | None = None
+) -> DataFrame:
+    """Tables' users over several spans, day by day. A ``store`` with earlier runs reads only the log of the days since."""
+    inp = _inputs(spark, data_dir)
+
+    def summarize(start: datetime, end: datetime) -> DataFrame:
+        return trends.table_users_by_day(inp.query_log, inp.table_accesses, start, end)
+
+    first = day_of(as_of) - timedelta(days=days + max(trends.SPANS) - 2)
+    users = extend_days(store or ModelStore.in_session(spark), "table_users_by_day", first, as_of, summarize)
+    return trends.table_audience_trend(users, day_of(as_of), days)
+
+
 # ---------------------------------------------------------------- all models
 
 

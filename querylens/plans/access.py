@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querylens.config import DEFAULT_CONFIG, EPOCH, Config, window_start
-from querylens.functions.columns import null_safe_on
-from querylens.operators.activity import accesses_in_id_range, created_between, slice_by_time, user_events
+from querylens.functions.columns import null_safe_on, ts_lit
+from querylens.operators.activity import (
+    LOG_EVENT_COLUMNS, accesses_in_id_range, created_between, finished, one_row_per_query, slice_by_time, user_events,
+)
 from querylens.operators.identity import enrich, log_logins, resolve_identity
 from querylens.operators.rollups import LOGIN_ROLLUP_COLUMNS, login_table_rollup
 from querylens.schemas import USER_ACCESS, USER_ACCESS_KEY
@@ -169,6 +171,35 @@ def refresh_user_access(
     return merge_access(previous, delta, identity)
 
 
+def logged_queries(log: DataFrame, first_created: datetime, ended_after: datetime | None, as_of: datetime) -> DataFrame:
+    """One row per finished query that was created from ``first_created`` on and has ended by ``as_of``."""
+    rows = created_between(finished(log), first_created, as_of).where(F.col("end_time") <= ts_lit(as_of))
+    if ended_after is not None:
+        rows = rows.where(F.col("end_time") > ts_lit(ended_after))
+    return one_row_per_query(rows.select(*LOG_EVENT_COLUMNS, "end_time"))
+
+
+def add_queries(
+    previous: DataFrame | None,
+    queries: DataFrame,
+    accesses: DataFrame,
+    employees: DataFrame,
+    grants: DataFrame,
+    roles: DataFrame,
+    aliases: DataFrame | None,
+    cfg: Config = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Next access state: the activity of exactly these stored ``queries`` added to ``previous``, or a first state.
+
+    Only the logins of these queries are looked up again.
+    """
+    delta = cut_lineage(login_activity(queries, accesses_in_id_range(queries, accesses), None, None, cfg))
+    identity = identity_for(delta, employees, grants, roles, aliases, cfg)
+    if previous is None:
+        return enrich(delta, identity).select(*USER_ACCESS.fieldNames())
+    return merge_access(previous, delta, identity)
+
+
 def reenrich_user_access(
     state: DataFrame,
     employees: DataFrame,

@@ -12,13 +12,13 @@ one sketch per task on the shuffle rather than all of its rows.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querylens.config import DEFAULT_CONFIG, Config, as_utc, day_of, window_start
-from querylens.functions.columns import login, null_safe_on, source_or_unknown, utc_date, utc_midnight
+from querylens.functions.columns import login, null_safe_on, source_or_unknown, ts_lit, utc_date, utc_midnight
 from querylens.operators.activity import created_between, one_row_per_query, slice_by_time, with_event_date
 from querylens.operators.identity import enrich, log_logins, resolve_identity
 from querylens.schemas import DAILY_PERFORMANCE, DAILY_PERFORMANCE_KEY, MEASURES
@@ -189,6 +189,38 @@ def daily_performance(
     )
 
 
+def counted_queries(log: DataFrame, first_created: datetime, as_of: datetime) -> DataFrame:
+    """Log rows with a login that were created from ``first_created`` on and have ended by ``as_of``."""
+    rows = created_between(log.where(F.col("usr").isNotNull()), first_created, as_of)
+    return rows.where(F.col("end_time") <= ts_lit(as_of))
+
+
+def dates_with_new_queries(log: DataFrame, first_created: datetime, last_run: datetime, as_of: datetime) -> list[date]:
+    """The UTC dates, a few hundred at most, of queries that ended or were created since ``last_run``."""
+    since = (F.col("create_time") > ts_lit(last_run)) | (F.col("end_time") > ts_lit(last_run))
+    rows = counted_queries(log, first_created, as_of).where(since)
+    return sorted(r["day"] for r in rows.select(utc_date(F.col("create_time")).alias("day")).distinct().collect())
+
+
+def performance_of_dates(
+    log: DataFrame,
+    employees: DataFrame,
+    grants: DataFrame,
+    roles: DataFrame,
+    first_created: datetime,
+    as_of: datetime,
+    dates: list[date] | None = None,
+    cfg: Config = DEFAULT_CONFIG,
+) -> DataFrame:
+    """The model's rows of whole ``dates`` (all if None), with the run's clock as ``computed_at``."""
+    rows = counted_queries(log, first_created, as_of)
+    if dates is not None:
+        start, end = utc_midnight(dates[0]), utc_midnight(dates[-1] + timedelta(days=1))
+        rows = created_between(rows, start, end, end_inclusive=False).where(utc_date(F.col("create_time")).isin(dates))
+    rollup = daily_performance_between(rows, employees, grants, roles, None, None, None, cfg)
+    return rollup.withColumn("computed_at", ts_lit(as_of))
+
+
 def replace_keys(previous: DataFrame, recomputed: DataFrame, keys) -> DataFrame:
     """Every recomputed row plus every stored row whose key was not recomputed."""
     rk = recomputed.select(*keys)

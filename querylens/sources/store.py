@@ -19,6 +19,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ PARTITIONING = {
     "daily_performance": ["date"],
     "user_events": ["event_date"],
     "query_rows": ["event_date"],
+    "performance_by_date": ["date"],
 }
 
 MODEL_SCHEMAS = {
@@ -214,6 +216,28 @@ class ModelStore:
         writer.parquet(loc)
         return self._read_at(model, loc, df.schema)
 
+    def last_run(self, model: str, as_of: datetime) -> datetime | None:
+        """The clock of the latest complete state strictly before ``as_of``."""
+        earlier = [st for st, _ in self.versions(model) if st < stamp(as_of)]
+        return datetime.strptime(earlier[-1] + "+0000", "%Y%m%dT%H%M%S%f%z") if earlier else None
+
+    def read_since(self, model: str, start: datetime) -> DataFrame | None:
+        """The rows of all complete versions from ``start`` on together, for tables that hold only what each run added."""
+        folders = [self.folder(model, name) for st, name in self.versions(model) if st >= stamp(start)]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def read_newest_parts(self, model: str, as_of: datetime) -> DataFrame | None:
+        """Each partition from the newest version up to ``as_of`` that has it, for tables whose runs write only some partitions."""
+        newest = {}
+        for st, name in self.versions(model):
+            if st <= stamp(as_of):
+                newest |= {part: name for part in self._fs.children(self.folder(model, name)) if "=" in part}
+        parts: dict[str, list[str]] = {}
+        for part, name in newest.items():
+            parts.setdefault(self.folder(model, name), []).append(part)
+        read = [self.spark.read.option("basePath", f).parquet(*(f"{f}/{p}" for p in ps)) for f, ps in parts.items()]
+        return reduce(DataFrame.unionByName, read) if read else None
+
     def _read_at(self, model: str, loc: str, schema=None) -> DataFrame:
         """The table stored at ``loc``; a model's state is given the columns of its current layout."""
         # A partitioned table without rows has no files to take columns from.
