@@ -691,6 +691,15 @@ DORMANT_LOGINS = f"""
     WHERE DATE '2024-07-01' - {utc_day('q.last_seen_ts')} > 30"""
 
 
+SENSITIVE_ACCESS = f"""
+    SELECT l.query_id, l.create_time, l.query_state, l.source, lower(l.usr), i.user_type, i.employee_name, i.cost_center, i.roles,
+           a.catalog_name, a.schema_name, a.table_name, a.is_output, a.physical_bytes
+    FROM table_accesses a JOIN (SELECT DISTINCT query_id, create_time, query_state, source, usr FROM query_log) l USING (query_id)
+    JOIN ({LATEST_METADATA}) m ON (m.database_name, m.schema_name, m.alias) = (lower(catalog_name), lower(a.schema_name), lower(table_name))
+    LEFT JOIN ({identity()}) i ON i.user_email IS NOT DISTINCT FROM lower(l.usr)
+    WHERE list_contains(m.tags, 'pii')"""
+
+
 def all_queries() -> dict[str, str]:
     """Statements keyed by job name, for every job whose result SQL can state."""
     perf_all_time = performance(None, None, all_time=True)
@@ -762,6 +771,7 @@ def all_queries() -> dict[str, str]:
         "daily_performance_refresh": daily_performance_refresh(),
         "daily_performance_refresh_aligned": daily_performance_refresh(aligned=True),
         "stream_daily_performance": perf_all_time,
+        "stream_sensitive_access": SENSITIVE_ACCESS,
         "capacity_report": CAPACITY_REPORT,
         "resource_group_latency_percentiles": RESOURCE_GROUP_PERCENTILES,
         "table_usage_by_day": TABLE_USAGE_BY_DAY,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from querylens import schemas
 from querylens.sources.store import ModelStore
 from querylens.sources.tables import Inputs
-from querylens.streaming import log_streams
+from querylens.streaming import log_streams, sensitive_access
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -59,3 +59,22 @@ def stream_user_access(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_streams.user_access_from_stream(
         store, inp.employees, inp.role_grants, inp.roles, inp.login_aliases
     )
+
+
+def stream_sensitive_access(spark: SparkSession, data_dir: str, tag: str = "pii") -> DataFrame:
+    """The audit trail of all accesses to tables with ``tag``."""
+    inp = Inputs.from_dir(spark, data_dir)
+    store = ModelStore.in_session(spark)
+    q = sensitive_access.audit_sensitive_access(
+        log_streams.read_log_stream(spark, _path(data_dir, "query_log")),
+        log_streams.read_access_stream(spark, _path(data_dir, "table_accesses")),
+        sensitive_access.sensitive_tables(inp.model_metadata, tag),
+        inp.employees,
+        inp.role_grants,
+        inp.roles,
+        inp.login_aliases,
+        store,
+        f"{store.root}/_checkpoints/sensitive_access",
+    )
+    q.awaitTermination()
+    return sensitive_access.read_audit(store)

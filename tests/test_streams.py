@@ -10,7 +10,7 @@ from helpers import assert_same, duck
 from querylens.plans import expected_sql
 from querylens.sources.store import ModelStore
 from querylens.sources.tables import Inputs
-from querylens.streaming import log_streams
+from querylens.streaming import jobs, log_streams, sensitive_access
 
 STATEMENTS = expected_sql.all_queries()
 
@@ -98,3 +98,29 @@ def test_stream_query_log_dedup(spark, stream_dirs):
 
     out = spark.read.schema(schemas.QUERY_LOG).parquet(table)
     assert_same(out, duck(src), STATEMENTS["stream_query_log_dedup"])
+
+
+def test_sensitive_access_in_any_order_and_with_restart(spark, stream_dirs):
+    src, work, _, _, log_chunks, acc_chunks = stream_dirs
+    inp = Inputs.from_dir(spark, src)
+    store = ModelStore(spark, os.path.join(work, "audit"))
+    log_dir, acc_dir = os.path.join(work, "audit_log"), os.path.join(work, "audit_acc")
+    for folder in (log_dir, acc_dir):
+        os.makedirs(folder)
+    written = []
+    for upto in (2, 4, 4):
+        feed(log_chunks, log_dir, upto)
+        feed(acc_chunks, acc_dir, upto)
+        sensitive_access.audit_sensitive_access(
+            log_streams.read_log_stream(spark, log_dir, 1), log_streams.read_access_stream(spark, acc_dir, 1),
+            sensitive_access.sensitive_tables(inp.model_metadata), inp.employees, inp.role_grants, inp.roles, inp.login_aliases,
+            store, os.path.join(work, "audit_checkpoint"),
+        ).awaitTermination()
+        written.append(sensitive_access.read_audit(store).count())
+    assert 0 < written[0] < written[1] == written[2]
+    assert_same(sensitive_access.read_audit(store), duck(src), expected_sql.SENSITIVE_ACCESS)
+
+
+def test_sensitive_access_of_odd_tables(spark, data_root):
+    src = os.path.join(data_root, "odd")
+    assert_same(jobs.stream_sensitive_access(spark, src), duck(src), expected_sql.SENSITIVE_ACCESS)
