@@ -52,8 +52,7 @@ def stored_events(store: ModelStore, inp: Inputs, start: datetime, end: datetime
     A sequence of daily runs over a period joins the log to the accesses once
     here; each run then reads only the day partitions of its own window.
     """
-    accesses = activity.accesses_in_id_range(activity.created_between(inp.query_log, start, end), inp.table_accesses)
-    events = activity.with_event_date(activity.user_events(inp.query_log, accesses, start, end))
+    events = activity.with_event_date(activity.user_events(inp.query_log, inp.table_accesses, start, end))
     return store.commit_version(events, "user_events", f"{stamp(start)}_{stamp(end)}")
 
 
@@ -419,13 +418,12 @@ def refresh_access_run(
 
     ``events`` may be stored events covering everything after the mark;
     ``previous`` and ``mark`` the prior state and its mark when already known;
-    ``ident`` the logins' identities. A state already stored at ``as_of`` is returned as it is.
+    ``ident`` the logins' identities, else only those of the run's own activity are
+    looked up. A state already stored at ``as_of`` is returned as it is.
     """
     done = store.committed("user_access", as_of)
     if done is not None:
         return done
-    if ident is None:
-        ident = stored_identity(store, inp, as_of)
     if previous is None:
         previous = store.read_previous("user_access", as_of)
     if previous is None:
@@ -447,8 +445,7 @@ def user_access_refresh(spark: SparkSession, data_dir: str, store: ModelStore |
     inp = _inputs(spark, data_dir)
     store = store or ModelStore.in_session(spark)
     if store.location("user_access", DEFAULT_AS_OF, before=True) is None:
-        ident = stored_identity(store, inp, DEFAULT_AS_OF)
-        store.commit(_access_backfill(inp, DEFAULT_PREVIOUS_AS_OF, ident), "user_access", DEFAULT_PREVIOUS_AS_OF)
+        store.commit(_access_backfill(inp, DEFAULT_PREVIOUS_AS_OF), "user_access", DEFAULT_PREVIOUS_AS_OF)
     return refresh_access_run(store, inp, DEFAULT_AS_OF)
 
 
@@ -673,13 +670,12 @@ def refresh_performance_run(
 
     ``query_rows`` may be stored per-query rows covering the run's window;
     ``previous`` the state just committed by the run before, already read back;
-    ``ident`` the logins' identities. A state already stored at ``as_of`` is returned as it is.
+    ``ident`` the logins' identities, else only those of the run's own activity are
+    looked up. A state already stored at ``as_of`` is returned as it is.
     """
     done = store.committed("daily_performance", as_of)
     if done is not None:
         return done
-    if ident is None:
-        ident = _perf_identity(store, inp, as_of)
     if previous is None:
         previous = store.read_previous("daily_performance", as_of)
     if previous is None:
@@ -695,11 +691,8 @@ def refresh_performance_run(
 def _perf_two_runs(spark: SparkSession, data_dir: str, align_to_day: bool) -> DataFrame:
     inp = _inputs(spark, data_dir)
     store = ModelStore.in_session(spark)
-    ident = _perf_identity(store, inp, DEFAULT_AS_OF)
-    store.commit(
-        _perf_backfill(inp, DEFAULT_PREVIOUS_AS_OF, identity=ident), "daily_performance", DEFAULT_PREVIOUS_AS_OF
-    )
-    return refresh_performance_run(store, inp, DEFAULT_AS_OF, align_to_day=align_to_day, ident=ident)
+    store.commit(_perf_backfill(inp, DEFAULT_PREVIOUS_AS_OF), "daily_performance", DEFAULT_PREVIOUS_AS_OF)
+    return refresh_performance_run(store, inp, DEFAULT_AS_OF, align_to_day=align_to_day)
 
 
 def daily_performance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -904,8 +897,8 @@ def refresh_all_models(
     store = store or ModelStore.in_session(spark)
     for model, build in (
         ("table_usage", lambda t: _usage_backfill(inp, t)),
-        ("user_access", lambda t: _access_backfill(inp, t, stored_identity(store, inp, t))),
-        ("daily_performance", lambda t: _perf_backfill(inp, t, identity=_perf_identity(store, inp, t))),
+        ("user_access", lambda t: _access_backfill(inp, t)),
+        ("daily_performance", lambda t: _perf_backfill(inp, t)),
     ):
         if store.location(model, previous_as_of) is None:
             store.commit(build(previous_as_of), model, previous_as_of)

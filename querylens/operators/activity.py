@@ -110,7 +110,10 @@ def user_events(
     start_inclusive: bool = True,
     end_inclusive: bool = True,
 ) -> DataFrame:
-    """Access events of FINISHED queries created in the range, on user tables only."""
+    """Access events of FINISHED queries created in the range, on user tables only.
+
+    With a start, accesses outside of the range's query ids are left out before the join.
+    """
     window = created_between(
         finished(log.select(*LOG_EVENT_COLUMNS)),
         start,
@@ -118,6 +121,8 @@ def user_events(
         start_inclusive=start_inclusive,
         end_inclusive=end_inclusive,
     )
+    if start is not None:
+        accesses = accesses_in_id_range(window, accesses)
     return access_events(window, user_table_accesses(accesses, cfg))
 
 

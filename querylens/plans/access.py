@@ -160,8 +160,6 @@ def refresh_user_access(
     # The mark is exclusive; an empty state marks the start of the backfill window.
     start = mark if mark is not None else window_start(as_of, cfg.backfill_days)
     start_inclusive = False
-    if events is None:
-        accesses = accesses_in_id_range(created_between(log, start, as_of, start_inclusive=start_inclusive), accesses)
     delta = cut_lineage(
         login_activity(log, accesses, start, as_of, cfg, start_inclusive=start_inclusive, events=events)
     )

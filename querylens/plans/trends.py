@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from querylens.config import DEFAULT_CONFIG, Config
 from querylens.functions.columns import login, utc_date
-from querylens.operators.activity import accesses_in_id_range, created_between, finished, one_row_per_query, user_events
+from querylens.operators.activity import created_between, one_row_per_query, user_events
 from querylens.schemas import TK
 
 SPANS = (7, 30, 90)
@@ -68,7 +68,6 @@ def team_latency_by_span(days: DataFrame, last_day: date, spans: Sequence[int] =
 
 def table_users_by_day(log: DataFrame, accesses: DataFrame, start: datetime, end: datetime, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Each table's different users per UTC day: one row for each, however often they came."""
-    accesses = accesses_in_id_range(created_between(finished(log), start, end), accesses)
     events = user_events(log, accesses, start, end, cfg).where("usr IS NOT NULL")
     return events.select(utc_date(F.col("create_time")).alias("day"), *TK, login(F.col("usr")).alias("user_email")).distinct()
 

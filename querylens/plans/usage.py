@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from querylens.config import DEFAULT_CONFIG, Config, day_of, window_start
 from querylens.functions.columns import days_between, ts_lit, usage_status, utc_date
-from querylens.operators.activity import accesses_in_id_range, created_between, slice_by_time, user_events
+from querylens.operators.activity import slice_by_time, user_events
 from querylens.operators.catalog import latest_model_metadata, snapshot_table_inventory
 from querylens.operators.rollups import TABLE_ROLLUP_COLUMNS, table_rollup
 from querylens.schemas import TABLE_USAGE, TK
@@ -196,8 +196,7 @@ def refresh_table_usage(
     if counters not in ("freeze", "recompute"):
         raise ValueError("counters must be 'freeze' or 'recompute'")
     start = window_start(as_of, cfg.usage_lookback_days)
-    recent = accesses if events is not None else accesses_in_id_range(created_between(log, start, as_of), accesses)
-    delta = table_activity(log, recent, start, as_of, cfg, events=events)
+    delta = table_activity(log, accesses, start, as_of, cfg, events=events)
     folded = _fold_delta(previous, delta)
     if counters == "recompute":
         # ``events`` may cover the short window alone, so the long one is read from the log.

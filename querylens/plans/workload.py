@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from querylens.config import DEFAULT_CONFIG, Config, window_start
 from querylens.functions.columns import login, source_or_unknown, ts_lit, utc_date
-from querylens.operators.activity import created_between, finished, one_row_per_query, user_table_accesses
+from querylens.operators.activity import accesses_in_id_range, created_between, finished, one_row_per_query, user_table_accesses
 from querylens.operators.ordered import rank_and_running_sum
 from querylens.schemas import TK
 from querylens.sources.store import cut_lineage
@@ -30,9 +30,15 @@ def _queries(log: DataFrame, as_of: datetime, cfg: Config, *columns: str) -> Dat
     )
 
 
-def _touched(accesses: DataFrame, cfg: Config) -> DataFrame:
+def _recent_accesses(log: DataFrame, accesses: DataFrame, as_of: datetime, cfg: Config) -> DataFrame:
+    """User-table accesses that the window's queries can have, by the range of their ids."""
+    window = created_between(log, window_start(as_of, cfg.backfill_days), as_of)
+    return user_table_accesses(accesses_in_id_range(window, accesses), cfg)
+
+
+def _touched(log: DataFrame, accesses: DataFrame, as_of: datetime, cfg: Config) -> DataFrame:
     """One row per query and user table it reads or writes."""
-    return one_row_per_query(user_table_accesses(accesses, cfg).select("query_id", *TK))
+    return one_row_per_query(_recent_accesses(log, accesses, as_of, cfg).select("query_id", *TK))
 
 
 def _group(cfg: Config) -> Column:
@@ -48,7 +54,7 @@ def table_query_performance(
     are values of the table's queries, from mergeable sketches.
     """
     measures = ("cpu_time_ms", "wall_time_ms", "peak_user_memory_bytes", "queued_time_ms")
-    rows = _touched(accesses, cfg).join(_queries(log, as_of, cfg, "query_state", *measures), "query_id")
+    rows = _touched(log, accesses, as_of, cfg).join(_queries(log, as_of, cfg, "query_state", *measures), "query_id")
     acc = cfg.percentile_accuracy
     per_table = rows.groupBy(*TK).agg(
         F.count("*").alias("query_count"),
@@ -72,7 +78,7 @@ def table_query_performance(
 
 def query_patterns(log: DataFrame, accesses: DataFrame, as_of: datetime, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """What the queries of one client over the same set of tables cost together, dearest first."""
-    tables = _touched(accesses, cfg).select("query_id", F.concat_ws(".", *TK).alias("name"))
+    tables = _touched(log, accesses, as_of, cfg).select("query_id", F.concat_ws(".", *TK).alias("name"))
     sets = tables.groupBy("query_id").agg(F.sort_array(F.collect_set("name")).alias("tables"))
     measures = ("cpu_time_ms", "wall_time_ms", "total_bytes")
     rows = sets.join(_queries(log, as_of, cfg, "usr", "source", "query_state", *measures), "query_id")
@@ -108,7 +114,7 @@ def tables_queried_together(
     Queries over the same tables by the same login are counted together before
     their pairs are formed, so a scheduled query costs one row however often it ran.
     """
-    reads = user_table_accesses(accesses, cfg).where(~F.col("is_output")).select("query_id", *TK)
+    reads = _recent_accesses(log, accesses, as_of, cfg).where(~F.col("is_output")).select("query_id", *TK)
     reads = one_row_per_query(reads.join(tables.select(*TK), list(TK), "left_semi"))
     sets = reads.groupBy("query_id").agg(F.sort_array(F.collect_set(F.struct(*TK))).alias("tables"))
     queries = _queries(finished(log), as_of, cfg, "usr").select("query_id", login(F.col("usr")).alias("usr"))

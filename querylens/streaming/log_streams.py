@@ -110,13 +110,16 @@ def stream_daily_performance(
         version = _batch_version(batch_id)
         if any(st == version for st, _ in store.versions(model)):
             return
+        # Used for the logins, the replaced keys and the new rows.
+        rows = batch.drop("_day").persist()
         ident = resolve_identity(
-            batch.select("user_email"), employees, grants, roles, None, cfg, use_aliases=False, use_bridge=False
+            rows.select("user_email"), employees, grants, roles, None, cfg, use_aliases=False, use_bridge=False
         )
-        changed = enrich(batch.drop("_day"), ident).select(*DAILY_PERFORMANCE.fieldNames())
+        changed = enrich(rows, ident).select(*DAILY_PERFORMANCE.fieldNames())
         current = _latest(store, model)
         nxt = changed if current is None else replace_keys(current, changed, list(DAILY_PERFORMANCE_KEY))
         store.commit_version(nxt, model, version)
+        rows.unpersist()
 
     writer = (
         rolled.writeStream.outputMode("update")
