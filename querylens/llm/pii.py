@@ -56,10 +56,21 @@ BASE_KINDS = (
     ),
 )
 
+# Characters of a bank account number (IBAN) by country.
+_ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+    31: "MT SC", 32: "LC",
+}
+_ACCOUNTS = "|".join(
+    f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in _ACCOUNT_LENGTHS.items()
+)
+
 CONTEXT_KINDS = (
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        f"(?<![A-Za-z0-9])(?:{_ACCOUNTS})(?![A-Za-z0-9])",
         0.6, r"(?i)\b(?:iban|account|bank|konto|compte|cuenta)\b", "[A-Z]{2}[0-9]{2}",
     ),
     Kind(
@@ -72,6 +83,8 @@ CONTEXT_KINDS = (
 KINDS = BASE_KINDS + CONTEXT_KINDS
 REPORTED_FROM = 0.5
 _CONTEXT_CHARS = 40
+# Folds that append to an array copy it each time, so they only run over this many items.
+_CHUNK = 256
 # Words that show a number to be an example, a version or an order number.
 _AGAINST = r"(?i)\b(?:example|version|order|invoice|isbn|sku)\b"
 
@@ -118,51 +131,76 @@ def _confirmed(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _proposals(text: Column, kind: Kind) -> Column:
-    """All matches, leftmost first, as structs (start, end, value, near).
+def _chunks(items: Column) -> Column:
+    """An array in pieces of ``_CHUNK`` items; none of an empty one."""
+
+    def cut(items: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_CHUNK)), lambda k: k <= F.size(items))
+        return F.transform(starts, lambda k: F.slice(items, k, F.lit(_CHUNK)))
+
+    # As the only element of an array, the items are computed once for all chunks.
+    return F.get(F.transform(F.array(items), cut), F.lit(0))
+
 
-    The pieces between the matches give the positions: one pass over the
-    pieces adds up lengths, whatever the number of matches. ``near`` is the
+def _matches(text: Column, kind: Kind) -> Column:
+    """All confirmed matches, leftmost first, as structs (start, end, near).
+
+    The pieces between the matches give the positions: their lengths are added
+    up within each chunk of matches, and then from chunk to chunk. ``near`` is the
     text between the match before and this one, its last characters only.
     """
     parts = F.arrays_zip(
         F.split(text, kind.pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("value")
     )
-    none = "array<struct<start:long,end:long,value:string,near:string>>"
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(none).alias("found"))
+    none = F.array().cast("array<struct<start:long,end:long,near:string>>")
+    zero = F.lit(0).cast("long")
+
+    def match(start: Column, end: Column, near: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), near.alias("near"))
 
     def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["before"])
+        begin = state["size"] + F.length(part["before"])
         end = begin + F.coalesce(F.length(part["value"]), F.lit(0))
-        match = F.struct(
-            begin.cast("long").alias("start"),
-            end.cast("long").alias("end"),
-            part["value"].alias("value"),
-            F.right(part["before"], F.lit(_CONTEXT_CHARS)).alias("near"),
+        found = F.array(match(begin, end, F.right(part["before"], F.lit(_CONTEXT_CHARS))))
+        return F.struct(
+            end.alias("size"),
+            F.when(_confirmed(kind.name, part["value"]) & part["value"].isNotNull(), F.concat(state["found"], found))
+            .otherwise(state["found"])
+            .alias("found"),
         )
-        found = F.when(part["value"].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(match)))
-        return F.struct(end.cast("long").alias("at"), found.alias("found"))
 
-    return F.when(text.rlike(kind.hint), F.aggregate(parts, start, step, lambda state: state["found"])).otherwise(
-        F.array().cast(none)
-    )
+    in_chunks = F.transform(_chunks(parts), lambda chunk: F.aggregate(chunk, F.struct(zero.alias("size"), none.alias("found")), step))
+
+    def place(state: Column, chunk: Column) -> Column:
+        moved = F.transform(chunk["found"], lambda m: match(m["start"] + state["size"], m["end"] + state["size"], m["near"]))
+        return F.struct((state["size"] + chunk["size"]).alias("size"), F.concat(state["found"], F.array(moved)).alias("found"))
+
+    start = F.struct(zero.alias("size"), F.array(none).alias("found"))
+    return F.when(text.rlike(kind.hint), F.aggregate(in_chunks, start, place, lambda state: F.flatten(state["found"]))).otherwise(none)
 
 
 def _scored(matches: Column, kind: Kind) -> Column:
-    """Confirmed matches as structs (kind, start, end, score)."""
+    """Matches as structs (kind, start, end, score)."""
 
     def score(match: Column) -> Column:
         support = F.when(match["near"].rlike(kind.context), 0.3).otherwise(0.0)
         doubt = F.when(match["near"].rlike(_AGAINST), 0.3).otherwise(0.0)
         return F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.lit(kind.score) + support - doubt))
 
-    confirmed = F.filter(matches, lambda m: _confirmed(kind.name, m["value"]))
     return F.transform(
-        confirmed,
+        matches,
         lambda m: F.struct(F.lit(kind.name).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), score(m).alias("score")),
     )
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until ``docs`` has no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def find(docs: DataFrame, text_col: str = "text", into: str = "pii") -> DataFrame:
     """``docs`` with a column ``into``: array of structs (kind, start, end, score), by kind and then by start.
 
@@ -170,8 +208,8 @@ def find(docs: DataFrame, text_col: str = "text", into: str = "pii") -> DataFram
     spans of different kinds can overlap. An existing column ``into`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    names = {k.name: f"_{into}_{k.name}" for k in KINDS}
-    out = docs.withColumns({names[k.name]: _proposals(text, k) for k in KINDS})
+    names = {k.name: _unused(docs, f"_{into}_{k.name}") for k in KINDS}
+    out = docs.withColumns({names[k.name]: _matches(text, k) for k in KINDS})
     by_kind = []
     for kind in KINDS:
         found = _scored(F.col(names[kind.name]), kind)
@@ -194,25 +232,39 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Overlapping spans are replaced together, under the kind of the first one. A
     NULL text stays NULL.
     """
-    spans = "_spans"
+    spans = _unused(docs, "_spans")
     found = find(docs, text_col, spans)
     ordered = F.array_sort(F.transform(F.col(spans), lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    text = F.col(text_col)
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
+    text, zero = F.col(text_col), F.lit(0).cast("long")
 
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        before = F.substr(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        mark = F.concat(F.lit("<"), span["kind"], F.lit(">"))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(state["parts"], F.array(before, mark))).otherwise(state["parts"]).alias("parts"),
-        )
+    def between(whole: Column, start: Column, end: Column) -> Column:
+        return F.substr(whole, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def state_of(at: Column, parts: Column) -> Column:
+        return F.struct(at.alias("at"), parts.alias("parts"))
+
+    def replaced(chunk: Column, begin: Column, piece: Column) -> Column:
+        """The piece of the text from ``begin`` to the chunk's last end, with marks for its spans."""
+
+        def step(state: Column, span: Column) -> Column:
+            fresh = span["start"] >= state["at"]
+            mark = F.concat(F.lit("<"), span["kind"], F.lit(">"))
+            more = F.concat(state["parts"], F.array(between(piece, state["at"] - begin, span["start"] - begin), mark))
+            return state_of(F.greatest(state["at"], span["end"]), F.when(fresh, more).otherwise(state["parts"]))
+
+        return F.aggregate(chunk, state_of(begin, F.array().cast("array<string>")), step, lambda s: F.array_join(s["parts"], ""))
+
+    def add(state: Column, chunk: Column) -> Column:
+        end = F.greatest(state["at"], F.array_max(F.transform(chunk, lambda s: s["end"])))
+        piece = between(text, state["at"], end)
+        # As the only element of an array, the piece is cut out once for all spans.
+        clean = F.transform(F.array(piece), lambda p: replaced(chunk, state["at"], p))
+        return state_of(end, F.concat(state["parts"], clean))
 
     clean = F.aggregate(
-        ordered,
-        begin,
-        step,
+        _chunks(ordered),
+        state_of(zero, F.array().cast("array<string>")),
+        add,
         lambda state: F.concat(F.array_join(state["parts"], ""), F.substr(text, (state["at"] + 1).cast("int"))),
     )
     return found.withColumn(text_col, F.when(F.size(spans) > 0, clean).otherwise(text)).drop(spans)

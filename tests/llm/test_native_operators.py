@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -53,6 +54,26 @@ def test_accounts_need_their_check_digits(spark):
     assert [s["kind"] for s in pii.find(df).first()["pii"] if s["kind"] == "iban"] == ["iban"]
 
 
+def test_accounts_end_where_their_country_says(spark):
+    # Made-up sentences around published sample accounts.
+    texts = ["IBAN DE89370400440532013000 BIC COBADEFFXXX", "Konto DE89 3704 0044 0532 0130 00 Danke", "bank NO9386011117947 OK", "bank NO9386011117948 OK"]
+    clean = pii.redact(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert [r[0] for r in clean.collect()] == ["IBAN <iban> BIC COBADEFFXXX", "Konto <iban> Danke", "bank <iban> OK", texts[3]]
+
+
+def test_many_numbers_and_addresses_take_linear_time(spark):
+    n = 100_000
+    # Made up: an exported table, as one text.
+    text = "\n".join(f"{k} {k * 7} a{k}@example.org" for k in range(n))
+    docs = spark.createDataFrame([(text, 1, 2)], "text string, _spans int, _pii_email int")
+    start = time.monotonic()
+    row = pii.find(docs).select("_pii_email", F.size("pii").alias("n"), F.element_at("pii", -1)["end"].alias("last")).first()
+    assert tuple(row) == (2, n, len(text))
+    clean = pii.redact(docs).first()
+    assert clean["text"] == "\n".join(f"{k} {k * 7} <email>" for k in range(n)) and clean["_spans"] == 1
+    assert time.monotonic() - start < 60
+
+
 def test_redaction_replaces_spans_and_nothing_else(spark, odd_docs):
     df = spark.createDataFrame([("mail me@example.org or 10.0.0.1!",), ("nothing",), (None,)], "text string")
     assert [r[0] for r in pii.redact(df).collect()] == ["mail <email> or <ip>!", "nothing", None]
