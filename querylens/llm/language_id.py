@@ -125,8 +125,9 @@ def fit(
         return LanguageModel((), np.zeros((0, 1)), (), np.zeros((0, 1)))
     keep = F.lit(False)
     for lang, n in sizes.items():
-        part = min(1.0, texts_per_language / n)
-        keep |= (F.col("lang") == lang) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
+        # Hashes are signed 64-bit numbers, fine enough for a small share of any number of texts.
+        low = F.lit(True) if n <= texts_per_language else F.xxhash64("doc_id") < -(2**63) + 2**64 * texts_per_language // n
+        keep |= (F.col("lang") == lang) & low
 
     @F.pandas_udf("binary")
     def vector(texts: pd.Series) -> pd.Series:

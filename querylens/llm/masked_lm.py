@@ -38,6 +38,7 @@ _MIXING = len(_SIDES) * _UNITS
 _TOP = 127  # inner nodes next to the root
 _BATCH = 4096
 _SLICE = 1024  # vectors that are averaged together
+_WORDS_PER_TOKEN = 12  # words that a task trains on at least, for each token of the vocabulary
 
 
 def _words(text: str) -> np.ndarray:
@@ -217,8 +218,8 @@ class _Trainer:
         self._add(np.concatenate([_MIXING + row[first : at[-1] + 3], *rows]), np.concatenate([near, *slopes]))
 
 
-def _vocabulary(docs: DataFrame) -> Vocabulary:
-    """The words of all documents, counted."""
+def _vocabulary(docs: DataFrame) -> tuple[Vocabulary, int]:
+    """The words of all documents, counted, and how many there are, repeats included."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -231,13 +232,19 @@ def _vocabulary(docs: DataFrame) -> Vocabulary:
     rows = counted.groupBy(own).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
     rare, words = rows["own"].is_null().to_numpy(), rows["own"].fill_null(0).to_numpy().view(np.uint64)
     n, distinct = rows["n"].to_numpy(), rows["words"].to_numpy()
-    return Vocabulary.of(words[~rare], n[~rare], int(n[rare].sum()), int(distinct[rare].sum()))
+    return Vocabulary.of(words[~rare], n[~rare], int(n[rare].sum()), int(distinct[rare].sum())), int(n.sum())
 
 
 def fit(docs: DataFrame) -> Network:
-    """Train on all texts of ``docs``. Without any text the model stays as it starts."""
+    """Train on all texts of ``docs``. Without any text the model stays as it starts.
+
+    Every training task gives out all vectors that it changed. So there are only as
+    many tasks as have enough text each: their number grows with the corpus,
+    but what they shuffle stays in proportion to it.
+    """
     docs = docs.where("text IS NOT NULL")
-    words = _vocabulary(docs)
+    words, total = _vocabulary(docs)
+    tasks = max(1, total // (_WORDS_PER_TOKEN * (1 + len(words.own) + words.shared)))
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -255,7 +262,7 @@ def fit(docs: DataFrame) -> Network:
                 for k in range(at, min(at + 64 * _SLICE, len(trainer.learned)), _SLICE):
                     learned = trainer.learned[k : k + _SLICE]
                     rows = np.flatnonzero(learned).astype(np.int32)
-                    vectors = trainer.network.vectors[k + rows]
+                    vectors = trainer.network.vectors[k + rows].astype(np.float16)
                     parts.append((k // _SLICE, rows.tobytes(), learned[rows].tobytes(), vectors.tobytes()))
                 yield pd.DataFrame(parts, columns=["slice", "rows", "learned", "vectors"])
 
@@ -266,13 +273,13 @@ def fit(docs: DataFrame) -> Network:
                 weight, total = totals.setdefault(k, (np.zeros(_SLICE), np.zeros((_SLICE, _UNITS))))
                 at, own = np.frombuffer(rows, np.int32), np.frombuffer(learned, np.float32).astype(np.float64)
                 weight[at] += own
-                total[at] += own[:, None] * np.frombuffer(vectors, np.float32).reshape(-1, _UNITS)
+                total[at] += own[:, None] * np.frombuffer(vectors, np.float16).reshape(-1, _UNITS)
         for k, (weight, total) in totals.items():
             rows = np.flatnonzero(weight).astype(np.int32)
             mean = (total[rows] / weight[rows, None]).astype(np.float32)
             yield pd.DataFrame({"slice": [k], "rows": [rows.tobytes()], "vectors": [mean.tobytes()]})
 
-    parts = docs.select("text").mapInPandas(train, "slice int, rows binary, learned binary, vectors binary")
+    parts = docs.select("text").coalesce(tasks).mapInPandas(train, "slice int, rows binary, learned binary, vectors binary")
     model = Network.start(words)
     # A few slices to a task, as one comes from every task that trained.
     dealt = parts.repartition(1 + len(model.vectors) // (4 * _SLICE), "slice")

@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from querylens.llm.tables import unused_name
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -193,14 +195,6 @@ def _scored(matches: Column, kind: Kind) -> Column:
     )
 
 
-def _unused(docs: DataFrame, name: str) -> str:
-    """``name``, made longer until ``docs`` has no such column."""
-    taken = {c.lower() for c in docs.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def find(docs: DataFrame, text_col: str = "text", into: str = "pii") -> DataFrame:
     """``docs`` with a column ``into``: array of structs (kind, start, end, score), by kind and then by start.
 
@@ -208,7 +202,7 @@ def find(docs: DataFrame, text_col: str = "text", into: str = "pii") -> DataFram
     spans of different kinds can overlap. An existing column ``into`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    names = {k.name: _unused(docs, f"_{into}_{k.name}") for k in KINDS}
+    names = {k.name: unused_name(docs, f"_{into}_{k.name}") for k in KINDS}
     out = docs.withColumns({names[k.name]: _matches(text, k) for k in KINDS})
     by_kind = []
     for kind in KINDS:
@@ -232,7 +226,7 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Overlapping spans are replaced together, under the kind of the first one. A
     NULL text stays NULL.
     """
-    spans = _unused(docs, "_spans")
+    spans = unused_name(docs, "_spans")
     found = find(docs, text_col, spans)
     ordered = F.array_sort(F.transform(F.col(spans), lambda s: F.struct(s["start"], s["end"], s["kind"])))
     text, zero = F.col(text_col), F.lit(0).cast("long")
