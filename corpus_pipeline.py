@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from querylens.llm import mixing, ngram_jaccard, pieces, pii, toxicity
 from querylens.llm.joins import if_small_broadcast
+from querylens.llm.tables import stored, unused_name
 from querylens.sources.store import cut_lineage, state_root
 
 
@@ -25,19 +26,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that links by 80 % of its five-word shingles: the one with the smallest id.
+    """One row of each group that links by 80 % of its five-word shingles: the one stored first.
 
-    Rows that repeat an id count as one document. Rows without an id stay.
+    Every row has a key of its own for this, so rows that repeat an id with
+    another text stay, and copies without an id go.
     """
-    groups = cut_lineage(ngram_jaccard.near_duplicates(docs, words=5, threshold=(4, 5)))
-    copies = cut_lineage(groups.where("component_id != doc_id").select("doc_id").distinct())
-    kept = docs.join(if_small_broadcast(copies), "doc_id", "left_anti")
-    repeated = cut_lineage(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if not repeated.isEmpty():
-        again = if_small_broadcast(repeated)
-        once = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        kept = kept.join(again, "doc_id", "left_anti").unionByName(once)
-    return kept.select(*docs.columns)
+    key = unused_name(docs, "row")
+    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
+    groups = ngram_jaccard.near_duplicates(rows, id_col=key, words=5, threshold=(4, 5))
+    copies = cut_lineage(groups.where(F.col("component_id") != F.col(key)).select(key))
+    return rows.join(if_small_broadcast(copies), key, "left_anti").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
