@@ -340,6 +340,11 @@ def priority_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.priority_tiers(_usage(spark, data_dir))
 
 
+def context_keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words by which an assistant finds the tables that a question is about."""
+    return reports.context_keywords(_usage(spark, data_dir))
+
+
 def active_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.active_priority(_usage(spark, data_dir))
 
@@ -784,6 +789,12 @@ def migration_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.migration_waves(inp.query_log, inp.table_accesses, migration_order(spark, data_dir), DEFAULT_AS_OF)
 
 
+def build_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables by what their builds cost, with the last time that this was of use to anybody."""
+    inp = _inputs(spark, data_dir)
+    return lineage.build_value(inp.query_log, inp.table_accesses, DEFAULT_AS_OF)
+
+
 def tables_queried_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joins to suggest between the tables that an assistant may use."""
     inp = _inputs(spark, data_dir)

@@ -82,3 +82,20 @@ def levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select("node", "level", (F.col("level") > F.col("before")).alias("moved"))
         )
     return placed.select("node", "level")
+
+
+def greatest_fed(values: DataFrame, edges: DataFrame) -> DataFrame:
+    """``values`` (node, value) with each value raised to the greatest one among the node and all that depend on it.
+
+    ``edges`` has (node, source): the node depends on the source, both of them in
+    ``values``. A round moves news one edge further, so cycles end as well.
+    """
+    edges = _ready(edges)
+    values = cut_lineage(values.select("node", "value", F.col("value").isNotNull().alias("changed")))
+    while not values.where("changed").isEmpty():
+        news = values.where("changed").join(edges, "node").groupBy(F.col("source").alias("node")).agg(F.max("value").alias("news"))
+        higher = F.col("news").isNotNull() & (F.col("value").isNull() | (F.col("news") > F.col("value")))
+        values = cut_lineage(
+            values.join(news, "node", "left").select("node", F.greatest("value", "news").alias("value"), higher.alias("changed"))
+        )
+    return values.select("node", "value")

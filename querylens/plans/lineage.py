@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from querylens.config import DEFAULT_CONFIG, Config
-from querylens.operators.activity import created_between, finished, one_row_per_query, user_table_accesses
-from querylens.operators.graph import levels, mutual_groups
+from querylens.config import DEFAULT_CONFIG, Config, window_start
+from querylens.operators.activity import (
+    accesses_in_id_range, created_between, finished, one_row_per_query, user_table_accesses,
+)
+from querylens.operators.graph import greatest_fed, levels, mutual_groups
 from querylens.plans.reports import cleanup_candidates
 from querylens.schemas import TK
 from querylens.sources.store import cut_lineage
@@ -116,3 +118,53 @@ def migration_waves(log: DataFrame, accesses: DataFrame, tables: DataFrame, as_o
             F.coalesce("source_count", F.lit(0).cast("long")).alias("source_count"),
         )
     )
+
+
+def build_value(log: DataFrame, accesses: DataFrame, as_of: datetime, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """What building each table cost in the look-back window, and when people last read it or anything made from it.
+
+    Usage counts a build as use, so a table that is rebuilt every night looks
+    busy though nobody reads it. Here only queries that build nothing count as
+    reads. A table also is of use while a table whose latest build read it is,
+    directly or through others: ``last_useful_read`` is the last read of them all.
+    """
+    queries = created_between(
+        finished(log.select("query_id", "create_time", "usr", "query_state", "cpu_time_ms")),
+        window_start(as_of, cfg.backfill_days),
+        as_of,
+    )
+    rows = (
+        user_table_accesses(accesses_in_id_range(queries, accesses), cfg)
+        .where("is_output IS NOT NULL")
+        .select("query_id", F.struct(*TK).alias("node"), "is_output")
+        .join(one_row_per_query(queries), "query_id")
+        .distinct()
+        # All rows of a query: a few tables.
+        .withColumn("end_read", ~F.max("is_output").over(Window.partitionBy("query_id")))
+    )
+    built, read = F.col("is_output"), F.col("end_read")
+    tables = cut_lineage(
+        rows.groupBy("node")
+        .agg(
+            F.count_if(built).alias("build_count"),
+            F.sum(F.when(built, F.coalesce("cpu_time_ms", F.lit(0)))).cast("long").alias("build_cpu_ms"),
+            F.max(F.when(built, F.struct("create_time", "query_id"))).alias("latest"),
+            F.count_if(read).alias("end_read_count"),
+            F.count_distinct(F.when(read, F.lower("usr"))).alias("end_reader_count"),
+            F.max(F.when(read, F.col("create_time"))).alias("last_end_read"),
+        )
+        .where("build_count > 0")
+    )
+    latest = tables.select("latest.query_id", F.col("node").alias("built"))
+    reads = user_table_accesses(accesses, cfg).where("NOT is_output").select("query_id", F.struct(*TK).alias("source"))
+    feeds = reads.join(latest, "query_id").select(F.col("built").alias("node"), "source").distinct()
+    feeds = feeds.join(tables.select(F.col("node").alias("source")), "source", "left_semi")
+    useful = greatest_fed(tables.select("node", F.col("last_end_read").alias("value")), feeds)
+    return (
+        tables.join(useful, "node")
+        .select(
+            "node.*", "build_count", "build_cpu_ms", F.col("latest.create_time").alias("last_built"),
+            "end_read_count", "end_reader_count", "last_end_read", F.col("value").alias("last_useful_read"),
+        )
+        .orderBy(F.desc("build_cpu_ms"), *TK)
+    )

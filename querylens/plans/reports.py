@@ -76,6 +76,32 @@ def priority_tiers(usage: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     ).orderBy(F.col("priority_score").desc(), *_tk_order())
 
 
+def words_of_name(name: Column) -> Column:
+    """The words of a name in lower case: its longest runs of letters and digits of any script."""
+    return F.transform(F.filter(F.split(name, r"[^\p{L}\p{Nd}]+"), lambda w: w != ""), F.lower)
+
+
+def context_keywords(usage: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """One row per word and usable table that has it in its schema, name or tags, so that questions find their tables.
+
+    A word weighs ln(tables / tables that have it): rare words say more.
+    ``usage`` is a stored model; it is read twice.
+    """
+    tables = priority_tiers(usage, cfg).select(*TK, "ai_context_tier").join(usage.select(*TK, "dbt_tags"), list(TK))
+    tags = F.array_join(F.coalesce("dbt_tags", F.array().cast("array<string>")), " ")
+    words = tables.withColumns(
+        {"in_name": words_of_name(F.col("table_name")), "others": words_of_name(F.concat_ws(" ", "schema_name", tags))}
+    ).select(*TK, "ai_context_tier", "in_name", F.explode(F.array_union("in_name", "others")).alias("keyword"))
+    having = words.groupBy("keyword").agg(F.count("*").alias("tables"))
+    return words.join(having, "keyword").select(
+        "keyword",
+        *TK,
+        "ai_context_tier",
+        F.array_contains("in_name", F.col("keyword")).alias("in_table_name"),
+        F.log(F.lit(float(rankable(usage).count())) / F.col("tables")).alias("weight"),
+    )
+
+
 def active_priority(usage: DataFrame) -> DataFrame:
     """Active tables (existing or not) scored with integer division, highest first."""
     num, den, _ = _score_parts("total_query_count", "unique_users", F.col("days_since_last_access"))

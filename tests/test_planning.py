@@ -4,17 +4,18 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from helpers import assert_same, at, duck
+from helpers import assert_same, at, duck, frame
 from querylens import jobs
 from querylens.operators.graph import levels, mutual_groups
-from querylens.plans import planning_sql
+from querylens.plans import lineage, planning_sql, reports
 from querylens.plans.aliases import alias_suggestions
 from querylens.sources.foreign import MappingError, adapt_log
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["login_alias_suggestions", "migration_waves"])
+@pytest.mark.parametrize("name", ["login_alias_suggestions", "migration_waves", "build_value", "context_keyword_index"])
 def test_planning_job_matches_sql(spark, data_root, name, data):
     data_dir = os.path.join(data_root, data)
     assert_same(getattr(jobs, name)(spark, data_dir), duck(data_dir), getattr(planning_sql, name.upper()))
@@ -88,3 +89,27 @@ def test_a_mapping_must_fit_its_export(spark):
     ):
         with pytest.raises(MappingError):
             adapt_log(export, wrong)
+
+
+def test_a_table_is_of_use_while_what_it_feeds_is_read(spark):
+    # Made-up queries: raw feeds mid, mid feeds mart and back; only mart is read. "old" fed mart before its latest build.
+    queries = {
+        "q1": (1, {"raw"}, {"mid"}), "q2": (2, {"old"}, {"mart"}), "q3": (3, {"mid"}, {"mart"}), "q4": (4, {"mart"}, {"raw", "old"}),
+        "q5": (5, {"mart"}, set()), "q6": (6, {"never built"}, set()), "q7": (7, {"lone"}, {"lone"}), "q8": (8, {"mart"}, set()),
+    }
+    log = [
+        {"query_id": q, "create_time": at(2024, 6, day), "usr": usr, "query_state": "FINISHED", "cpu_time_ms": None if q == "q1" else 10}
+        for (q, (day, _, _)), usr in zip(queries.items(), ["etl"] * 4 + ["Ann", "ann", None, "ANN"])
+    ]
+    accesses = [
+        {"query_id": q, "catalog_name": "lake", "schema_name": "s", "table_name": t, "is_output": out}
+        for q, (_, read, built) in queries.items() for out, tables in ((False, read), (True, built)) for t in tables
+    ]
+    got = lineage.build_value(frame(spark, "query_log", log * 2), frame(spark, "table_accesses", accesses * 2), at(2024, 7, 1))
+    rows = {r["table_name"]: (r["build_count"], r["build_cpu_ms"], r["end_read_count"], r["end_reader_count"], r["last_useful_read"] and r["last_useful_read"].day) for r in got.collect()}
+    assert rows == {"raw": (1, 10, 0, 0, 8), "mid": (1, 0, 0, 0, 8), "mart": (2, 20, 2, 1, 8), "old": (1, 10, 0, 0, None), "lone": (1, 10, 0, 0, None)}
+
+
+def test_words_of_names(spark):
+    name = "Sales_2024--ÉTÉ.наш#x"
+    assert spark.range(1).select(reports.words_of_name(F.lit(name))).first()[0] == ["sales", "2024", "été", "наш", "x"]
