@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,7 @@ _LEAST_SHARED = 1024
 _UNITS = 16
 _SIDES = np.array([-2, -1, 1, 2])
 _MIXING = len(_SIDES) * _UNITS
-_TOP = 127  # inner nodes next to the root
+_TOP = 63  # inner nodes next to the root
 _BATCH = 4096
 _SLICE = 1024  # vectors that are averaged together
 _WORDS_PER_TOKEN = 12  # words that a task trains on at least, for each token of the vocabulary
@@ -101,6 +102,35 @@ def _sequence(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return row, np.flatnonzero(row)
 
 
+@dataclass(frozen=True)
+class _Ways:
+    """Turns in the tree, token by token: where each token's start, their nodes, and 1 for right or -1."""
+
+    starts: np.ndarray
+    nodes: np.ndarray
+    turns: np.ndarray
+
+    @classmethod
+    def of(cls, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]], tokens: int) -> "_Ways":
+        which, nodes, turns = (np.concatenate(x) for x in zip(*levels))
+        order = np.argsort(which, kind="stable")
+        return cls(np.concatenate([[0], np.cumsum(np.bincount(which, minlength=tokens))]), nodes[order], turns[order])
+
+    def of_tokens(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All turns of ``tokens``, in their order: (which token, node, turn)."""
+        first = self.starts.take(tokens)
+        sizes = self.starts.take(tokens + 1) - first
+        which = np.repeat(np.arange(len(tokens)), sizes)
+        at = np.arange(len(which)) + (first - np.cumsum(sizes) + sizes).take(which)
+        return which, self.nodes.take(at), self.turns.take(at)
+
+
+def _sums(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sums of the runs of ``rows`` that begin at ``starts``."""
+    # As complex numbers, two values are added at a time.
+    return np.add.reduceat(rows.view(np.complex64), starts, axis=0).view(np.float32)
+
+
 @dataclass
 class Network:
     """Vectors of the network, in one table: those that mix the sides, then one for each place of the tree.
@@ -131,27 +161,19 @@ class Network:
         hidden[:, 0] = 1
         return inputs, hidden
 
-    def turns(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
-        """Level by level, all turns on the way up to the root: (which tokens, their nodes, 1 for right or -1, at the top).
-
-        At the top, nodes are counted from the first of the ``_TOP`` ones next to the root.
-        """
+    @cached_property
+    def ways(self) -> tuple["_Ways", "_Ways"]:
+        """Every token's turns up to the top, with their vectors' rows, and those at the top, counted from its first node."""
         parent, turn = self.words.parent, self.words.turn
-        root, which, at, arrived = len(parent) - 1, np.arange(len(tokens)), tokens, []
+        root, tokens = len(parent) - 1, (len(parent) + 1) // 2
+        which, at, low, top = np.arange(tokens, dtype=np.int32), np.arange(tokens, dtype=np.int32), [], []
         while len(at):
-            up = parent.take(at)
+            up = parent[at]
             below = up <= root - _TOP
-            low, top = np.flatnonzero(below), np.flatnonzero(~below)
-            arrived.append((which.take(top), at.take(top)))
-            which, at, up = which.take(low), at.take(low), up.take(low)
-            yield which, _MIXING + up, turn.take(at), False
-            at = up
-        which, at = (np.concatenate(x) for x in zip(*arrived))
-        while len(at):
-            up = parent.take(at)
-            yield which, up - (root + 1 - _TOP), turn.take(at), True
-            on = np.flatnonzero(up != root)
-            which, at = which.take(on), up.take(on)
+            low.append((which[below], _MIXING + up[below], turn[at[below]]))
+            top.append((which[~below], up[~below] - (root + 1 - _TOP), turn[at[~below]]))
+            which, at = which[up != root], up[up != root]
+        return _Ways.of(low, tokens), _Ways.of(top, tokens)
 
     def log_probabilities(self, row: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The log-probability of each token at ``places``, given its neighbours."""
@@ -160,12 +182,12 @@ class Network:
             at = places[k : k + _BATCH]
             hidden, part = self.hidden(row, at)[1], total[k : k + _BATCH]
             above = hidden @ self.vectors[-_TOP:].T
-            for which, nodes, turn, top in self.turns(row[at]):
-                if top:
-                    odds = above[which, nodes]
-                else:
-                    odds = np.einsum("ij,ij->i", hidden.take(which, axis=0), self.vectors.take(nodes, axis=0))
-                part[which] -= np.log1p(np.exp(np.minimum(-turn * odds, 80)))
+            low, top = (ways.of_tokens(row[at]) for ways in self.ways)
+            for (which, nodes, turn), odds in (
+                (low, np.einsum("ij,ij->i", hidden.take(low[0], axis=0), self.vectors.take(low[1], axis=0))),
+                (top, above[top[0], top[1]]),
+            ):
+                part -= np.bincount(which, np.log1p(np.exp(np.minimum(-turn * odds, 80))), len(at))
         return total
 
 
@@ -179,11 +201,9 @@ class _Trainer:
     def _add(self, rows: np.ndarray, slopes: np.ndarray) -> None:
         """Move each of the vectors ``rows`` by the sum of its slopes."""
         order = np.argsort(rows)
-        rows = rows[order]
-        ends = np.flatnonzero(np.append(rows[1:] != rows[:-1], True))
-        # Sums up to each row's end, less those up to the end before.
-        sums = np.cumsum(np.ascontiguousarray(slopes.take(order, axis=0).T), axis=1, dtype=np.float64).take(ends, axis=1)
-        self._move(rows.take(ends), np.diff(sums, prepend=0).T.astype(np.float32))
+        rows = rows.take(order)
+        starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+        self._move(rows.take(starts), _sums(slopes.take(order, axis=0), starts))
 
     def _move(self, rows: np.ndarray | slice, slopes: np.ndarray) -> None:
         self.learned[rows] += np.einsum("ij,ij->i", slopes, slopes) / _UNITS
@@ -194,17 +214,16 @@ class _Trainer:
         inputs, hidden = self.network.hidden(row, at)
         # Nodes at the top are on the way of many tokens: their products are made for all tokens at once.
         above = hidden @ vectors[-_TOP:].T
-        slopes_above, back, rows, slopes = np.zeros_like(above), np.zeros_like(hidden), [], []
-        for which, nodes, turn, top in self.network.turns(row[at]):
-            if top:
-                slopes_above[which, nodes] = turn / (1 + np.exp(np.minimum(turn * above[which, nodes], 80)))
-                continue
-            own, node = hidden.take(which, axis=0), vectors.take(nodes, axis=0)
-            odds = turn * np.einsum("ij,ij->i", own, node)
-            slope = (turn / (1 + np.exp(np.minimum(odds, 80))))[:, None]
-            back[which] += slope * node
-            rows.append(nodes)
-            slopes.append(slope * own)
+        slopes_above, back = np.zeros_like(above), np.zeros_like(hidden)
+        low, top = (ways.of_tokens(row[at]) for ways in self.network.ways)
+        which, nodes, turn = top
+        slopes_above[which, nodes] = turn / (1 + np.exp(np.minimum(turn * above[which, nodes], 80)))
+        which, rows, turn = low
+        own, node = hidden.take(which, axis=0), vectors.take(rows, axis=0)
+        slope = (turn / (1 + np.exp(np.minimum(turn * np.einsum("ij,ij->i", own, node), 80))))[:, None]
+        if len(which):
+            starts = np.flatnonzero(np.append(True, which[1:] != which[:-1]))
+            back[which.take(starts)] = _sums(slope * node, starts)
         back += slopes_above @ vectors[-_TOP:]
         back *= 1 - hidden * hidden  # 0 for the first value
         # A word is a neighbour of up to four others.
@@ -215,7 +234,7 @@ class _Trainer:
             near[at + (side - first)] += outer[:, k]
         self._move(slice(0, _MIXING), inputs.T @ back)
         self._move(slice(-_TOP, None), slopes_above.T @ hidden)
-        self._add(np.concatenate([_MIXING + row[first : at[-1] + 3], *rows]), np.concatenate([near, *slopes]))
+        self._add(np.concatenate([_MIXING + row[first : at[-1] + 3], rows]), np.concatenate([near, slope * own]))
 
 
 def _vocabulary(docs: DataFrame) -> tuple[Vocabulary, int]:
