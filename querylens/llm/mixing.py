@@ -11,25 +11,29 @@ sample of the node's draws. Every shard so gets a random mixture with the right
 proportions, and all quotas add up exactly. Each source hands out its draws in
 permuted order, and each shard shuffles its documents.
 
-The plan has at most a fixed number of blocks per source. Equal inputs and
-seeds give equal mixtures.
+Blocks are of similar size, so their number grows with the corpus. They are
+ordered, drawn and dealt out by Spark; its driver sees a row for each source and
+splits the tree down to some thousand parts, which tasks split further. Equal
+inputs and seeds give equal mixtures.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from querylens.llm.joins import if_small_broadcast
+from querylens.operators.ordered import rank_and_running_sum
 from querylens.sources.store import cut_lineage
 
-_BLOCKS_PER_SOURCE = 1024
+_PARTS = 1024  # parts of the tree, up to twice as many, that the driver makes
+_BLOCKS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -67,23 +71,43 @@ def targets(sizes: Sequence[int], weights: Sequence[float], most_repeats: int) -
     return out
 
 
+def _split(own: np.ndarray, low: int, high: int, most: int, seed: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Split the quotas of the shards from ``low`` up to ``high`` into those of parts with ``most`` shards at most."""
+    if high - low <= most:
+        yield low, high, own
+        return
+    middle = (low + high) // 2
+    rng = np.random.default_rng((seed, low, high))
+    left = rng.multivariate_hypergeometric(own, int(own.sum()) * (middle - low) // (high - low), method="marginals")
+    yield from _split(left, low, middle, most, seed)
+    yield from _split(own - left, middle, high, most, seed)
+
+
 def split_quotas(quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:
     """Quotas by shard (rows) and source (columns); the columns add up to ``quotas``."""
-    out = np.zeros((shards, len(quotas)), dtype=np.int64)
-
-    def split(low: int, high: int, own: np.ndarray) -> None:
-        if high - low == 1:
-            out[low] = own
-            return
-        middle = (low + high) // 2
-        rng = np.random.default_rng((seed, low, high))
-        part = int(own.sum()) * (middle - low) // (high - low)
-        left = rng.multivariate_hypergeometric(own, part, method="marginals")
-        split(low, middle, left)
-        split(middle, high, own - left)
-
-    split(0, shards, np.asarray(quotas, dtype=np.int64))
-    return out
+    return np.array([own for _, _, own in _split(np.asarray(quotas, dtype=np.int64), 0, shards, 1, seed)])
+
+
+def _shards_of_draws(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
+    """Rows (mix_no, rank, shard): which shard gets each of a source's draws, counted from 1."""
+    parts, first = [], np.zeros_like(quotas)
+    for low, high, own in _split(quotas, 0, shards, -(-shards // _PARTS), seed):
+        parts.append((low, high, own.tolist(), first.tolist()))
+        first = first + own
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for low, high, own, first in batch.itertuples(index=False):
+                first = np.array(first, dtype=np.int64)
+                for shard, _, part in _split(np.array(own, dtype=np.int64), low, high, 1, seed):
+                    some = np.flatnonzero(part)
+                    yield pd.DataFrame({"mix_no": some, "shard": shard, "first": first[some] + 1, "last": first[some] + part[some]})
+                    first += part
+
+    # A row for each part.
+    table = spark.createDataFrame(parts, "low int, high int, own array<long>, first array<long>")
+    runs = table.mapInPandas(deal, "mix_no int, shard int, first long, last long")
+    return runs.select("mix_no", "shard", F.explode(F.sequence("first", "last")).alias("rank"))
 
 
 def _fill(sizes: np.ndarray, room: float) -> np.ndarray:
@@ -95,8 +119,17 @@ def _fill(sizes: np.ndarray, room: float) -> np.ndarray:
             room -= size
     rest = np.flatnonzero(~taken)
     if len(rest):
-        least = rest[np.argmin(sizes[rest])]
-        taken[least] = sizes[least] < 2 * room
+        # One more document, alone or in place of a taken one, if that comes closer.
+        rest = rest[np.argsort(sizes[rest], kind="stable")]
+        out = np.flatnonzero(taken)
+        wanted = np.append(sizes[out], 0) + room
+        after = np.searchsorted(sizes[rest], wanted)
+        near = np.stack([np.maximum(after - 1, 0), np.minimum(after, len(rest) - 1)])
+        gaps = np.abs(sizes[rest[near]] - wanted)
+        side, k = np.unravel_index(np.argmin(gaps), gaps.shape)
+        if gaps[side, k] < room:
+            taken[out[k : k + 1]] = False
+            taken[rest[near[side, k]]] = True
     return taken
 
 
@@ -117,86 +150,81 @@ def plan(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     names = sorted(totals, key=lambda s: (s is None, s or ""))
     weights = [mixture.weights[k % len(mixture.weights)] for k in range(len(names))]
     goals = targets([totals[s] for s in names], weights, mixture.most_repeats)
-    blocks = [min(_BLOCKS_PER_SOURCE, max(1, -(-totals[s] // mixture.block_words))) for s in names]
+    blocks = [max(1, -(-totals[s] // mixture.block_words)) for s in names]
+    # How often each source is taken as a whole, and the words to take beyond that; -1 if it may not be repeated more.
+    repeats = [min(mixture.most_repeats, int(goal // totals[s])) if totals[s] else 1 for s, goal in zip(names, goals)]
+    rooms = [float(g - r * totals[s]) if r < mixture.most_repeats else -1.0 for s, g, r in zip(names, goals, repeats)]
 
-    # One row per source; its number of blocks is at most _BLOCKS_PER_SOURCE.
+    # One row per source.
     sources = spark.createDataFrame(
-        [(s, totals[s], g, b) for s, g, b in zip(names, goals, blocks)],
-        "mix_source string, mix_source_size long, mix_target double, mix_blocks int",
+        [(s, k, totals[s], g, b) for k, (s, g, b) in enumerate(zip(names, goals, blocks))],
+        "mix_source string, mix_no int, mix_source_size long, mix_target double, mix_blocks long",
     )
+    shares = spark.createDataFrame(list(zip(range(len(names)), repeats, rooms)), "mix_no int, repeats int, room double")
 
     def with_block(df: DataFrame) -> DataFrame:
         joined = df.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("mix_source"))).drop("mix_source")
-        block = F.pmod(F.xxhash64(F.lit(mixture.seed), "doc_id"), F.col("mix_blocks")).cast("int")
-        return joined.withColumn("mix_block", block).drop("mix_blocks")
-
-    sized = with_block(sized)
-    of_source: dict[str | None, dict[int, int]] = {s: {} for s in names}
-    for r in sized.groupBy("source", "mix_block").agg(F.sum("mix_size").alias("n")).collect():
-        of_source[r["source"]][r["mix_block"]] = r["n"]
-
-    rng = np.random.default_rng(mixture.seed)
-    draws, rooms = [], []
-    for name, goal in zip(names, goals):
-        own, size = of_source[name], totals[name]
-        order = [sorted(own)[k] for k in rng.permutation(len(own))]
-        repeats = min(mixture.most_repeats, int(goal // size)) if size else 1
-        drawn = [(block, False) for block in order for _ in range(repeats)]
-        room = goal - repeats * size
-        if repeats < mixture.most_repeats:
-            for block in order:
-                drawn.append((block, own[block] > room))
-                if own[block] > room:
-                    rooms.append((name, block, float(room)))
-                    break
-                room -= own[block]
-        draws.append([drawn[k] for k in rng.permutation(len(drawn))])
-
-    n_shards = max(1, round(sum(totals.values()) / mixture.shard_words))
-    quotas = split_quotas(np.array([len(d) for d in draws], dtype=np.int64), n_shards, mixture.seed)
-    whole: dict[tuple, list[int]] = {}
-    partial: dict[tuple, int] = {}
-    for k, name in enumerate(names):
-        shard_of = np.repeat(np.arange(n_shards), quotas[:, k])
-        for (block, is_partial), shard in zip(draws[k], shard_of.tolist()):
-            if is_partial:
-                partial[name, block] = shard
-            else:
-                whole.setdefault((name, block), []).append(shard)
-    # At most _BLOCKS_PER_SOURCE rows per source.
-    dealt = spark.createDataFrame(
-        [(s, b, whole.get((s, b), []), partial.get((s, b))) for s in names for b in of_source[s]],
-        "mix_source string, mix_of_block int, mix_whole array<int>, mix_partial int",
+        return joined.withColumn("mix_block", F.pmod(F.xxhash64(F.lit(mixture.seed), "doc_id"), F.col("mix_blocks"))).drop("mix_blocks")
+
+    key = ["mix_no", "mix_block"]
+    sized = with_block(sized).select("doc_id", "mix_size", *key)
+    tasks = 1 + sum(blocks) // _BLOCKS_PER_TASK
+
+    def permuted(df: DataFrame, *columns: str) -> DataFrame:
+        """``df`` with each row's rank in a random order of its source, and the words up to there."""
+        order = [F.xxhash64(F.lit(mixture.seed), *columns), *(F.col(c) for c in columns)]
+        return rank_and_running_sum(df, "mix_no", order, "words", running_col="upto", partitions=tasks)
+
+    before = F.col("upto") - F.col("words")
+    drawn = cut_lineage(
+        permuted(sized.groupBy(*key).agg(F.sum("mix_size").alias("words")), "mix_block")
+        .join(F.broadcast(shares), "mix_no")
+        .select(
+            *key,
+            "words",
+            (F.col("repeats") + (F.col("upto") <= F.col("room")).cast("int")).alias("whole"),
+            # The block that the room ends in is filled document by document.
+            F.when((before <= F.col("room")) & (F.col("upto") > F.col("room")), F.col("room") - before).alias("left"),
+        )
+    )
+    copies = F.array_repeat(F.lit(0), F.col("whole") + F.col("left").isNotNull().cast("int"))
+    draws = drawn.select(*key, "words", "whole", F.posexplode(copies).alias("copy", "none")).drop("none")
+    counts = {r[0]: r[1] for r in draws.groupBy("mix_no").count().collect()}
+    quotas = np.array([counts.get(k, 0) for k in range(len(names))], dtype=np.int64)
+    shards = _shards_of_draws(spark, quotas, max(1, round(sum(totals.values()) / mixture.shard_words)), mixture.seed)
+    partial = F.col("copy") == F.col("whole")
+    dealt = cut_lineage(
+        permuted(draws, "mix_block", "copy")
+        .join(shards, ["mix_no", "rank"])
+        .groupBy(*key)
+        .agg(
+            F.sort_array(F.collect_list(F.when(~partial, F.col("shard")))).alias("mix_whole"),
+            F.max(F.when(partial, F.col("shard"))).alias("mix_partial"),
+        )
     )
-
-    room_of = {(s, b): room for s, b, room in rooms}
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
-        name = group["source"].iloc[0]
-        room = room_of[None if pd.isna(name) else name, group["mix_block"].iloc[0]]
         group = group.sort_values(["order", "doc_id"])
-        return group.loc[_fill(group["mix_size"].to_numpy(), room), ["doc_id"]]
+        return group.loc[_fill(group["mix_size"].to_numpy(), group["left"].iloc[0]), ["doc_id"]]
 
-    # One block of each source is filled document by document.
-    last = spark.createDataFrame([(s, b) for s, b, _ in rooms], "mix_source string, mix_of_block int")
-    same = F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("mix_block") == F.col("mix_of_block"))
+    # One block of each source.
+    last = F.broadcast(drawn.where("left IS NOT NULL").select(*key, "left"))
     chosen = cut_lineage(
-        sized.join(F.broadcast(last), same, "left_semi")
-        .select("source", "mix_block", "doc_id", "mix_size", F.xxhash64(F.lit(mixture.seed + 1), "doc_id").alias("order"))
-        .groupBy("source", "mix_block")
+        sized.join(last, key)
+        .withColumn("order", F.xxhash64(F.lit(mixture.seed + 1), "doc_id"))
+        .groupBy(*key)
         .applyInPandas(choose, T.StructType([docs.schema["doc_id"]]))
         .distinct()
         .select(F.col("doc_id").alias("mix_id"))
     )
-    shards = F.when(
-        F.col("mix_id").isNotNull() & F.col("mix_partial").isNotNull(), F.concat("mix_whole", F.array("mix_partial"))
-    ).otherwise(F.col("mix_whole"))
+    whole = F.coalesce("mix_whole", F.array().cast("array<int>"))
+    also = F.col("mix_id").isNotNull() & F.col("mix_partial").isNotNull()
     return (
         with_block(rows)
-        .join(F.broadcast(dealt), same, "left")
+        .join(if_small_broadcast(dealt), key, "left")
         .join(if_small_broadcast(chosen), F.col("doc_id") == F.col("mix_id"), "left")
-        .withColumn("mix_shards", shards)
-        .drop("mix_source", "mix_of_block", "mix_whole", "mix_partial", "mix_id", "mix_block")
+        .withColumn("mix_shards", F.when(also, F.concat(whole, F.array("mix_partial"))).otherwise(whole))
+        .drop("mix_whole", "mix_partial", "mix_id", *key)
     )
 
 

@@ -85,6 +85,26 @@ def test_shard_quotas_add_up():
     assert (mixing.split_quotas(quotas, 9, 1).sum(axis=0) == quotas).all()
 
 
+def test_tasks_deal_out_draws_as_one_tree_would(spark):
+    quotas = np.array([7000, 0, 900, 33])
+    want = mixing.split_quotas(quotas, 3000, 1)
+    rows = mixing._shards_of_draws(spark, quotas, 3000, 1).collect()
+    assert sorted((r["mix_no"], r["rank"]) for r in rows) == [(k, n + 1) for k, quota in enumerate(quotas) for n in range(quota)]
+    got = np.zeros_like(want)
+    for r in rows:
+        got[r["shard"], r["mix_no"]] += 1
+    assert (got == want).all()
+
+
+def test_blocks_grow_in_number_not_in_size(spark):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "'one two three' AS text", "if(id % 3 = 0, 'a', 'b') AS source")
+    planned = mixing.plan(docs, mixing.Mixture(block_words=6, shard_words=60)).collect()
+    taken = {s: sum(3 * len(r["mix_shards"]) for r in planned if r["source"] == s) for s in "ab"}
+    # Source a weighs 5 of 7.
+    assert abs(taken["a"] - 27_000 * 5 / 7) <= 3 and abs(taken["b"] - 27_000 * 2 / 7) <= 3
+    assert len({x for r in planned for x in r["mix_shards"]}) == 450
+
+
 def test_mixture_meets_its_targets(spark, odd_docs, no_docs):
     rows = [(k, prose(k, 5 + k % 50), f"s{k % 3}") for k in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
