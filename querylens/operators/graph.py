@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,34 +13,57 @@ from querylens.sources.store import cut_lineage
 
 # Edges of a few names: some 100 MB. Larger graphs are joined by a shuffle.
 MOST_BROADCAST = 500_000
+# Moves along the edges between two stored states: a plan of its own for each would cost more than the move.
+_MOVES = 8
 
 
-def _ready(edges: DataFrame) -> DataFrame:
-    """``edges``, stored once for all rounds, marked for broadcast if they are few."""
-    edges = cut_lineage(edges)
-    return F.broadcast(edges) if edges.count() <= MOST_BROADCAST else edges
+def _links(links: DataFrame, count: int) -> DataFrame:
+    """``links``, made from ``count`` stored edges: broadcast if they are few, else stored for all moves."""
+    return F.broadcast(links) if count <= MOST_BROADCAST else cut_lineage(links)
+
 
+def _until_stable(state: DataFrame, move: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Repeat ``move``, which marks the rows that it altered as ``changed``, until there are none."""
+    while True:
+        for _ in range(_MOVES):
+            state = move(state)
+        state = cut_lineage(state)
+        if state.where("changed").isEmpty():
+            return state.drop("changed")
 
-def _least_connected(edges: DataFrame) -> DataFrame:
-    """For each node of ``edges`` (node, source): the smallest one of those it depends on and of those that depend on it.
 
-    Both include the node itself. Labels move one edge further in each round.
+def _least_connected(edges: DataFrame, count: int) -> DataFrame:
+    """For each node of the ``count`` ``edges`` (node, source): the smallest one of those it depends on and of those that depend on it.
+
+    Both include the node itself. Labels move one edge further at a time, in both directions at once.
     """
-    none = F.lit(None).cast(edges.schema["node"].dataType)
     nodes = edges.select("node").union(edges.select("source")).distinct()
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("needs"), F.col("node").alias("feeds"), F.lit(True).alias("changed")))
-    while not labels.where("changed").isEmpty():
-        moved = labels.where("changed")
-        news = moved.withColumnRenamed("node", "source").join(edges, "source").select("node", "needs", none.alias("feeds"))
-        news = news.unionAll(moved.join(edges, "node").select(F.col("source").alias("node"), none.alias("needs"), "feeds"))
-        own = labels.select("node", "needs", "feeds", F.struct("needs", "feeds").alias("before"))
-        labels = cut_lineage(
-            own.unionByName(news, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("needs").alias("needs"), F.min("feeds").alias("feeds"), F.max("before").alias("before"))
-            .select("node", "needs", "feeds", (F.struct("needs", "feeds") != F.col("before")).alias("changed"))
+    # A node also passes its labels to itself (``needed`` is NULL), so one grouping compares the old with the new.
+    links = _links(
+        nodes.select("node", F.col("node").alias("to"), F.lit(None).cast("boolean").alias("needed"))
+        .unionAll(edges.select(F.col("source").alias("node"), F.col("node").alias("to"), F.lit(True)))
+        .unionAll(edges.select("node", F.col("source").alias("to"), F.lit(False))),
+        count,
+    )
+    own, needed = F.col("needed").isNull(), F.col("needed")
+
+    def move(labels: DataFrame) -> DataFrame:
+        return (
+            labels.join(links, "node")
+            .where(own | F.col("changed"))
+            .groupBy(F.col("to").alias("node"))
+            .agg(
+                F.min(F.when(own | needed, F.col("needs"))).alias("needs"),
+                F.min(F.when(own | ~needed, F.col("feeds"))).alias("feeds"),
+                F.min(F.when(own, F.col("needs"))).alias("needs_before"),
+                F.min(F.when(own, F.col("feeds"))).alias("feeds_before"),
+            )
+            .select("node", "needs", "feeds", F.expr("needs != needs_before OR feeds != feeds_before").alias("changed"))
         )
-    return labels.drop("changed")
+
+    return _until_stable(
+        nodes.select("node", F.col("node").alias("needs"), F.col("node").alias("feeds"), F.lit(True).alias("changed")), move
+    )
 
 
 def mutual_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -50,13 +74,14 @@ def mutual_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     between nodes with different ones cannot lie within a group, and are
     left out of the next search, until none are left.
     """
-    found, left = [], _ready(edges.where("node != source").distinct())
-    while not left.isEmpty():
-        labels = _least_connected(left)
+    found = []
+    left = cut_lineage(edges.where("node != source").distinct())
+    while count := left.count():
+        labels = _least_connected(left, count)
         found.append(labels.where("needs = feeds").select("node", F.col("needs").alias("group")))
         open_ = labels.where("needs != feeds").select("node", F.struct("needs", "feeds").alias("label"))
         of_source = open_.toDF("source", "source_label")
-        left = _ready(
+        left = cut_lineage(
             left.join(open_, "node").join(of_source, "source").where("label = source_label").select("node", "source")
         )
     if not found:
@@ -68,34 +93,49 @@ def mutual_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, level): 1 without a source, else one more than the highest level of a node's sources.
 
-    ``edges`` (node, source) must not have cycles. One round for each level.
+    ``edges`` (node, source) must not have cycles. One move for each level.
     """
-    edges = _ready(edges.distinct())
-    placed = cut_lineage(nodes.select("node", F.lit(1).cast("long").alias("level"), F.lit(True).alias("moved")))
-    while not placed.where("moved").isEmpty():
-        moved = placed.where("moved").select(F.col("node").alias("source"), (F.col("level") + 1).alias("level"))
-        own = placed.select("node", "level", F.col("level").alias("before"))
-        placed = cut_lineage(
-            own.unionByName(moved.join(edges, "source").select("node", "level"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("level").alias("level"), F.max("before").alias("before"))
-            .select("node", "level", (F.col("level") > F.col("before")).alias("moved"))
+    edges = cut_lineage(edges.distinct())
+    # ``up`` is 0 where a node passes its level to itself.
+    links = _links(
+        nodes.select("node", F.col("node").alias("to"), F.lit(0).alias("up"))
+        .unionAll(edges.select(F.col("source").alias("node"), F.col("node").alias("to"), F.lit(1))),
+        edges.count(),
+    )
+
+    def move(placed: DataFrame) -> DataFrame:
+        return (
+            placed.join(links, "node")
+            .where("up = 0 OR changed")
+            .groupBy(F.col("to").alias("node"))
+            .agg(F.max(F.col("level") + F.col("up")).alias("level"), F.max(F.when(F.col("up") == 0, F.col("level"))).alias("before"))
+            .select("node", "level", (F.col("level") > F.col("before")).alias("changed"))
         )
-    return placed.select("node", "level")
+
+    return _until_stable(nodes.select("node", F.lit(1).cast("long").alias("level"), F.lit(True).alias("changed")), move)
 
 
 def greatest_fed(values: DataFrame, edges: DataFrame) -> DataFrame:
     """``values`` (node, value) with each value raised to the greatest one among the node and all that depend on it.
 
     ``edges`` has (node, source): the node depends on the source, both of them in
-    ``values``. A round moves news one edge further, so cycles end as well.
+    ``values``. News move one edge further at a time, so cycles end as well.
     """
-    edges = _ready(edges)
     values = cut_lineage(values.select("node", "value", F.col("value").isNotNull().alias("changed")))
-    while not values.where("changed").isEmpty():
-        news = values.where("changed").join(edges, "node").groupBy(F.col("source").alias("node")).agg(F.max("value").alias("news"))
-        higher = F.col("news").isNotNull() & (F.col("value").isNull() | (F.col("news") > F.col("value")))
-        values = cut_lineage(
-            values.join(news, "node", "left").select("node", F.greatest("value", "news").alias("value"), higher.alias("changed"))
+    edges = cut_lineage(edges)
+    links = _links(
+        values.select("node", F.col("node").alias("to"), F.lit(True).alias("own"))
+        .unionAll(edges.select("node", F.col("source").alias("to"), F.lit(False))),
+        edges.count(),
+    )
+
+    def move(values: DataFrame) -> DataFrame:
+        return (
+            values.join(links, "node")
+            .where("own OR changed")
+            .groupBy(F.col("to").alias("node"))
+            .agg(F.max("value").alias("value"), F.max(F.when(F.col("own"), F.col("value"))).alias("before"))
+            .select("node", "value", (~F.col("value").eqNullSafe(F.col("before"))).alias("changed"))
         )
-    return values.select("node", "value")
+
+    return _until_stable(values, move)

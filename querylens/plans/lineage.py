@@ -92,31 +92,32 @@ def migration_waves(log: DataFrame, accesses: DataFrame, tables: DataFrame, as_o
     group and move together. ``source_count`` counts a table's own sources.
     """
     # Groups are named for their smallest full name; the key tells apart names with dots in their parts.
+    # Numbers in the order of names stand for the tables while groups and waves are searched.
     node = F.struct(F.concat_ws(".", *TK).alias("name"), *TK)
-    nodes = cut_lineage(tables.select(node.alias("node")))
+    listed = cut_lineage(
+        tables.select(*TK, node.alias("full")).orderBy("full").select(*TK, "full.name", F.monotonically_increasing_id().alias("node"))
+    )
+    number = listed.select(F.struct(*TK).alias("table"), "node")
     edges = cut_lineage(
-        current_sources(log, accesses, tables, as_of).select(
-            F.struct(F.concat_ws(".", "built.*").alias("name"), "built.*").alias("node"),
-            F.struct(F.concat_ws(".", "source.*").alias("name"), "source.*").alias("source"),
-        )
+        current_sources(log, accesses, listed, as_of)
+        .join(number.toDF("built", "node"), "built")
+        .join(number.toDF("source", "source_node"), "source")
+        .select("node", F.col("source_node").alias("source"))
     )
-    groups = cut_lineage(mutual_groups(nodes, edges))
+    groups = cut_lineage(mutual_groups(listed.select("node"), edges))
     of_source = groups.toDF("source", "source_group")
     between = edges.join(groups, "node").join(of_source, "source").where("group != source_group")
     waves = levels(groups.select(F.col("group").alias("node")).distinct(), between.select(F.col("group").alias("node"), F.col("source_group").alias("source")))
     sizes = groups.groupBy("group").agg(F.count("*").alias("group_size"))
     sources = edges.groupBy("node").agg(F.count("*").alias("source_count"))
     return (
-        groups.join(waves.withColumnRenamed("node", "group"), "group")
+        listed.drop("name")
+        .join(groups, "node")
+        .join(waves.toDF("group", "wave"), "group")
         .join(sizes, "group")
+        .join(listed.select(F.col("node").alias("group"), F.col("name").alias("group_name")), "group")
         .join(sources, "node", "left")
-        .select(
-            *(F.col(f"node.{c}").alias(c) for c in TK),
-            F.col("level").alias("wave"),
-            F.col("group.name").alias("group_name"),
-            "group_size",
-            F.coalesce("source_count", F.lit(0).cast("long")).alias("source_count"),
-        )
+        .select(*TK, "wave", "group_name", "group_size", F.coalesce("source_count", F.lit(0).cast("long")).alias("source_count"))
     )
 
 

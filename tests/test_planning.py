@@ -54,6 +54,22 @@ def test_groups_and_levels_match_a_plain_search(spark):
     assert {r["node"]: r["level"] for r in got.collect()} == {g: level(g) for g in groups}
 
 
+def test_long_chains_take_few_jobs(spark):
+    # A chain of 30 tables, its last five in a ring.
+    chain = spark.createDataFrame([(n, n - 1) for n in range(1, 30)] + [(25, 29)], "node long, source long")
+    nodes = spark.range(30).withColumnRenamed("id", "node")
+    spark.sparkContext.setJobGroup("chain", "groups and levels of a chain")
+    try:
+        groups = {r["node"]: r["group"] for r in mutual_groups(nodes, chain).collect()}
+        placed = {r["node"]: r["level"] for r in levels(nodes, chain.where("source < node")).collect()}
+        jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert groups == {n: min(n, 25) for n in range(30)}
+    assert placed == {n: n + 1 for n in range(30)}
+    assert jobs_run < 200
+
+
 def test_suggestions_compare_names_alone(spark):
     logins = [("alex.p@example.com", 5), ("zoë.miller", 2), ("x@example.com", 1), ("...", 1)]
     people = [("alexander.p@example.com",), ("alex.parker@else.example",), ("zoe.miller@example.com",), ("zoë.moller@example.com",), ("ann.alex@example.com",)]
