@@ -102,29 +102,6 @@ def _sequence(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return row, np.flatnonzero(row)
 
 
-@dataclass(frozen=True)
-class _Ways:
-    """Turns in the tree, token by token: where each token's start, their nodes, and 1 for right or -1."""
-
-    starts: np.ndarray
-    nodes: np.ndarray
-    turns: np.ndarray
-
-    @classmethod
-    def of(cls, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]], tokens: int) -> "_Ways":
-        which, nodes, turns = (np.concatenate(x) for x in zip(*levels))
-        order = np.argsort(which, kind="stable")
-        return cls(np.concatenate([[0], np.cumsum(np.bincount(which, minlength=tokens))]), nodes[order], turns[order])
-
-    def of_tokens(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All turns of ``tokens``, in their order: (which token, node, turn)."""
-        first = self.starts.take(tokens)
-        sizes = self.starts.take(tokens + 1) - first
-        which = np.repeat(np.arange(len(tokens)), sizes)
-        at = np.arange(len(which)) + (first - np.cumsum(sizes) + sizes).take(which)
-        return which, self.nodes.take(at), self.turns.take(at)
-
-
 def _sums(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The sums of the runs of ``rows`` that begin at ``starts``."""
     # As complex numbers, two values are added at a time.
@@ -147,8 +124,8 @@ class Network:
     def start(cls, words: Vocabulary, seed: int = 5) -> "Network":
         tokens = (len(words.parent) + 1) // 2
         vectors = np.zeros((_MIXING + len(words.parent), _UNITS), dtype=np.float32)
-        draw = np.random.default_rng(seed).standard_normal((_MIXING + tokens, _UNITS), dtype=np.float32)
-        vectors[: len(draw)] = 0.3 * draw
+        np.random.default_rng(seed).standard_normal(dtype=np.float32, out=vectors[: _MIXING + tokens])
+        vectors[: _MIXING + tokens] *= 0.3
         vectors[_MIXING + tokens :, 0] = words.odds[tokens:]
         return cls(words, vectors)
 
@@ -162,18 +139,47 @@ class Network:
         return inputs, hidden
 
     @cached_property
-    def ways(self) -> tuple["_Ways", "_Ways"]:
-        """Every token's turns up to the top, with their vectors' rows, and those at the top, counted from its first node."""
+    def _ways(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All tokens' turns in a row: where each token's start, where those at the top do, and their nodes.
+
+        Nodes count from 1 and are negative where the way turns left. Four bytes
+        a turn, filled in level by level, keep this smaller than the network itself.
+        """
         parent, turn = self.words.parent, self.words.turn
         root, tokens = len(parent) - 1, (len(parent) + 1) // 2
-        which, at, low, top = np.arange(tokens, dtype=np.int32), np.arange(tokens, dtype=np.int32), [], []
+        below, depths = np.zeros(tokens, np.int64), np.zeros(tokens, np.int64)
+        at = which = np.arange(tokens, dtype=np.int32)
+        while len(at):
+            keep = at != root
+            at, which = parent[at[keep]], which[keep]
+            depths[which] += 1
+            below[which] += at <= root - _TOP
+        starts = np.concatenate([[0], np.cumsum(depths)])
+        nodes = np.empty(starts[-1], np.int32)
+        at, place = np.arange(tokens, dtype=np.int32), starts[:-1]
         while len(at):
-            up = parent[at]
-            below = up <= root - _TOP
-            low.append((which[below], _MIXING + up[below], turn[at[below]]))
-            top.append((which[~below], up[~below] - (root + 1 - _TOP), turn[at[~below]]))
-            which, at = which[up != root], up[up != root]
-        return _Ways.of(low, tokens), _Ways.of(top, tokens)
+            keep = at != root
+            at, place = at[keep], place[keep]
+            nodes[place] = (parent[at] + 1) * turn[at].astype(np.int32)
+            at, place = parent[at], place + 1
+        return starts, starts[:-1] + below, nodes
+
+    def ways(self, tokens: np.ndarray) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+        """The turns of ``tokens``, in their order, as (which token, node, 1 for right or -1).
+
+        First those up to the top, with their vectors' rows as nodes, then those at
+        the top, counted from its first node.
+        """
+        starts, tops, nodes = self._ways
+
+        def between(first: np.ndarray, end: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            sizes = end - first
+            which = np.repeat(np.arange(len(tokens)), sizes)
+            node = nodes.take(np.arange(len(which)) + (first - np.cumsum(sizes) + sizes).take(which))
+            return which, np.abs(node) + np.int32(shift), np.sign(node).astype(np.float32)
+
+        top = tops.take(tokens)
+        return between(starts.take(tokens), top, _MIXING - 1), between(top, starts.take(tokens + 1), _TOP - len(self.words.parent) - 1)
 
     def log_probabilities(self, row: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The log-probability of each token at ``places``, given its neighbours."""
@@ -182,7 +188,7 @@ class Network:
             at = places[k : k + _BATCH]
             hidden, part = self.hidden(row, at)[1], total[k : k + _BATCH]
             above = hidden @ self.vectors[-_TOP:].T
-            low, top = (ways.of_tokens(row[at]) for ways in self.ways)
+            low, top = self.ways(row[at])
             for (which, nodes, turn), odds in (
                 (low, np.einsum("ij,ij->i", hidden.take(low[0], axis=0), self.vectors.take(low[1], axis=0))),
                 (top, above[top[0], top[1]]),
@@ -215,7 +221,7 @@ class _Trainer:
         # Nodes at the top are on the way of many tokens: their products are made for all tokens at once.
         above = hidden @ vectors[-_TOP:].T
         slopes_above, back = np.zeros_like(above), np.zeros_like(hidden)
-        low, top = (ways.of_tokens(row[at]) for ways in self.network.ways)
+        low, top = self.network.ways(row[at])
         which, nodes, turn = top
         slopes_above[which, nodes] = turn / (1 + np.exp(np.minimum(turn * above[which, nodes], 80)))
         which, rows, turn = low
@@ -242,8 +248,13 @@ def _vocabulary(docs: DataFrame) -> tuple[Vocabulary, int]:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words, n = np.unique(_words("\n".join(batch["text"])), return_counts=True)
-            yield pd.DataFrame({"word": words.view(np.int64), "n": n})
+            # Some texts at a time, as each step copies them.
+            parts = [_words("\n".join(batch["text"].iloc[at : at + 500])) for at in range(0, len(batch), 500)]
+            words = np.concatenate([np.zeros(0, np.uint64), *parts])
+            del parts
+            words.sort()
+            starts = np.flatnonzero(np.append(True, words[1:] != words[:-1])[: len(words)])
+            yield pd.DataFrame({"word": words[starts].view(np.int64), "n": np.diff(starts, append=len(words))})
 
     counted = docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     # All rare words make one row, that of NULL.

@@ -217,3 +217,11 @@ def test_quality_counts_and_verdicts(spark, odd_docs, no_docs):
     assert rows[101]["n_repeat_words"] == 45 and rows[101]["base_failed"] and not rows[103]["base_failed"]
     assert quality.text_counts("a b\n \na b\nc\x0b#d ü") == (7, 8, 1, 1, 0)
     assert quality.judge(odd_docs, quality.references(no_docs)).count() == odd_docs.count()
+
+
+def test_ways_to_tokens_take_less_memory_than_the_network():
+    counts = np.arange(5, 50_005)
+    network = masked_lm.Network.start(masked_lm.Vocabulary.of(np.arange(50_000, dtype=np.uint64), counts, 1000, 1000))
+    assert sum(x.nbytes for x in network._ways) < network.vectors.nbytes
+    low, top = network.ways(np.array([7, 7]))
+    assert (np.bincount(low[0]) + np.bincount(top[0])).tolist() == [len(low[0]) // 2 + len(top[0]) // 2] * 2
