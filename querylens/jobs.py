@@ -454,17 +454,24 @@ def user_access_refresh(spark: SparkSession, data_dir: str, store: ModelStore |
     return refresh_access_run(store, inp, DEFAULT_AS_OF)
 
 
-def user_access_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_access_replay(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Backfill, then one refresh per day for a month; each stores the activity that it adds to the state."""
     inp = _inputs(spark, data_dir)
-    store = ModelStore.in_session(spark)
+    store = store or ModelStore.in_session(spark)
     ident = stored_identity(store, inp, DEFAULT_AS_OF)
     state = store.commit(_access_backfill(inp, MONTH_REPLAY_START, ident), "user_access", MONTH_REPLAY_START)
     # Marks only move forward, so every later delta lies after the first mark.
-    first_mark = access.high_water_mark(state) or MONTH_REPLAY_START - timedelta(days=DEFAULT_CONFIG.backfill_days)
-    events = stored_events(store, inp, first_mark, DEFAULT_AS_OF)
+    mark = access.high_water_mark(state)
+    events = stored_events(
+        store, inp, mark or window_start(MONTH_REPLAY_START, DEFAULT_CONFIG.backfill_days), DEFAULT_AS_OF
+    )
     for as_of in _daily(MONTH_REPLAY_START + timedelta(days=1), DEFAULT_AS_OF):
-        state = refresh_access_run(store, inp, as_of, events=events, previous=state, ident=ident)
-    return state
+        added = access.activity_after(mark, inp.query_log, inp.table_accesses, as_of, events=events)
+        added = access.enrich_access(
+            added, inp.employees, inp.role_grants, inp.roles, inp.login_aliases, identity=ident
+        )
+        mark = access.high_water_mark(store.commit_changes(added, "user_access", as_of)) or mark
+    return store.read("user_access", DEFAULT_AS_OF)
 
 
 def catch_up_access_run(

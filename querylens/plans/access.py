@@ -136,6 +136,19 @@ def merge_access(previous: DataFrame, delta: DataFrame, identity: DataFrame) ->
     return untouched.select(*USER_ACCESS.fieldNames()).unionByName(touched)
 
 
+def activity_after(
+    mark: datetime | None,
+    log: DataFrame,
+    accesses: DataFrame,
+    as_of: datetime,
+    cfg: Config = DEFAULT_CONFIG,
+    events: DataFrame | None = None,
+) -> DataFrame:
+    """Activity created after ``mark`` up to ``as_of``; an empty state marks the start of the backfill window."""
+    start = mark if mark is not None else window_start(as_of, cfg.backfill_days)
+    return login_activity(log, accesses, start, as_of, cfg, start_inclusive=False, events=events)
+
+
 def refresh_user_access(
     previous: DataFrame,
     log: DataFrame,
@@ -157,14 +170,10 @@ def refresh_user_access(
     """
     if mark is None:
         mark = high_water_mark(previous)
-    # The mark is exclusive; an empty state marks the start of the backfill window.
-    start = mark if mark is not None else window_start(as_of, cfg.backfill_days)
-    start_inclusive = False
-    delta = cut_lineage(
-        login_activity(log, accesses, start, as_of, cfg, start_inclusive=start_inclusive, events=events)
-    )
+    delta = cut_lineage(activity_after(mark, log, accesses, as_of, cfg, events))
     if identity is None:
-        logins = log_logins(created_between(log, start, as_of, start_inclusive=start_inclusive))
+        start = mark if mark is not None else window_start(as_of, cfg.backfill_days)
+        logins = log_logins(created_between(log, start, as_of, start_inclusive=False))
         identity = identity_for(logins, employees, grants, roles, aliases, cfg)
     return merge_access(previous, delta, identity)
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +42,23 @@ def upsert(previous: DataFrame, changes: DataFrame, key: Sequence[str], *, check
     return kept.unionByName(changes.select(*previous.columns), allowMissingColumns=False)
 
 
+def add_up(parts: Sequence[DataFrame], key: Sequence[str], measures: dict[str, Callable[[str], Column]]) -> DataFrame:
+    """One row per key from a state and the rows that later runs added to it, oldest first.
+
+    Each of ``measures`` is combined over all parts by its aggregate function.
+    The other columns are those of the newest part that has the key.
+    """
+    columns = parts[0].columns
+    newest = [c for c in columns if c not in key and c not in measures]
+    rows = reduce(DataFrame.unionByName, [part.withColumn("_part", F.lit(k)) for k, part in enumerate(parts)])
+    # Most keys are in one part only, so rows are dealt out by key before they are aggregated.
+    total = rows.repartition(*key).groupBy(*key).agg(
+        *[combine(c).alias(c) for c, combine in measures.items()],
+        F.max_by(F.struct(*newest), "_part").alias("_newest"),
+    )
+    return total.select(*[F.col(f"_newest.{c}") if c in newest else F.col(c) for c in columns])
+
+
 def sync_columns(previous: DataFrame, schema: T.StructType) -> DataFrame:
     """Reconcile a stored state with a changed output schema.
 

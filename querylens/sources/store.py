@@ -1,7 +1,8 @@
 """Stored model states: versioned Parquet folders with an atomic commit marker.
 
-Each run of a model writes its complete next state to a new folder
-``<root>/<model>/<as_of stamp>-<run id>``. Spark's file committer writes
+Each run of a model writes its next state to a new folder
+``<root>/<model>/<as_of stamp>-<run id>``: all of it, or only what it changed
+(``commit_changes``), which readers put together with the versions before. Spark's file committer writes
 ``_SUCCESS`` only after every task has committed, so a folder without it is an
 interrupted run and is never read: a stop before commit leaves the prior state
 as the current one. Readers take the complete folder with the latest stamp at
@@ -18,15 +19,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querylens.config import as_utc
-from querylens.schemas import DAILY_PERFORMANCE, TABLE_USAGE, USER_ACCESS
-from querylens.sources.state import sync_columns
+from querylens.schemas import DAILY_PERFORMANCE, TABLE_USAGE, USER_ACCESS, USER_ACCESS_KEY
+from querylens.sources.state import add_up, sync_columns
 
 _SUCCESS = "_SUCCESS"
 
@@ -45,6 +46,18 @@ MODEL_SCHEMAS = {
     "daily_performance": DAILY_PERFORMANCE,
 }
 
+# Models whose runs may store rows to add to those of earlier versions: the key, and how measures add up.
+ADDED_UP = {
+    "user_access": (
+        USER_ACCESS_KEY,
+        {"first_accessed": F.min, "last_accessed": F.max, "last_accessed_ts": F.max}
+        | dict.fromkeys(("query_count", "write_count", "read_count", "bytes_scanned", "rows_scanned"), F.sum),
+    ),
+}
+
+# In the folder names of versions that hold only changes.
+_CHANGES = "-changes-"
+
 
 def state_root(spark: SparkSession) -> str:
     """The shared folder for model states and lineage cuts, from the session."""
@@ -114,6 +127,9 @@ class _Fs:
             found.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
         return sorted(found)
 
+    def size(self, path: str) -> int:
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def children(self, path: str) -> list[str]:
         p = self._path(path)
         if not self._fs.exists(p):
@@ -167,11 +183,14 @@ class ModelStore:
                     chosen = (st, name)
         return f"{self.root}/{model}/{chosen[1]}" if chosen else None
 
-    def read(self, model: str, as_of: datetime, before: bool = False) -> DataFrame | None:
+    def read(
+        self, model: str, as_of: datetime, before: bool = False, first_day: date | None = None
+    ) -> DataFrame | None:
+        """The latest complete state, of a model partitioned by day on request only from ``first_day`` on."""
         loc = self.location(model, as_of, before)
         if loc is None:
             return None
-        return self._read_at(model, loc)
+        return self._read_state(model, loc.rsplit("/", 1)[1], first_day=first_day)
 
     def versions(self, model: str) -> list[tuple[str, str]]:
         """(stamp, folder) of every complete version, one per stamp, in stamp order."""
@@ -183,9 +202,9 @@ class ModelStore:
     def folder(self, model: str, name: str) -> str:
         return f"{self.root}/{model}/{name}"
 
-    def read_previous(self, model: str, as_of: datetime) -> DataFrame | None:
+    def read_previous(self, model: str, as_of: datetime, first_day: date | None = None) -> DataFrame | None:
         """The state committed by the latest run strictly before ``as_of``."""
-        return self.read(model, as_of, before=True)
+        return self.read(model, as_of, before=True, first_day=first_day)
 
     def committed(self, model: str, as_of: datetime) -> DataFrame | None:
         """The complete state at exactly ``as_of``, if a run has stored one."""
@@ -199,12 +218,28 @@ class ModelStore:
         """
         return self.commit_version(df, model, stamp(as_of))
 
-    def commit_version(self, df: DataFrame, model: str, st: str) -> DataFrame:
+    def commit_changes(self, df: DataFrame, model: str, as_of: datetime) -> DataFrame:
+        """Store only what the run at ``as_of`` changed in the state before it, and return the stored rows.
+
+        In a partitioned model ``df`` has whole partitions, which replace earlier
+        ones. In others it has rows to add (``ADDED_UP``). When those of earlier runs
+        have outgrown the last whole state, this run stores a whole state again, so
+        that readers never open much more than the state.
+        """
+        versions = [name for st, name in self.versions(model) if st < stamp(as_of)]
+        if versions and model in ADDED_UP:
+            folders = [self.folder(model, name) for name in self._since_whole(model, versions[-1])]
+            whole, *added = map(self._fs.size, folders)
+            if sum(added) > whole:
+                return self.commit(add_up([*(self._read_at(model, f) for f in folders), df], *ADDED_UP[model]), model, as_of)
+        return self.commit_version(df, model, stamp(as_of), changes=bool(versions))
+
+    def commit_version(self, df: DataFrame, model: str, st: str, *, changes: bool = False) -> DataFrame:
         """Store ``df`` under an explicit version stamp (sortable text, no '-')."""
         for s, name in self._versions(model):
             if s == st:
                 return self._read_at(model, f"{self.root}/{model}/{name}", df.schema)
-        loc = f"{self.root}/{model}/{st}-{uuid.uuid4().hex[:12]}"
+        loc = f"{self.root}/{model}/{st}{_CHANGES if changes else '-'}{uuid.uuid4().hex[:12]}"
         parts = self.partition_by.get(model)
         if parts:
             # Few files per partition value, while Spark still deals a large value
@@ -228,16 +263,41 @@ class ModelStore:
 
     def read_newest_parts(self, model: str, as_of: datetime) -> DataFrame | None:
         """Each partition from the newest version up to ``as_of`` that has it, for tables whose runs write only some partitions."""
+        return self._newest_parts(model, [name for st, name in self.versions(model) if st <= stamp(as_of)])
+
+    def _newest_parts(self, model: str, names: list[str], first_day: date | None = None) -> DataFrame | None:
         newest = {}
-        for st, name in self.versions(model):
-            if st <= stamp(as_of):
-                newest |= {part: name for part in self._fs.children(self.folder(model, name)) if "=" in part}
+        for name in names:
+            newest |= {part: name for part in self._fs.children(self.folder(model, name)) if "=" in part}
         parts: dict[str, list[str]] = {}
         for part, name in newest.items():
-            parts.setdefault(self.folder(model, name), []).append(part)
+            if first_day is None or part.split("=", 1)[1] >= first_day.isoformat():
+                parts.setdefault(self.folder(model, name), []).append(part)
         read = [self.spark.read.option("basePath", f).parquet(*(f"{f}/{p}" for p in ps)) for f, ps in parts.items()]
+        if model in MODEL_SCHEMAS:
+            read = [sync_columns(part, MODEL_SCHEMAS[model]) for part in read]
         return reduce(DataFrame.unionByName, read) if read else None
 
+    def _since_whole(self, model: str, name: str) -> list[str]:
+        """The last version up to ``name`` that is a whole state, and those with the changes since."""
+        found = []
+        for _, version in reversed(self.versions(model)):
+            if version <= name:
+                found.append(version)
+                if _CHANGES not in version:
+                    break
+        return found[::-1]
+
+    def _read_state(self, model: str, name: str, schema=None, first_day: date | None = None) -> DataFrame:
+        """The whole state at version ``name``, with the earlier versions that it builds on."""
+        names = self._since_whole(model, name) if _CHANGES in name else [name]
+        if len(names) > 1 and model in ADDED_UP:
+            return add_up([self._read_at(model, self.folder(model, n)) for n in names], *ADDED_UP[model])
+        if len(names) > 1 or first_day is not None:
+            rows = self._newest_parts(model, names, first_day)
+            return self.spark.createDataFrame([], MODEL_SCHEMAS[model]) if rows is None else rows
+        return self._read_at(model, self.folder(model, name), schema)
+
     def _read_at(self, model: str, loc: str, schema=None) -> DataFrame:
         """The table stored at ``loc``; a model's state is given the columns of its current layout."""
         # A partitioned table without rows has no files to take columns from.
@@ -250,4 +310,4 @@ class ModelStore:
         return self.spark.read.parquet(loc)
 
     def read_version(self, model: str, name: str, schema=None) -> DataFrame:
-        return self._read_at(model, self.folder(model, name), schema)
+        return self._read_state(model, name, schema)

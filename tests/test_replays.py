@@ -8,6 +8,7 @@ import pytest
 from helpers import assert_same, duck
 from querylens import jobs
 from querylens.plans import expected_sql as sql
+from querylens.sources.store import ModelStore
 
 
 def replay_in_duckdb(con, start, end, backfill, refresh):
@@ -20,6 +21,12 @@ def replay_in_duckdb(con, start, end, backfill, refresh):
     return "SELECT * FROM state"
 
 
+def stored_rows(spark, store, model):
+    """How many rows each run stored."""
+    folders = [store.folder(model, name) for _, name in store.versions(model)]
+    return [spark.read.parquet(f).count() for f in folders]
+
+
 @pytest.fixture(scope="module")
 def replay_dir(data_root):
     return os.path.join(data_root, "sf0.001")
@@ -46,7 +53,10 @@ def test_access_replay(spark, replay_dir):
         lambda t: sql.user_access(t),
         lambda t: sql.user_access_refresh(as_of=t, previous="SELECT * FROM state"),
     )
-    assert_same(jobs.user_access_replay(spark, replay_dir), con, final)
+    store = ModelStore.in_session(spark)
+    assert_same(jobs.user_access_replay(spark, replay_dir, store), con, final)
+    first, *later = stored_rows(spark, store, "user_access")
+    assert len(later) == 30 and sorted(later)[15] < first / 10
 
 
 def test_performance_replay(spark, replay_dir):
@@ -62,7 +72,7 @@ def test_performance_replay(spark, replay_dir):
 
 
 def test_refresh_is_idempotent_and_survives_a_stop(spark, replay_dir):
-    from querylens.sources.store import ModelStore, stamp
+    from querylens.sources.store import stamp
     from querylens.sources.tables import Inputs
 
     inp = Inputs.from_dir(spark, replay_dir)
