@@ -481,16 +481,24 @@ def catch_up_access_run(
     first_created: datetime,
     logged_within: timedelta = LOGGED_WITHIN,
 ) -> DataFrame:
+    """The access state after a run that adds all queries which are new in the log (``add_new_queries``)."""
+    add_new_queries(store, inp, as_of, first_created, logged_within)
+    return store.read("user_access", as_of)
+
+
+def add_new_queries(
+    store: ModelStore, inp: Inputs, as_of: datetime, first_created: datetime, logged_within: timedelta = LOGGED_WITHIN
+) -> None:
     """Add every finished query that the log has by ``as_of`` and no earlier run added, however late it came.
 
     Each run first stores the queries that it adds. The next ones leave those out, so
     a query counts once whatever the schedule, and a run that was stopped goes
     on with the same queries. Runs look back over queries that ended up to
-    ``logged_within`` before the last run. Without new queries nothing is written.
+    ``logged_within`` before the last run. A run stores only the activity that it adds
+    to the state. Without new queries it writes none.
     """
-    done = store.committed("user_access", as_of)
-    if done is not None:
-        return done
+    if stamp(as_of) in dict(store.versions("user_access")):
+        return
     last_run = store.last_run("user_access", as_of)
     queries = store.committed("added_queries", as_of)
     if queries is None:
@@ -500,13 +508,11 @@ def catch_up_access_run(
         if added is not None:
             queries = queries.join(added.select("query_id"), "query_id", "left_anti")
         queries = store.commit(queries, "added_queries", as_of)
-    previous = store.read_previous("user_access", as_of)
-    if previous is not None and queries.isEmpty():
-        return previous
-    state = access.add_queries(
-        previous, queries, inp.table_accesses, inp.employees, inp.role_grants, inp.roles, inp.login_aliases
-    )
-    return store.commit(state, "user_access", as_of)
+    if last_run is None or not queries.isEmpty():
+        added = access.queries_activity(
+            queries, inp.table_accesses, inp.employees, inp.role_grants, inp.roles, inp.login_aliases
+        )
+        store.commit_changes(added, "user_access", as_of)
 
 
 def user_access_catch_up(
@@ -520,8 +526,8 @@ def user_access_catch_up(
     store = store or ModelStore.in_session(spark)
     first_created = window_start(runs[0], DEFAULT_CONFIG.backfill_days)
     for as_of in runs:
-        state = catch_up_access_run(store, inp, as_of, first_created)
-    return state
+        add_new_queries(store, inp, as_of, first_created)
+    return store.read("user_access", runs[-1])
 
 
 def reenrich_user_access(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,8 +186,7 @@ def logged_queries(log: DataFrame, first_created: datetime, ended_after: datetim
     return one_row_per_query(rows.select(*LOG_EVENT_COLUMNS, "end_time"))
 
 
-def add_queries(
-    previous: DataFrame | None,
+def queries_activity(
     queries: DataFrame,
     accesses: DataFrame,
     employees: DataFrame,
@@ -196,15 +195,12 @@ def add_queries(
     aliases: DataFrame | None,
     cfg: Config = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Next access state: the activity of exactly these stored ``queries`` added to ``previous``, or a first state.
+    """The access model's rows of exactly these stored ``queries``, to add to its state.
 
     Only the logins of these queries are looked up again.
     """
     delta = cut_lineage(login_activity(queries, accesses_in_id_range(queries, accesses), None, None, cfg))
-    identity = identity_for(delta, employees, grants, roles, aliases, cfg)
-    if previous is None:
-        return enrich(delta, identity).select(*USER_ACCESS.fieldNames())
-    return merge_access(previous, delta, identity)
+    return enrich_access(delta, employees, grants, roles, aliases, cfg)
 
 
 def reenrich_user_access(

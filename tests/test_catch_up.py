@@ -68,3 +68,32 @@ def test_each_query_is_added_once(spark):
     store.commit(store.read_since("added_queries", start).where("query_id = 'short'"), "added_queries", start + timedelta(days=5))
     assert run(5, long, short, extra) == [4]
     assert rows_of_spark(store.read_previous("user_access", at(2024, 6, 3))) != []
+
+
+def test_runs_store_only_the_activity_they_add(spark):
+    start = at(2024, 6, 1, 12)
+    store = ModelStore.in_session(spark)
+    log, read = [], []
+
+    def run(day, *tables):
+        """The state after a run for which one query on each of ``tables`` is new, and how many rows the run stored."""
+        for t in tables:
+            when = start + timedelta(days=day, hours=-1)
+            log.append({"query_id": f"{day}{t}", "create_time": when, "end_time": when, "usr": "ann", "query_state": "FINISHED"})
+            read.append({"query_id": f"{day}{t}", "catalog_name": "c", "schema_name": "s", "table_name": t, "is_output": False})
+        inp = Inputs.from_frames(spark, query_log=frame(spark, "query_log", log), table_accesses=frame(spark, "table_accesses", read))
+        state = jobs.catch_up_access_run(store, inp, start + timedelta(days=day), at(2024, 1, 1))
+        stored = spark.read.parquet(store.location("user_access", start + timedelta(days=day))).count()
+        return {r["table_name"]: r["query_count"] for r in state.collect()}, stored
+
+    assert run(0, "a", "b", "c") == ({"a": 1, "b": 1, "c": 1}, 3)
+    assert run(1, "b") == ({"a": 1, "b": 2, "c": 1}, 1)
+    # What runs added is put together with the state once it has outgrown it.
+    stored = []
+    for day in range(2, 6):
+        state, rows = run(day, "b")
+        assert state == {"a": 1, "b": day + 1, "c": 1}
+        stored.append(rows)
+    assert set(stored) == {1, 3}
+    first = store.read("user_access", start + timedelta(days=1))
+    assert {r["table_name"]: r["query_count"] for r in first.collect()} == {"a": 1, "b": 2, "c": 1}
