@@ -721,18 +721,21 @@ def daily_performance_refresh_aligned(spark: SparkSession, data_dir: str) -> Dat
     return _perf_two_runs(spark, data_dir, align_to_day=True)
 
 
-def daily_performance_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_performance_replay(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Backfill, then one refresh per day for a month; each reads and stores only the dates that it recomputes."""
     inp = _inputs(spark, data_dir)
-    store = ModelStore.in_session(spark)
+    store = store or ModelStore.in_session(spark)
     ident = _perf_identity(store, inp, DEFAULT_AS_OF)
-    state = store.commit(
-        _perf_backfill(inp, MONTH_REPLAY_START, identity=ident), "daily_performance", MONTH_REPLAY_START
-    )
+    store.commit(_perf_backfill(inp, MONTH_REPLAY_START, identity=ident), "daily_performance", MONTH_REPLAY_START)
     lookback = timedelta(days=DEFAULT_CONFIG.performance_lookback_days)
     rows = stored_query_rows(store, inp, MONTH_REPLAY_START + timedelta(days=1) - lookback, DEFAULT_AS_OF)
     for as_of in _daily(MONTH_REPLAY_START + timedelta(days=1), DEFAULT_AS_OF):
-        state = refresh_performance_run(store, inp, as_of, query_rows=rows, previous=state, ident=ident)
-    return state
+        recent = store.read_previous("daily_performance", as_of, first_day=day_of(as_of - lookback))
+        dates = performance.refresh_daily_performance(
+            recent, inp.query_log, inp.employees, inp.role_grants, inp.roles, as_of, identity=ident, query_rows=rows
+        )
+        store.commit_changes(dates, "daily_performance", as_of)
+    return store.read("daily_performance", DEFAULT_AS_OF)
 
 
 def daily_performance_catch_up(

@@ -68,7 +68,10 @@ def test_performance_replay(spark, replay_dir):
         lambda t: sql.daily_performance(t),
         lambda t: sql.daily_performance_refresh(as_of=t, previous="SELECT * FROM state"),
     )
-    assert_same(jobs.daily_performance_replay(spark, replay_dir), con, final)
+    store = ModelStore.in_session(spark)
+    assert_same(jobs.daily_performance_replay(spark, replay_dir, store), con, final)
+    first, *later = stored_rows(spark, store, "daily_performance")
+    assert len(later) == 30 and max(later) < first / 10
 
 
 def test_refresh_is_idempotent_and_survives_a_stop(spark, replay_dir):
