@@ -121,6 +121,29 @@ def migration_waves(log: DataFrame, accesses: DataFrame, tables: DataFrame, as_o
     )
 
 
+def builds_and_end_reads(touched: DataFrame, queries: DataFrame) -> DataFrame:
+    """Per table (``node``), what its builds cost and who read it in queries that build nothing.
+
+    ``touched`` has a row per access, ``queries`` one per query. Only numbers and times are
+    aggregated, so no task sorts its rows by table or keeps them all.
+    """
+    rows = (
+        touched.repartition("query_id")
+        .distinct()
+        .join(queries, "query_id")
+        # All rows of a query: a few tables.
+        .withColumn("end_read", ~F.max("is_output").over(Window.partitionBy("query_id")))
+    )
+    built, read = F.col("is_output"), F.col("end_read")
+    return rows.groupBy("node").agg(
+        F.count_if(built).alias("build_count"),
+        F.sum(F.when(built, F.coalesce("cpu_time_ms", F.lit(0)))).cast("long").alias("build_cpu_ms"),
+        F.count_if(read).alias("end_read_count"),
+        F.count_distinct(F.when(read, F.lower("usr"))).alias("end_reader_count"),
+        F.max(F.when(read, F.col("create_time"))).alias("last_end_read"),
+    )
+
+
 def build_value(log: DataFrame, accesses: DataFrame, as_of: datetime, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """What building each table cost in the look-back window, and when people last read it or anything made from it.
 
@@ -134,28 +157,15 @@ def build_value(log: DataFrame, accesses: DataFrame, as_of: datetime, cfg: Confi
         window_start(as_of, cfg.backfill_days),
         as_of,
     )
-    rows = (
+    touched = (
         user_table_accesses(accesses_in_id_range(queries, accesses), cfg)
         .where("is_output IS NOT NULL")
         .select("query_id", F.struct(*TK).alias("node"), "is_output")
-        .join(one_row_per_query(queries), "query_id")
-        .distinct()
-        # All rows of a query: a few tables.
-        .withColumn("end_read", ~F.max("is_output").over(Window.partitionBy("query_id")))
-    )
-    built, read = F.col("is_output"), F.col("end_read")
-    tables = cut_lineage(
-        rows.groupBy("node")
-        .agg(
-            F.count_if(built).alias("build_count"),
-            F.sum(F.when(built, F.coalesce("cpu_time_ms", F.lit(0)))).cast("long").alias("build_cpu_ms"),
-            F.max(F.when(built, F.struct("create_time", "query_id"))).alias("latest"),
-            F.count_if(read).alias("end_read_count"),
-            F.count_distinct(F.when(read, F.lower("usr"))).alias("end_reader_count"),
-            F.max(F.when(read, F.col("create_time"))).alias("last_end_read"),
-        )
-        .where("build_count > 0")
     )
+    built = touched.where("is_output").join(queries.select("query_id", "create_time"), "query_id")
+    latest_builds = built.groupBy("node").agg(F.max(F.struct("create_time", "query_id")).alias("latest"))
+    activity = builds_and_end_reads(touched, one_row_per_query(queries.drop("query_state")))
+    tables = cut_lineage(activity.join(latest_builds, "node"))
     latest = tables.select("latest.query_id", F.col("node").alias("built"))
     reads = user_table_accesses(accesses, cfg).where("NOT is_output").select("query_id", F.struct(*TK).alias("source"))
     feeds = reads.join(latest, "query_id").select(F.col("built").alias("node"), "source").distinct()

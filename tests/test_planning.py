@@ -126,6 +126,13 @@ def test_a_table_is_of_use_while_what_it_feeds_is_read(spark):
     assert rows == {"raw": (1, 10, 0, 0, 8), "mid": (1, 0, 0, 0, 8), "mart": (2, 20, 2, 1, 8), "old": (1, 10, 0, 0, None), "lone": (1, 10, 0, 0, None)}
 
 
+def test_accesses_are_not_sorted_by_table_to_value_builds(spark):
+    queries = frame(spark, "query_log", []).select("query_id", "create_time", "usr", "cpu_time_ms")
+    touched = frame(spark, "table_accesses", []).select("query_id", F.struct("table_name").alias("node"), "is_output")
+    plan = lineage.builds_and_end_reads(touched, queries)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_words_of_names(spark):
     name = "Sales_2024--ÉTÉ.наш#x"
     assert spark.range(1).select(reports.words_of_name(F.lit(name))).first()[0] == ["sales", "2024", "été", "наш", "x"]
