@@ -34,14 +34,9 @@ def _pct(sketch: str, i: int) -> Column:
     return F.col(sketch)[i].cast("long")
 
 
-def performance_rollup(rows: DataFrame, cfg: Config = DEFAULT_CONFIG, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Per-day measures of one-row-per-query log rows with a non-NULL login.
-
-    ``extra_keys`` are carried as further grouping columns (a streaming job
-    groups by the event-time day window so its state can be evicted).
-    """
+def performance_rollup(rows: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Per-day measures of one-row-per-query log rows with a non-NULL login."""
     keyed = rows.select(
-        *extra_keys,
         utc_date(F.col("create_time")).alias("date"),
         login(F.col("usr")).alias("user_email"),
         source_or_unknown(F.col("source"), cfg).alias("source"),
@@ -51,7 +46,7 @@ def performance_rollup(rows: DataFrame, cfg: Config = DEFAULT_CONFIG, extra_keys
         *MEASURES,
     )
     acc = cfg.percentile_accuracy
-    agg = keyed.groupBy(*DAILY_PERFORMANCE_KEY, *extra_keys).agg(
+    agg = keyed.groupBy(*DAILY_PERFORMANCE_KEY).agg(
         F.count(F.lit(1)).cast("long").alias("query_count"),
         F.count_if(F.col("query_state") == F.lit("FINISHED")).cast("long").alias("successful_count"),
         F.count_if(F.col("query_state") == F.lit("FAILED")).cast("long").alias("failed_count"),
@@ -79,7 +74,6 @@ def performance_rollup(rows: DataFrame, cfg: Config = DEFAULT_CONFIG, extra_keys
     )
     return agg.select(
         *DAILY_PERFORMANCE_KEY,
-        *extra_keys,
         "query_count",
         "successful_count",
         "failed_count",

@@ -6,7 +6,7 @@ idempotent per batch id, so a batch that is replayed after a failure writes
 nothing twice:
 
 * the clean-log stream appends through Spark's exactly-once file sink;
-* the performance and access streams upsert each batch into a versioned state
+* the performance and access streams bring each batch into a versioned state
   (``ModelStore``) whose version is the batch id; a replayed batch finds its
   version already committed and is skipped.
 
@@ -18,20 +18,23 @@ which lets ``dropDuplicates`` include it and forget old query ids.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querylens import schemas
-from querylens.config import DEFAULT_CONFIG, Config
+from querylens.config import DEFAULT_CONFIG, EPOCH, Config
 from querylens.functions.columns import login, source_or_unknown, utc_date
-from querylens.operators.activity import user_table_accesses
+from querylens.operators.activity import user_table_accesses, with_event_date
 from querylens.operators.identity import enrich, resolve_identity
 from querylens.operators.rollups import LOGIN_ROLLUP_COLUMNS
-from querylens.plans.performance import performance_rollup, replace_keys
-from querylens.schemas import DAILY_PERFORMANCE, DAILY_PERFORMANCE_KEY, TK, USER_ACCESS, USER_ACCESS_KEY
+from querylens.plans.performance import daily_performance_between
+from querylens.schemas import TK, USER_ACCESS, USER_ACCESS_KEY
 from querylens.sources.store import ModelStore, is_dir
 
 LATENESS = "3 days"
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def _file_stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -94,38 +97,51 @@ def stream_daily_performance(
     *,
     available_now: bool = True,
     model: str = "daily_performance",
+    lateness: timedelta = timedelta(days=3),
 ):
     """Keep the daily performance model current from the log stream.
 
-    The streaming aggregation keeps one running row (with its percentile
-    sketches) per day and key; each batch emits the rows it changed
-    (``update`` mode), and the batch writer replaces those keys in the stored
-    state with their identity attached. Days older than the watermark leave
-    the state store, so state stays bounded by the lateness allowance.
+    A day stays open until a query created ``lateness`` after it has been logged;
+    rows that come later are dropped. Each batch computes the days it brought
+    rows of anew, from these rows and those that earlier batches kept, and stores
+    these days only. Only rows of days still open are kept, so no batch reads
+    more than its own rows and the last few days. A batch that is replayed keeps
+    its rows twice, which is harmless, as each query counts once.
     """
-    rows = dedup_log(log_stream).where(F.col("usr").isNotNull())
-    rolled = performance_rollup(rows.withColumn("_day", F.window("create_time", "1 day")), cfg, ("_day",))
 
-    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
+    def replace_days(batch: DataFrame, batch_id: int) -> None:
         version = _batch_version(batch_id)
         if any(st == version for st, _ in store.versions(model)):
             return
-        # Used for the logins, the replaced keys and the new rows.
-        rows = batch.drop("_day").persist()
-        ident = resolve_identity(
-            rows.select("user_email"), employees, grants, roles, None, cfg, use_aliases=False, use_bridge=False
-        )
-        changed = enrich(rows, ident).select(*DAILY_PERFORMANCE.fieldNames())
-        current = _latest(store, model)
-        nxt = changed if current is None else replace_keys(current, changed, list(DAILY_PERFORMANCE_KEY))
-        store.commit_version(nxt, model, version)
-        rows.unpersist()
-
-    writer = (
-        rolled.writeStream.outputMode("update")
-        .foreachBatch(upsert_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+        rows = with_event_date(batch.where(F.col("usr").isNotNull()))
+        progress = f"{model}_newest_query"
+        earlier = [folder for st, folder in store.versions(progress) if st < version]
+        newest = None
+        if earlier:
+            newest = store.read_version(progress, earlier[-1]).first()["newest"]
+            rows = rows.where(F.unix_micros("create_time") > newest - lateness // _MICROSECOND)
+        # One row a day.
+        found = rows.groupBy("event_date").agg(F.max(F.unix_micros("create_time")).alias("newest")).collect()
+        if not found:
+            return
+        newest = max([r["newest"] for r in found] + ([newest] if earlier else []))
+        first_open = (EPOCH + newest * _MICROSECOND - lateness).date()
+
+        kept = f"{store.root}/{model}_open_days"
+        folders = [f"{kept}/event_date={r['event_date']}" for r in found]
+        folders = [f for f in folders if is_dir(store.spark, f)] if is_dir(store.spark, kept) else []
+        all_rows = rows
+        if folders:
+            stored = store.spark.read.schema(rows.schema).option("basePath", kept).parquet(*folders)
+            all_rows = rows.unionByName(stored)
+        still_open = rows.where(F.col("event_date") >= F.lit(first_open))
+        still_open.write.mode("append").partitionBy("event_date").parquet(kept)
+        store.commit_version(store.spark.range(1).select(F.lit(newest).alias("newest")), progress, version)
+
+        days = daily_performance_between(all_rows.drop("event_date"), employees, grants, roles, None, None, None, cfg)
+        store.commit_version(days, model, version, changes=bool(store.versions(model)))
+
+    writer = log_stream.writeStream.foreachBatch(replace_days).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -5,8 +5,9 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from helpers import assert_same, duck
+from helpers import assert_same, at, duck, frame
 from querylens.plans import expected_sql
 from querylens.sources.store import ModelStore
 from querylens.sources.tables import Inputs
@@ -87,6 +88,35 @@ def test_stream_daily_performance_with_restart(spark, stream_dirs):
     assert_same(log_streams.latest_state(store, "daily_performance"), duck(src), STATEMENTS["stream_daily_performance"])
 
 
+def test_late_queries_change_open_days_only(spark, tmp_path, monkeypatch):
+    store = ModelStore(spark, str(tmp_path / "state"))
+    people = [frame(spark, name, []) for name in ("employees", "role_grants", "roles")]
+
+    def log(*queries):
+        rows = [{"query_id": q, "create_time": t, "end_time": t, "usr": "a@x.org", "query_state": "FINISHED"} for q, t in queries]
+        frame(spark, "query_log", rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+
+    def run():
+        stream = log_streams.read_log_stream(spark, str(tmp_path / "log"))
+        log_streams.stream_daily_performance(stream, store, *people, str(tmp_path / "checkpoint")).awaitTermination()
+
+    log(("a", at(2024, 1, 1, 8)), ("b", at(2024, 1, 9, 8)), ("c", at(2024, 1, 10, 8)))
+    run()
+    # One is new, one repeated, one late for an open day, one for a day that is final.
+    log(("d", at(2024, 1, 11, 8)), ("c", at(2024, 1, 10, 8)), ("e", at(2024, 1, 9, 7)), ("f", at(2024, 1, 1, 9)))
+    with monkeypatch.context() as broken:
+        # A stop after the batch's rows have been kept.
+        broken.delattr(log_streams, "daily_performance_between")
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    run()
+    counts = {r["date"].day: r["query_count"] for r in log_streams.latest_state(store, "daily_performance").collect()}
+    assert counts == {1: 1, 9: 2, 10: 1, 11: 1}
+    first, second = (os.listdir(store.folder("daily_performance", name)) for _, name in store.versions("daily_performance"))
+    assert "date=2024-01-01" in first and sorted(d for d in second if "=" in d) == [f"date=2024-01-{d}" for d in ("09", "10", "11")]
+
+
 def test_stream_query_log_dedup(spark, stream_dirs):
     src, work, log_dir, _, log_chunks, _ = stream_dirs
     feed(log_chunks, log_dir, 4)
