@@ -101,8 +101,9 @@ def stream_daily_performance(
 ):
     """Keep the daily performance model current from the log stream.
 
-    A day stays open until a query created ``lateness`` after it has been logged;
-    rows that come later are dropped. Each batch computes the days it brought
+    Rows are dropped that were created more than ``lateness`` before the newest
+    query known when the previous batch began, so neighbouring batches may come in
+    either order; until then a day is open. Each batch computes the days it brought
     rows of anew, from these rows and those that earlier batches kept, and stores
     these days only. Only rows of days still open are kept, so no batch reads
     more than its own rows and the last few days. A batch that is replayed keeps
@@ -116,16 +117,14 @@ def stream_daily_performance(
         rows = with_event_date(batch.where(F.col("usr").isNotNull()))
         progress = f"{model}_newest_query"
         earlier = [folder for st, folder in store.versions(progress) if st < version]
-        newest = None
-        if earlier:
-            newest = store.read_version(progress, earlier[-1]).first()["newest"]
-            rows = rows.where(F.unix_micros("create_time") > newest - lateness // _MICROSECOND)
+        known = [store.read_version(progress, folder).first()["newest"] for folder in earlier[-2:]]
+        if len(known) == 2:
+            rows = rows.where(F.unix_micros("create_time") > known[0] - lateness // _MICROSECOND)
         # One row a day.
         found = rows.groupBy("event_date").agg(F.max(F.unix_micros("create_time")).alias("newest")).collect()
         if not found:
             return
-        newest = max([r["newest"] for r in found] + ([newest] if earlier else []))
-        first_open = (EPOCH + newest * _MICROSECOND - lateness).date()
+        newest = max([r["newest"] for r in found] + known)
 
         kept = f"{store.root}/{model}_open_days"
         folders = [f"{kept}/event_date={r['event_date']}" for r in found]
@@ -134,8 +133,11 @@ def stream_daily_performance(
         if folders:
             stored = store.spark.read.schema(rows.schema).option("basePath", kept).parquet(*folders)
             all_rows = rows.unionByName(stored)
-        still_open = rows.where(F.col("event_date") >= F.lit(first_open))
-        still_open.write.mode("append").partitionBy("event_date").parquet(kept)
+        still_open = rows
+        if known:
+            # What the next batch may add to.
+            still_open = rows.where(F.col("event_date") >= F.lit((EPOCH + known[-1] * _MICROSECOND - lateness).date()))
+        still_open.hint("rebalance", F.col("event_date")).write.mode("append").partitionBy("event_date").parquet(kept)
         store.commit_version(store.spark.range(1).select(F.lit(newest).alias("newest")), progress, version)
 
         days = daily_performance_between(all_rows.drop("event_date"), employees, grants, roles, None, None, None, cfg)

@@ -102,6 +102,8 @@ def test_late_queries_change_open_days_only(spark, tmp_path, monkeypatch):
 
     log(("a", at(2024, 1, 1, 8)), ("b", at(2024, 1, 9, 8)), ("c", at(2024, 1, 10, 8)))
     run()
+    log(("g", at(2024, 1, 10, 9)))
+    run()
     # One is new, one repeated, one late for an open day, one for a day that is final.
     log(("d", at(2024, 1, 11, 8)), ("c", at(2024, 1, 10, 8)), ("e", at(2024, 1, 9, 7)), ("f", at(2024, 1, 1, 9)))
     with monkeypatch.context() as broken:
@@ -112,9 +114,20 @@ def test_late_queries_change_open_days_only(spark, tmp_path, monkeypatch):
     run()
     run()
     counts = {r["date"].day: r["query_count"] for r in log_streams.latest_state(store, "daily_performance").collect()}
-    assert counts == {1: 1, 9: 2, 10: 1, 11: 1}
-    first, second = (os.listdir(store.folder("daily_performance", name)) for _, name in store.versions("daily_performance"))
-    assert "date=2024-01-01" in first and sorted(d for d in second if "=" in d) == [f"date=2024-01-{d}" for d in ("09", "10", "11")]
+    assert counts == {1: 1, 9: 2, 10: 2, 11: 1}
+    first, _, last = (os.listdir(store.folder("daily_performance", name)) for _, name in store.versions("daily_performance"))
+    assert "date=2024-01-01" in first and sorted(d for d in last if "=" in d) == [f"date=2024-01-{d}" for d in ("09", "10", "11")]
+
+
+def test_neighbouring_batches_in_either_order(spark, tmp_path):
+    store = ModelStore(spark, str(tmp_path / "state"))
+    people = [frame(spark, name, []) for name in ("employees", "role_grants", "roles")]
+    for query, day in (("b", 20), ("a", 1)):
+        row = {"query_id": query, "create_time": at(2024, 1, day), "end_time": at(2024, 1, day), "usr": "a@x.org"}
+        frame(spark, "query_log", [row]).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+        stream = log_streams.read_log_stream(spark, str(tmp_path / "log"))
+        log_streams.stream_daily_performance(stream, store, *people, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(r["date"].day for r in log_streams.latest_state(store, "daily_performance").collect()) == [1, 20]
 
 
 def test_stream_query_log_dedup(spark, stream_dirs):
