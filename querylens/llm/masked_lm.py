@@ -17,7 +17,7 @@ much they learned about it: one pass over the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -36,15 +36,20 @@ _LEAST_SHARED = 1024
 _UNITS = 16
 _SIDES = np.array([-2, -1, 1, 2])
 _MIXING = len(_SIDES) * _UNITS
-_TOP = 63  # inner nodes next to the root
+_UPPER = 2047  # inner nodes nearest to the root, whose products are made branch by branch
+_FORKS = 63  # those of them at which the branches part
 _BATCH = 4096
+_SCORED = 16_384  # words whose likelihoods are computed together
 _SLICE = 1024  # vectors that are averaged together
 _WORDS_PER_TOKEN = 12  # words that a task trains on at least, for each token of the vocabulary
 
 
-def _words(text: str) -> np.ndarray:
-    data = text.encode("utf-8", "surrogatepass").lower().translate(None, b".,;:!?\"()")
-    return word_spans(data)[0]
+def _words(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed words of all texts in a row, and how many each text has."""
+    data = [(t or "").encode("utf-8", "surrogatepass").lower().translate(None, b".,;:!?\"()") for t in texts]
+    hashes, starts, _ = word_spans(b"\n".join(data))
+    ends = np.cumsum([len(d) + 1 for d in data], dtype=np.int64)
+    return hashes, np.diff(np.searchsorted(starts, ends), prepend=0)
 
 
 def _tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,12 +92,17 @@ class Vocabulary:
         return cls(own[order], shared, *_tree(np.concatenate([[0.01], counts[order], each])))
 
     def tokenize(self, text: str | None) -> np.ndarray:
-        hashes = _words(text or "")
-        tokens = 1 + len(self.own) + (hashes % np.uint64(self.shared)).astype(np.int64)
+        return self.tokenize_all([text])[0]
+
+    def tokenize_all(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """The tokens of each text. Every different word is looked up once."""
+        hashes, sizes = _words(texts)
+        words, which = np.unique(hashes, return_inverse=True)
+        tokens = 1 + len(self.own) + (words % np.uint64(self.shared)).astype(np.int64)
         if len(self.own):
-            at = np.minimum(np.searchsorted(self.own, hashes), len(self.own) - 1)
-            tokens = np.where(self.own[at] == hashes, at + 1, tokens)
-        return tokens
+            at = np.minimum(np.searchsorted(self.own, words), len(self.own) - 1)
+            tokens = np.where(self.own[at] == words, at + 1, tokens)
+        return np.split(tokens.take(which), np.cumsum(sizes)[:-1])
 
 
 def _sequence(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -102,10 +112,23 @@ def _sequence(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return row, np.flatnonzero(row)
 
 
-def _sums(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The sums of the runs of ``rows`` that begin at ``starts``."""
-    # As complex numbers, two values are added at a time.
-    return np.add.reduceat(rows.view(np.complex64), starts, axis=0).view(np.float32)
+def _sums(keys: np.ndarray, rows: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, and the sum of each one's ``rows``. ``order`` sorts the keys."""
+    keys = keys.take(order)
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    sizes = np.diff(starts, append=len(keys))
+    longest = np.argsort(-sizes)
+    starts, sizes = starts.take(longest), sizes.take(longest)
+    total = rows.take(order.take(starts), axis=0)
+    # Most keys have few rows: all second ones are added at once, then all third ones, and so on.
+    done, more = 1, np.searchsorted(-sizes, -1)
+    while more > 32:
+        total[:more] += rows.take(order.take(starts[:more] + done), axis=0)
+        done += 1
+        more = np.searchsorted(-sizes, -done)
+    for k in range(more):
+        total[k] += rows.take(order[starts[k] + done : starts[k] + sizes[k]], axis=0).sum(axis=0)
+    return keys.take(starts), total
 
 
 @dataclass
@@ -131,16 +154,21 @@ class Network:
 
     def hidden(self, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The neighbours' vectors, side by side, and the hidden values."""
-        first = at[0] - 2
-        near = self.vectors.take(_MIXING + row[first : at[-1] + 3], axis=0)
+        first = at.min() - 2
+        near = self.vectors.take(_MIXING + row[first : at.max() + 3], axis=0)
         inputs = near.take(at[:, None] + (_SIDES - first), axis=0).reshape(len(at), _MIXING)
         hidden = np.tanh(inputs @ self.vectors[:_MIXING])
         hidden[:, 0] = 1
         return inputs, hidden
 
+    @property
+    def upper(self) -> np.ndarray:
+        """The vectors of the tree's upper part."""
+        return self.vectors[-min(_UPPER, len(self.words.parent) // 2) :]
+
     @cached_property
     def _ways(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All tokens' turns in a row: where each token's start, where those at the top do, and their nodes.
+        """All tokens' turns in a row: where each token's start, where those in the upper part do, and their nodes.
 
         Nodes count from 1 and are negative where the way turns left. Four bytes
         a turn, filled in level by level, keep this smaller than the network itself.
@@ -153,7 +181,7 @@ class Network:
             keep = at != root
             at, which = parent[at[keep]], which[keep]
             depths[which] += 1
-            below[which] += at <= root - _TOP
+            below[which] += at <= root - _UPPER
         starts = np.concatenate([[0], np.cumsum(depths)])
         nodes = np.empty(starts[-1], np.int32)
         at, place = np.arange(tokens, dtype=np.int32), starts[:-1]
@@ -164,37 +192,79 @@ class Network:
             at, place = parent[at], place + 1
         return starts, starts[:-1] + below, nodes
 
+    def _turns(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The turns from ``first`` to ``end`` of each token, as (which token, its node's row in the table, 1 for right or -1)."""
+        sizes = end - first
+        which = np.repeat(np.arange(len(sizes)), sizes)
+        node = self._ways[2].take(np.arange(len(which)) + (first - np.cumsum(sizes) + sizes).take(which))
+        return which, np.abs(node) + np.int32(_MIXING - 1), np.sign(node).astype(np.float32)
+
     def ways(self, tokens: np.ndarray) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
-        """The turns of ``tokens``, in their order, as (which token, node, 1 for right or -1).
+        """The turns of ``tokens``, in their order: first those below the upper part, then those in it."""
+        starts, uppers, _ = self._ways
+        upper = uppers.take(tokens)
+        return self._turns(starts.take(tokens), upper), self._turns(upper, starts.take(tokens + 1))
 
-        First those up to the top, with their vectors' rows as nodes, then those at
-        the top, counted from its first node.
-        """
-        starts, tops, nodes = self._ways
+    @cached_property
+    def _branches(self) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """The upper part of the tree, by the branches that part at its first forks.
 
-        def between(first: np.ndarray, end: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            sizes = end - first
-            which = np.repeat(np.arange(len(tokens)), sizes)
-            node = nodes.take(np.arange(len(which)) + (first - np.cumsum(sizes) + sizes).take(which))
-            return which, np.abs(node) + np.int32(shift), np.sign(node).astype(np.float32)
+        Where each token leaves it, as a number; each branch's first such number;
+        and the branches: their nodes, root included, counted from the upper
+        part's first, and the turns at them (0 for none) on the way to each
+        place where tokens leave.
+        """
+        _, uppers, nodes = self._ways
+        _, some, leaves = np.unique(nodes[uppers], return_index=True, return_inverse=True)
+        which, rows, turns = self.ways(some)[1]
+        # A way's last turn at a fork tells its branch.
+        forks = np.flatnonzero(rows >= len(self.vectors) - _FORKS)
+        last = forks[np.flatnonzero(np.diff(which[forks], prepend=-1))]
+        branch = np.unique(rows[last] * turns[last].astype(np.int64), return_inverse=True)[1]
+        order = np.argsort(branch, kind="stable")
+        number = np.empty(len(order), np.int32)
+        number[order] = np.arange(len(order))
+        firsts = np.searchsorted(branch[order], np.arange(branch.max() + 1))
+        parts = []
+        for k, first in enumerate(firsts):
+            own = branch[which] == k
+            kept, column = np.unique(rows[own], return_inverse=True)
+            table = np.zeros((np.count_nonzero(branch == k), len(kept)), np.float32)
+            table[number[which[own]] - first, column] = turns[own]
+            parts.append((kept - (len(self.vectors) - len(self.upper)), table))
+        return number[leaves], firsts, parts
+
+    def by_branch(self, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, np.ndarray, np.ndarray]]]:
+        """The places ``at`` in the order of their tokens' branches, and each branch's part of them, nodes and turns."""
+        leaves, firsts, parts = self._branches
+        left = leaves.take(row[at])
+        order = np.argsort(left)
+        left = left.take(order)
+        bounds = np.append(np.searchsorted(left, firsts), len(at))
+        return at.take(order), [
+            (slice(a, b), nodes, turns.take(left[a:b] - first, axis=0))
+            for a, b, first, (nodes, turns) in zip(bounds[:-1], bounds[1:], firsts, parts)
+            if a < b
+        ]
 
-        top = tops.take(tokens)
-        return between(starts.take(tokens), top, _MIXING - 1), between(top, starts.take(tokens + 1), _TOP - len(self.words.parent) - 1)
+    def below(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The turns of ``tokens`` below the upper part."""
+        return self._turns(self._ways[0].take(tokens), self._ways[1].take(tokens))
 
     def log_probabilities(self, row: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The log-probability of each token at ``places``, given its neighbours."""
-        total = np.zeros(len(places))
-        for k in range(0, len(places), _BATCH):
-            at = places[k : k + _BATCH]
-            hidden, part = self.hidden(row, at)[1], total[k : k + _BATCH]
-            above = hidden @ self.vectors[-_TOP:].T
-            low, top = self.ways(row[at])
-            for (which, nodes, turn), odds in (
-                (low, np.einsum("ij,ij->i", hidden.take(low[0], axis=0), self.vectors.take(low[1], axis=0))),
-                (top, above[top[0], top[1]]),
-            ):
-                part -= np.bincount(which, np.log1p(np.exp(np.minimum(-turn * odds, 80))), len(at))
-        return total
+        total = np.zeros(len(row))
+        for k in range(0, len(places), _SCORED):
+            at, branches = self.by_branch(row, places[k : k + _SCORED])
+            hidden, loss = self.hidden(row, at)[1], np.empty(len(at))
+            for part, nodes, turns in branches:
+                odds = hidden[part] @ self.upper.take(nodes, axis=0).T
+                loss[part] = np.einsum("ij,ij->i", np.log1p(np.exp(np.minimum(-turns * odds, 80))), np.abs(turns))
+            which, rows, turn = self.below(row[at])
+            odds = np.einsum("ij,ij->i", hidden.take(which, axis=0), self.vectors.take(rows, axis=0))
+            loss += np.bincount(which, np.log1p(np.exp(np.minimum(-turn * odds, 80))), len(at))
+            total[at] = -loss
+        return total[places]
 
 
 class _Trainer:
@@ -205,42 +275,55 @@ class _Trainer:
         self.learned = np.zeros(len(network.vectors), dtype=np.float32)
 
     def _add(self, rows: np.ndarray, slopes: np.ndarray) -> None:
-        """Move each of the vectors ``rows`` by the sum of its slopes."""
-        order = np.argsort(rows)
-        rows = rows.take(order)
-        starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-        self._move(rows.take(starts), _sums(slopes.take(order, axis=0), starts))
-
-    def _move(self, rows: np.ndarray | slice, slopes: np.ndarray) -> None:
-        self.learned[rows] += np.einsum("ij,ij->i", slopes, slopes) / _UNITS
-        self.network.vectors[rows] += slopes * (self.rate / np.sqrt(1 + self.learned[rows]))[:, None]
+        """Move each of the vectors in ``rows`` by the sum of its slopes."""
+        rows, slopes = _sums(rows, slopes, np.argsort(rows))
+        learned = self.learned.take(rows)
+        vectors = self.network.vectors.take(rows, axis=0)
+        self._move(vectors, learned, slopes)
+        self.learned[rows], self.network.vectors[rows] = learned, vectors
+
+    def _move(self, vectors: np.ndarray, learned: np.ndarray, slopes: np.ndarray) -> None:
+        """Change ``vectors`` and what they have learned in place."""
+        learned += np.einsum("ij,ij->i", slopes, slopes) / _UNITS
+        vectors += slopes * (self.rate / np.sqrt(1 + learned))[:, None]
 
     def step(self, row: np.ndarray, at: np.ndarray) -> None:
         vectors = self.network.vectors
+        first, end = at[0] - 2, at[-1] + 3
+        at, branches = self.network.by_branch(row, at)
         inputs, hidden = self.network.hidden(row, at)
-        # Nodes at the top are on the way of many tokens: their products are made for all tokens at once.
-        above = hidden @ vectors[-_TOP:].T
-        slopes_above, back = np.zeros_like(above), np.zeros_like(hidden)
-        low, top = self.network.ways(row[at])
-        which, nodes, turn = top
-        slopes_above[which, nodes] = turn / (1 + np.exp(np.minimum(turn * above[which, nodes], 80)))
-        which, rows, turn = low
+        back, upper = np.empty_like(hidden), self.network.upper
+        # Nodes of the upper part are on the way of many tokens: their products are made for all tokens of a branch at once.
+        nodes = np.concatenate([nodes for _, nodes, _ in branches])
+        halves, doubled = upper.take(nodes, axis=0) / 2, np.empty((len(nodes), _UNITS), dtype=np.float32)
+        ends = np.cumsum([len(nodes) for _, nodes, _ in branches])[:-1]
+        for (part, _, turns), half, found in zip(branches, np.split(halves, ends), np.split(doubled, ends)):
+            values = hidden[part]
+            # turn / (1 + exp(turn * odds)), doubled
+            slopes = np.tanh(values @ half.T)
+            slopes *= turns
+            np.subtract(1, slopes, out=slopes)
+            slopes *= turns
+            np.matmul(slopes, half, out=back[part])
+            np.matmul(slopes.T, values, out=found)
+        which, rows, turn = self.network.below(row[at])
         own, node = hidden.take(which, axis=0), vectors.take(rows, axis=0)
         slope = (turn / (1 + np.exp(np.minimum(turn * np.einsum("ij,ij->i", own, node), 80))))[:, None]
-        if len(which):
-            starts = np.flatnonzero(np.append(True, which[1:] != which[:-1]))
-            back[which.take(starts)] = _sums(slope * node, starts)
-        back += slopes_above @ vectors[-_TOP:]
+        words, sums = _sums(which, slope * node, np.arange(len(which)))
+        back[words] += sums
         back *= 1 - hidden * hidden  # 0 for the first value
         # A word is a neighbour of up to four others.
-        first = at[0] - 2
-        outer = (back @ vectors[:_MIXING].T).reshape(len(at), len(_SIDES), _UNITS)
-        near = np.zeros((at[-1] + 3 - first, _UNITS), dtype=np.float32)
+        spread = np.zeros((end - first, _UNITS), dtype=np.float32)
+        spread[at - first] = back
+        outer = (spread[2:-2] @ vectors[:_MIXING].T).reshape(-1, len(_SIDES), _UNITS)
+        near = np.zeros_like(spread)
         for k, side in enumerate(_SIDES):
-            near[at + (side - first)] += outer[:, k]
-        self._move(slice(0, _MIXING), inputs.T @ back)
-        self._move(slice(-_TOP, None), slopes_above.T @ hidden)
-        self._add(np.concatenate([_MIXING + row[first : at[-1] + 3], rows]), np.concatenate([near, slope * own]))
+            near[2 + side : len(near) - 2 + side] += outer[:, k]
+        self._move(vectors[:_MIXING], self.learned[:_MIXING], inputs.T @ back)
+        self._add(
+            np.concatenate([_MIXING + row[first:end], rows, nodes + (len(vectors) - len(upper))]),
+            np.concatenate([near, slope * own, doubled / 2]),
+        )
 
 
 def _vocabulary(docs: DataFrame) -> tuple[Vocabulary, int]:
@@ -249,7 +332,7 @@ def _vocabulary(docs: DataFrame) -> tuple[Vocabulary, int]:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             # Some texts at a time, as each step copies them.
-            parts = [_words("\n".join(batch["text"].iloc[at : at + 500])) for at in range(0, len(batch), 500)]
+            parts = [_words(batch["text"].iloc[at : at + 500])[0] for at in range(0, len(batch), 500)]
             words = np.concatenate([np.zeros(0, np.uint64), *parts])
             del parts
             words.sort()
@@ -282,7 +365,7 @@ def fit(docs: DataFrame) -> Network:
         for batch in batches:
             trainer = trainer or _Trainer(Network.start(shared.value))
             for at in range(0, len(batch), 500):
-                row, places = _sequence([shared.value.tokenize(t) for t in batch["text"].iloc[at : at + 500]])
+                row, places = _sequence(shared.value.tokenize_all(batch["text"].iloc[at : at + 500]))
                 for k in range(0, len(places), _BATCH):
                     trainer.step(row, places[k : k + _BATCH])
         if trainer:
@@ -342,7 +425,7 @@ def score(docs: DataFrame, model: Network) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
-                texts = [model.words.tokenize(t) for t in part["text"]]
+                texts = model.words.tokenize_all(part["text"])
                 sizes = np.array([len(t) for t in texts])
                 row, places = _sequence(texts)
                 each = model.log_probabilities(row, places)

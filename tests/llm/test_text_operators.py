@@ -225,3 +225,30 @@ def test_ways_to_tokens_take_less_memory_than_the_network():
     assert sum(x.nbytes for x in network._ways) < network.vectors.nbytes
     low, top = network.ways(np.array([7, 7]))
     assert (np.bincount(low[0]) + np.bincount(top[0])).tolist() == [len(low[0]) // 2 + len(top[0]) // 2] * 2
+
+
+def test_most_turns_are_made_for_all_tokens_of_a_branch_at_once():
+    counts = 1_000_000 // np.arange(1, 20_001)
+    network = masked_lm.Network.start(masked_lm.Vocabulary.of(np.arange(20_000, dtype=np.uint64), counts, 1000, 1000))
+    rng = np.random.default_rng(1)
+    network.vectors += rng.normal(0, 0.1, network.vectors.shape).astype(np.float32)
+    tokens = 1 + rng.choice(20_000, 3000, p=counts / counts.sum())
+    row, places = masked_lm._sequence([tokens])
+    low, upper = network.ways(tokens)
+    assert len(network.below(tokens)[0]) == len(low[0]) < len(upper[0]) / 2
+    # The same likelihoods as from every token's turns one by one.
+    hidden, total = network.hidden(row, places)[1], np.zeros(len(tokens))
+    for which, nodes, turn in (low, upper):
+        np.subtract.at(total, which, np.log1p(np.exp(-turn * (hidden[which] * network.vectors[nodes]).sum(axis=1))))
+    assert np.allclose(network.log_probabilities(row, places), total, atol=1e-4)
+    # A step moves each vector along the slope of the likelihood.
+    trainer, before = masked_lm._Trainer(network), network.vectors.copy()
+    trainer.step(row, places)
+    slopes = (network.vectors - before) * np.sqrt(1 + trainer.learned)[:, None] / trainer.rate
+    for part in (slice(0, 64), slice(64, 64 + 20_000), slice(-63, None), slice(-3000, -63)):
+        ends = []
+        for way in (1e-2, -1e-2):
+            network.vectors = before.copy()
+            network.vectors[part] += way * slopes[part] / np.linalg.norm(slopes[part])
+            ends.append(network.log_probabilities(row, places).sum())
+        assert np.isclose((ends[0] - ends[1]) / 2e-2, np.linalg.norm(slopes[part]), rtol=0.02)
